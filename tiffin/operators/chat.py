@@ -19,7 +19,8 @@ DEFAULT_RULES = [
 FALLBACK = ("fallback", "Sorry, I didn’t understand. Try asking about menu or price.")
 
 
-def route_chat_messages(messages: DataFrame, rules=DEFAULT_RULES, fallback=FALLBACK) -> DataFrame:
+def route_chat_messages(messages: DataFrame, rules=DEFAULT_RULES, fallback=FALLBACK,
+                        dedupe: bool = True) -> DataFrame:
     """Each non-blank message with its intent and reply.
 
     The text is trimmed; the first keyword found anywhere in the
@@ -34,8 +35,9 @@ def route_chat_messages(messages: DataFrame, rules=DEFAULT_RULES, fallback=FALLB
         intent = F.when(hit, F.lit(keyword)).otherwise(intent)
         reply = F.when(hit, F.lit(answer)).otherwise(reply)
     kept = (messages.select("conv_id", "turn", "sent_at", text.alias("text"))
-            .filter(F.col("text").isNotNull() & (F.col("text") != ""))
-            .dropDuplicates(["conv_id", "turn"]))
+            .filter(F.col("text").isNotNull() & (F.col("text") != "")))
+    if dedupe:
+        kept = kept.dropDuplicates(["conv_id", "turn"])
     return kept.select("conv_id", "turn", "text", intent.alias("intent"), reply.alias("reply"),
                        "sent_at")
 

@@ -1,0 +1,12 @@
+"""Reference SQL for DuckDB, gathered from the modules that hold each query's SQL.
+
+Each statement runs over the stored tables registered as views under
+their own names and states what the matching job returns; the tests
+compare the two.
+"""
+
+from __future__ import annotations
+
+
+def reference_sql() -> dict[str, str]:
+    return {}

@@ -79,3 +79,53 @@ def append_rows(df: DataFrame, store: str, schema) -> str:
     check_readable(df.sparkSession, store, schema)
     df.select(*[f.name for f in schema.fields]).write.mode("append").parquet(store)
     return store
+
+
+def _attempts(spark: SparkSession, folder: str) -> list[str]:
+    fs, hpath = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    found = []
+    for status in fs.listStatus(hpath):
+        if status.isDirectory() and status.getPath().getName().startswith("attempt-"):
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS)
+            if fs.exists(marker):
+                found.append(f"{folder}/{status.getPath().getName()}")
+    return sorted(found)
+
+
+def write_batch_once(df: DataFrame, root: str, batch_id: int) -> bool:
+    """Store a micro-batch exactly once under root, also when the batch is retried.
+
+    Each attempt writes its own folder; a batch whose earlier attempt
+    finished is skipped, and readers take only the first finished attempt
+    of each batch.  Returns whether this call wrote the batch.
+    """
+    folder = f"{root.rstrip('/')}/batch={batch_id:012d}"
+    if _attempts(df.sparkSession, folder):
+        return False
+    df.write.mode("errorifexists").parquet(f"{folder}/attempt-{uuid.uuid4().hex}")
+    return True
+
+
+def committed_batches(spark: SparkSession, root: str) -> list[str]:
+    """The first finished attempt folder of every stored batch, in batch order."""
+    fs, hpath = _fs(spark, root)
+    if not fs.exists(hpath):
+        return []
+    paths = []
+    for status in sorted(fs.listStatus(hpath), key=lambda s: s.getPath().getName()):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch="):
+            done = _attempts(spark, f"{root.rstrip('/')}/{name}")
+            if done:
+                paths.append(done[0])
+    return paths
+
+
+def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
+    """All stored micro-batches under root as one table (empty when none)."""
+    paths = committed_batches(spark, root)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)

@@ -1,0 +1,107 @@
+"""Structured Streaming jobs.
+
+Each ``start_*`` function wires a streaming DataFrame to its sink and
+returns the running query; the trigger defaults to an on-demand run
+(process everything pending, then stop) and can be a processing-time
+trigger for continuous refresh.  The ``*_job`` functions below run the
+streams on demand over a stored table and return the resulting table,
+with sinks and checkpoints in a fresh folder under the session's shared
+checkpoint folder.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tiffin.operators import lines, sales
+from tiffin.operators.feedback import feedback_dashboard
+from tiffin.schemas import ORDER_LINES
+from tiffin.session import fresh_work_path
+from tiffin.sources.reports import read_report
+from tiffin.sources.store import latest_version, read_batches
+from tiffin.sources.tables import read_table
+from tiffin.streaming.carts import current_carts, start_cart_state
+from tiffin.streaming.feedback import start_feedback_stats
+from tiffin.streaming.intake import STATUSES, start_chat_routing, start_signup_validation
+from tiffin.streaming.orders import start_order_lines, start_reports, start_running_sales
+from tiffin.streaming.sources import run, stream_table
+
+REPORT_CLOCK = "2026-12-30 12:00:00"
+
+
+def _latest(spark: SparkSession, root: str, schema) -> DataFrame:
+    path = latest_version(spark, root)
+    if path is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def stream_reports_job(spark: SparkSession, tables_dir: str, as_of=REPORT_CLOCK) -> DataFrame:
+    """Stream the order store into a fresh store, publishing both reports after each batch."""
+    home = fresh_work_path(spark, "stream_reports")
+    run(start_reports(stream_table(spark, tables_dir, "order_docs"), f"{home}/store",
+                      f"{home}/snapshots", f"{home}/checkpoint", as_of))
+    return read_report(spark, f"{home}/snapshots", "summary")
+
+
+def stream_feedback_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feedback dashboard over the feedback stream, after it is consumed."""
+    home = fresh_work_path(spark, "stream_feedback_stats")
+    run(start_feedback_stats(stream_table(spark, tables_dir, "feedback_docs"),
+                             f"{home}/results", f"{home}/checkpoint"))
+    schema = feedback_dashboard(read_table(spark, tables_dir, "feedback_docs").limit(0)).schema
+    return _latest(spark, f"{home}/results", schema)
+
+
+def stream_cart_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open carts after the cart event stream is consumed."""
+    home = fresh_work_path(spark, "stream_cart_state")
+    run(start_cart_state(stream_table(spark, tables_dir, "cart_events"),
+                         f"{home}/snapshots", f"{home}/checkpoint"))
+    return current_carts(spark, f"{home}/snapshots")
+
+
+def stream_order_lines_job(spark: SparkSession, tables_dir: str, as_of=REPORT_CLOCK) -> DataFrame:
+    """The line table written by the order stream."""
+    home = fresh_work_path(spark, "stream_order_lines")
+    for query in start_order_lines(stream_table(spark, tables_dir, "order_docs"), f"{home}/lines",
+                                   f"{home}/rejects", f"{home}/checkpoint", as_of):
+        run(query)
+    return spark.read.schema(ORDER_LINES).parquet(f"{home}/lines")
+
+
+def _running_sales(spark: SparkSession, tables_dir: str, by: str, as_of) -> DataFrame:
+    home = fresh_work_path(spark, f"stream_{by}_sales")
+    run(start_running_sales(stream_table(spark, tables_dir, "order_docs"), by, f"{home}/results",
+                            f"{home}/checkpoint", as_of))
+    empty = lines.order_lines(read_table(spark, tables_dir, "order_docs").limit(0), as_of)
+    schema = (sales.hourly_sales(empty) if by == "hour" else sales.item_sales(empty)).schema
+    return _latest(spark, f"{home}/results", schema)
+
+
+def stream_hourly_sales_job(spark: SparkSession, tables_dir: str, as_of=REPORT_CLOCK) -> DataFrame:
+    """Running sales by hour over the order stream."""
+    return _running_sales(spark, tables_dir, "hour", as_of)
+
+
+def stream_item_sales_job(spark: SparkSession, tables_dir: str, as_of=REPORT_CLOCK) -> DataFrame:
+    """Running quantity and revenue per item over the order stream."""
+    return _running_sales(spark, tables_dir, "item", as_of)
+
+
+def stream_chat_routing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chat messages routed by the stream, read from its sink."""
+    home = fresh_work_path(spark, "stream_chat_routing")
+    run(start_chat_routing(stream_table(spark, tables_dir, "chat_messages"), f"{home}/routed",
+                           f"{home}/checkpoint"))
+    return spark.read.parquet(f"{home}/routed")
+
+
+def stream_signup_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signup statuses decided batch by batch against the accounts."""
+    home = fresh_work_path(spark, "stream_signup_validation")
+    run(start_signup_validation(stream_table(spark, tables_dir, "signups"),
+                                read_table(spark, tables_dir, "accounts"),
+                                f"{home}/statuses", f"{home}/accepted", f"{home}/checkpoint"))
+    return read_batches(spark, f"{home}/statuses", STATUSES)
+
