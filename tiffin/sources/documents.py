@@ -71,10 +71,12 @@ def tolerant_scan(spark: SparkSession, path: str, schema: T.StructType = ORDER_D
     except AnalysisException:
         return empty_frame(spark, schema)
     first = schema.fields[0].name
+    # Spark refuses a scan that reads only the corrupt-record column, so the
+    # flag also depends on a count of a real column.
     broken = raw.agg(
-        F.coalesce(F.max(F.col(CORRUPT).isNotNull()), F.lit(False)).alias("_broken"),
+        F.coalesce(F.max(F.col(CORRUPT).isNotNull()), F.lit(False)).alias("_corrupt"),
         F.count(first).alias("_n"),
-    ).select("_broken")
+    ).select((F.col("_corrupt") | (F.col("_n") < 0)).alias("_broken"))
     return (raw.crossJoin(F.broadcast(broken))
             .filter(~F.col("_broken"))
             .select(*[F.col(f.name) for f in schema.fields]))
