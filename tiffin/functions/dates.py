@@ -38,7 +38,8 @@ def collapse_space(col: Column) -> Column:
     return F.regexp_replace(col, r"(?U)\s+", " ")
 
 
-def _fields(text: Column) -> Column:
+def date_fields(text: Column) -> Column:
+    """The numeric and am/pm fields of collapsed date text."""
     return F.split(text, r"[/,: -]+")
 
 
@@ -50,9 +51,9 @@ def _ts(y, mo, d, h, mi, s) -> Column:
     )
 
 
-def parse_day_first(text: Column) -> Column:
+def parse_day_first(text: Column, fields: Column | None = None) -> Column:
     """Wall-clock TIMESTAMP_NTZ of collapsed ``d/M/yyyy, h:m:s am|pm`` text, else null."""
-    f = _fields(text)
+    f = date_fields(text) if fields is None else fields
     pm = F.lower(F.element_at(f, 7)) == "pm"
     h12 = F.element_at(f, 4).cast("int")
     hour = (h12 % 12) + F.when(pm, 12).otherwise(0)
@@ -64,9 +65,9 @@ def parse_day_first(text: Column) -> Column:
     )
 
 
-def parse_year_first(text: Column) -> Column:
+def parse_year_first(text: Column, fields: Column | None = None) -> Column:
     """Wall-clock TIMESTAMP_NTZ of collapsed ``yyyy-M-d H:m:s`` text, else null."""
-    f = _fields(text)
+    f = date_fields(text) if fields is None else fields
     return F.when(
         text.rlike(YEAR_FIRST),
         _ts(F.element_at(f, 1).cast("int"), F.element_at(f, 2).cast("int"),

@@ -16,8 +16,12 @@ WIDE = "decimal(38,10)"
 
 
 def read_number(text: Column) -> Column:
-    """The finite decimal value of text (edge white space allowed), else null."""
-    return strip_space(text).try_cast(WIDE)
+    """The finite decimal value of text (edge white space allowed), else null.
+
+    The cast already ignores ASCII white space at the edges; the Unicode
+    strip (a regular expression) runs only for the rare text it rejects.
+    """
+    return F.coalesce(text.try_cast(WIDE), strip_space(text).try_cast(WIDE))
 
 
 def is_bad_amount(text: Column) -> Column:

@@ -34,9 +34,21 @@ def title_case(col: Column) -> Column:
     return F.array_join(cased, "")
 
 
+# Names made only of ASCII letters and inner spaces, with ASCII white space
+# at the edges: trimming those and ``initcap`` alone give the exact result.
+ASCII_EDGES = " \t\n\r\f\v"
+PLAIN_NAME = r"^[ \t\n\r\f\x0B]*[A-Za-z]+( +[A-Za-z]+)*[ \t\n\r\f\x0B]*$"
+
+
 def clean_item_name(col: Column) -> Column:
-    """The grouping name of an item: null becomes '', edges stripped, title-cased."""
-    return title_case(strip_space(F.coalesce(col, F.lit(""))))
+    """The grouping name of an item: null becomes '', edges stripped, title-cased.
+
+    Most names are plain ASCII words, for which ``initcap`` gives the same
+    result; only the others go through the run-by-run title case.
+    """
+    name = F.coalesce(col, F.lit(""))
+    return F.when(name.rlike(PLAIN_NAME), F.initcap(F.btrim(name, F.lit(ASCII_EDGES)))) \
+        .otherwise(title_case(strip_space(name)))
 
 
 def is_blank(col: Column) -> Column:

@@ -18,7 +18,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.dates import as_of_datetime, as_of_literal, parse_order_date
+from tiffin.functions.dates import (as_of_datetime, as_of_literal, collapse_space, date_fields,
+                                    parse_day_first, parse_year_first)
 from tiffin.functions.numbers import is_bad_amount, read_count, read_money
 from tiffin.functions.text import clean_item_name
 from tiffin.schemas import ORDER_DOCS, ORDER_LINES
@@ -72,12 +73,19 @@ def accepted_docs(docs: DataFrame) -> DataFrame:
 
 
 def with_order_dates(docs: DataFrame, as_of, raw: str = "date") -> DataFrame:
-    """Adds ``order_date`` (local wall clock) and ``date_imputed`` to documents."""
-    parsed = parse_order_date(F.col(raw))
-    return (docs.withColumn("_parsed", parsed)
+    """Adds ``order_date`` (local wall clock) and ``date_imputed`` to documents.
+
+    The collapsed text and its fields are separate projections, so each is
+    computed once per document and shared by both layouts.
+    """
+    text, fields = F.col("_dtext"), F.col("_dfields")
+    parsed = F.coalesce(parse_day_first(text, fields), parse_year_first(text, fields))
+    return (docs.withColumn("_dtext", collapse_space(F.col(raw)))
+            .withColumn("_dfields", date_fields(F.col("_dtext")))
+            .withColumn("_parsed", parsed)
             .withColumn("date_imputed", F.col("_parsed").isNull())
             .withColumn("order_date", F.coalesce(F.col("_parsed"), as_of_literal(as_of)))
-            .drop("_parsed"))
+            .drop("_dtext", "_dfields", "_parsed"))
 
 
 def calendar_columns(date: Column) -> list[Column]:

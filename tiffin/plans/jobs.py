@@ -18,7 +18,8 @@ from tiffin.functions.dates import epoch_millis, local_page_text
 from tiffin.operators import accounts as acct
 from tiffin.operators import approx, carts, chat, feedback, intake, lines, sales
 from tiffin.plans import reports
-from tiffin.schemas import ACCOUNTS, FEEDBACK_DOCS, ORDER_DOCS, ORDER_LINES
+from tiffin.schemas import (ACCOUNTS, FEEDBACK_DOCS, ORDER_DOCS, ORDER_LINES, SUMMARY_REPORT,
+                            WEEKLY_REPORT)
 from tiffin.session import work_path
 from tiffin.sources import documents
 from tiffin.sources.reports import publish_report, read_report
@@ -209,16 +210,16 @@ def sales_summary_job(spark: SparkSession, tables_dir: str, as_of=REPORT_CLOCK,
                       publish_to: str | None = None) -> DataFrame:
     """Compute the summary report and replace its published snapshot."""
     report = reports.sales_summary(_lines(spark, tables_dir, as_of), as_of)
-    publish_report(report, publish_to or snapshots_dir(spark), "summary")
-    return report
+    path = publish_report(report, publish_to or snapshots_dir(spark), "summary")
+    return _reread(spark, path, SUMMARY_REPORT, fmt="json")
 
 
 def weekly_insights_job(spark: SparkSession, tables_dir: str, as_of=REPORT_CLOCK,
                         publish_to: str | None = None) -> DataFrame:
     """Compute the weekly report and replace its published snapshot."""
     report = reports.weekly_insights(_lines(spark, tables_dir, as_of), as_of)
-    publish_report(report, publish_to or snapshots_dir(spark), "weekly")
-    return report
+    path = publish_report(report, publish_to or snapshots_dir(spark), "weekly")
+    return _reread(spark, path, WEEKLY_REPORT, fmt="json")
 
 
 def read_report_job(spark: SparkSession, tables_dir: str, name: str = "summary",

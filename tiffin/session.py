@@ -74,6 +74,19 @@ def fresh_work_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex)
 
 
+def materialize(df, name: str):
+    """Write df once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage of a table that several later steps read: it is
+    computed once (``DataFrame.checkpoint`` without caching computes it
+    twice), and the written copy survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = fresh_work_path(spark, "materialized", name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str | None:
     """The local file-system path behind ``path``, or None for remote stores."""
     if path.startswith("file:"):

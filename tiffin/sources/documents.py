@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tiffin.schemas import FEEDBACK_DOCS, ORDER_DOCS
+from tiffin.sources.tables import spread
 
 CORRUPT = "_corrupt_record"
 
@@ -28,10 +29,10 @@ def scan_documents(spark: SparkSession, path: str, schema: T.StructType,
                    fmt: str | None = None) -> DataFrame:
     """All documents of a store with the declared schema, unfiltered."""
     if _is_json(path, fmt):
-        return (spark.read.schema(schema)
-                .option("multiLine", True).option("mode", "FAILFAST")
-                .option("encoding", "UTF-8").json(path))
-    return spark.read.schema(schema).parquet(path)
+        return spread(spark.read.schema(schema)
+                      .option("multiLine", True).option("mode", "FAILFAST")
+                      .option("encoding", "UTF-8").json(path))
+    return spread(spark.read.schema(schema).parquet(path))
 
 
 def scan_order_docs(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:

@@ -11,6 +11,28 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch scan over all cores when it has fewer input splits than cores.
+
+    A small table stored as one row group is read by a single task, and
+    every per-row expression after it would run on one core.  Planning the
+    scan lists its splits without reading data; only a scan with fewer
+    splits than the session's parallelism is redistributed (round robin).
+    Large inputs already have many splits and are left alone.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A stored Parquet table by name, read with its declared schema."""
+    """A stored Parquet table by name, read with its declared schema.
+
+    Flat tables go straight into a shuffle (a grouping or a window), which
+    spreads them anyway; only order documents, with heavy per-row work
+    before their first shuffle, are spread at the scan (see ``spread``).
+    """
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
