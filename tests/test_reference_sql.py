@@ -1,0 +1,63 @@
+"""Each job equals its reference SQL, run in DuckDB over the same stored tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from decimal import Decimal
+
+import pytest
+
+from tiffin.plans import jobs
+from tiffin.plans.oracle import reference_sql
+from tiffin.schemas import TABLES
+
+duckdb = pytest.importorskip("duckdb")
+
+JOBS = {name: getattr(jobs, f"{name}_job") for name in reference_sql()}
+
+
+def canon(value):
+    """A comparable form: exact decimals, UTC-naive instants, doubles to 9 digits."""
+    if value is None:
+        return None
+    if isinstance(value, float):
+        return None if math.isnan(value) else round(value, 9)
+    if isinstance(value, Decimal):
+        return format(value.normalize(), "f") if value == value else None
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return value.isoformat()
+    if isinstance(value, dt.date):
+        return value.isoformat()
+    if hasattr(value, "asDict"):
+        return tuple((k, canon(v)) for k, v in value.asDict().items())
+    if isinstance(value, dict):
+        return tuple((k, canon(v)) for k, v in value.items())
+    if isinstance(value, (list, tuple)):
+        return tuple(canon(v) for v in value)
+    if isinstance(value, int) and not isinstance(value, bool):
+        return value
+    return value
+
+
+@pytest.fixture(scope="module")
+def con(small_dir):
+    c = duckdb.connect()
+    c.sql("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        c.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{small_dir}/{name}.parquet')")
+    return c
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_equals_reference_sql(spark, con, small_dir, name):
+    result = con.sql(reference_sql()[name])
+    columns = result.columns
+    expect = sorted((tuple(canon(v) for v in row) for row in result.fetchall()), key=repr)
+    got_df = JOBS[name](spark, small_dir)
+    assert [c.lower() for c in got_df.columns] == [c.lower() for c in columns]
+    got = sorted((tuple(canon(v) for v in row) for row in got_df.collect()), key=repr)
+    assert len(got) == len(expect)
+    assert got == expect

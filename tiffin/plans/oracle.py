@@ -7,6 +7,44 @@ compare the two.
 
 from __future__ import annotations
 
+from tiffin.operators import reference_sql as sql
+
 
 def reference_sql() -> dict[str, str]:
-    return {}
+    return {
+        "order_lines": sql.ORDER_LINES_SQL,
+        "order_rejects": sql.ORDER_REJECTS_SQL,
+        "parse_order_dates": sql.PARSE_ORDER_DATES_SQL,
+        "explode_order_items": sql.EXPLODE_ORDER_ITEMS_SQL,
+        "normalize_item_names": sql.NORMALIZE_ITEM_NAMES_SQL,
+        "item_name_variants": sql.ITEM_NAME_VARIANTS_SQL,
+        "dedupe_order_docs": sql.DEDUPE_ORDER_DOCS_SQL,
+        "duplicate_bills": sql.DUPLICATE_BILLS_SQL,
+        "rolling_period_lines": sql.ROLLING_PERIOD_LINES_SQL,
+        "iso_week_lines": sql.ISO_WEEK_LINES_SQL,
+        "distinct_orders": sql.DISTINCT_ORDERS_SQL,
+        "item_sales": sql.ITEM_SALES_SQL,
+        "hourly_sales": sql.HOURLY_SALES_SQL,
+        "daily_sales": sql.DAILY_SALES_SQL,
+        "monthly_sales": sql.MONTHLY_SALES_SQL,
+        "payment_mode_mix": sql.PAYMENT_MODE_MIX_SQL,
+        "weekday_hour_sales": sql.WEEKDAY_HOUR_SALES_SQL,
+        "weekly_item_sales": sql.WEEKLY_ITEM_SALES_SQL,
+        "item_leaderboard": sql.ITEM_LEADERBOARD_SQL,
+        "slow_hours": sql.SLOW_HOURS_SQL,
+        "table_performance": sql.TABLE_PERFORMANCE_SQL,
+        "weekly_revenue_history": sql.WEEKLY_REVENUE_HISTORY_SQL,
+        "feedback_listing": sql.FEEDBACK_LISTING_SQL,
+        "orphan_feedback": sql.ORPHAN_FEEDBACK_SQL,
+        "table_rating_stats": sql.TABLE_RATING_STATS_SQL,
+        "item_rating_stats": sql.ITEM_RATING_STATS_SQL,
+        "cart_lines": sql.CART_LINES_SQL,
+        "cart_totals": sql.CART_TOTALS_SQL,
+        "available_usernames": sql.AVAILABLE_USERNAMES_SQL,
+        "book_reservations": sql.BOOK_RESERVATIONS_SQL,
+        "reservation_demand": sql.RESERVATION_DEMAND_SQL,
+        "route_chat_messages": sql.ROUTE_CHAT_MESSAGES_SQL,
+        "chat_intent_mix": sql.CHAT_INTENT_MIX_SQL,
+        "account_order_totals": sql.ACCOUNT_ORDER_TOTALS_SQL,
+        "register_signups": sql.REGISTER_SIGNUPS_SQL,
+    }
