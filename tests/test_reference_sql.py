@@ -42,17 +42,23 @@ def canon(value):
     return value
 
 
-@pytest.fixture(scope="module")
-def con(small_dir):
+def connect(folder: str):
     c = duckdb.connect()
     c.sql("SET TimeZone = 'UTC'")
     for name in TABLES:
-        c.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{small_dir}/{name}.parquet')")
+        c.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return c
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_dir):
+    folder = str(data_dir / request.param)
+    return folder, connect(folder)
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_equals_reference_sql(spark, con, small_dir, name):
+def test_job_equals_reference_sql(spark, tables, name):
+    small_dir, con = tables
     result = con.sql(reference_sql()[name])
     columns = result.columns
     expect = sorted((tuple(canon(v) for v in row) for row in result.fetchall()), key=repr)

@@ -45,10 +45,16 @@ SNAPSHOT = T.StructType([
 ])
 
 
+def _missing(value) -> bool:
+    return value is None or (isinstance(value, float) and value != value)
+
+
 def replay(events: pd.DataFrame) -> dict:
     """Sequential replay of add/dec/remove events (sorted by seq): name -> [quantity, price]."""
     cart: dict = {}
     for action, name, price in zip(events["action"], events["name"], events["price"]):
+        name = None if _missing(name) else name
+        price = None if _missing(price) else price
         if action == "add":
             if name in cart:
                 cart[name][0] += 1
