@@ -8,8 +8,8 @@ state is bounded by one cart's activity since its last checkout, and
 lives in the checkpoint, so restarts resume where they stopped.
 
 Each time a cart changes, the job emits its whole content with a rising
-version (plus one marker row, so an emptied cart is visible); a cart's
-current content is its highest version.
+version (plus one marker row of quantity 0, so an emptied cart is
+visible); a cart's current content is the lines of its highest version.
 """
 
 from __future__ import annotations
@@ -118,5 +118,5 @@ def current_carts(spark: SparkSession, snapshots: str) -> DataFrame:
     snaps = read_batches(spark, snapshots, SNAPSHOT)
     newest = snaps.groupBy("cart_id").agg(F.max("version").alias("version"))
     return (snaps.join(newest, ["cart_id", "version"])
-            .filter(F.col("name").isNotNull())
+            .filter(F.col("quantity") >= 1)
             .select("cart_id", "name", "quantity", "price"))
