@@ -6,7 +6,9 @@ per measure, every report is one scan: a ``GROUPING SETS`` aggregate
 computes all grains in one pass (Spark's Expand feeds one partial
 aggregate, so repeats collapse before the shuffle), and a one-row global
 aggregate over that result assembles the report.  The top-items list is a
-bounded top-k over the same grouped result, whose exchange Spark reuses.
+bounded top-k over the same grouped result.  Where two consumers read
+the grouped result (weekly reports), it is written once to the shared
+checkpoint folder and read back, so the order history is scanned once.
 
 Reports always have one row and one schema; ``message`` is set only when
 there are no lines at all.
@@ -25,6 +27,7 @@ from tiffin.functions.numbers import round_even
 from tiffin.operators.lines import current_iso_week
 from tiffin.operators.sales import iso_year, week_start
 from tiffin.schemas import SUMMARY_REPORT, WEEKLY_REPORT, TOP_ITEM
+from tiffin.session import materialize
 
 SUMMARY_EMPTY = "No data available for analytics"
 WEEKLY_EMPTY = "No data available for weekly insights"
@@ -179,7 +182,7 @@ def weekly_insights(lines: DataFrame, as_of, k: int = 5) -> DataFrame:
     and top items.  Week numbers are compared without the year, as the source does."""
     current, previous = current_iso_week(as_of)
     week_lines = lines.filter(F.col("week_number").isin(current, previous))
-    grains = _week_grains(week_lines, [], F.col("week_number") == current)
+    grains = materialize(_week_grains(week_lines, [], F.col("week_number") == current), "weekly_grains")
     measures = _week_measures(grains, [])
     top = _top_items(grains, F.col("g_item") == 0, k)
     any_line = lines.select(F.lit(1).alias("one")).limit(1).groupBy().agg(
@@ -215,7 +218,7 @@ def weekly_insights_backfill(lines: DataFrame, k: int = 5) -> DataFrame:
     53-week year still finds week 53.
     """
     keyed = lines.withColumn("ws", week_start(F.col("date")))
-    grains = _week_grains(keyed, ["ws"], F.lit(True))
+    grains = materialize(_week_grains(keyed, ["ws"], F.lit(True)), "backfill_grains")
     measures = _week_measures(grains, ["ws"]).drop("prev_rev")
     previous = measures.select(F.date_add("ws", 7).alias("ws"), F.col("cur_rev").alias("prev_rev"))
     top = _top_items(grains, F.col("g_item") == 0, k, keys=["ws"])
