@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tiffin.functions.dates import collapse_space, parse_day_first
+from tiffin.functions.dates import collapse_space, local_wall_clock, parse_day_first
 from tiffin.functions.numbers import round_even, round_up
 from tiffin.functions.text import is_blank
 from tiffin.operators.lines import DOC_COLUMNS
@@ -156,3 +156,23 @@ def item_rating_stats(lines: DataFrame, feedback: DataFrame) -> DataFrame:
     ).select("item_name", "votes",
              round_even(F.col("_sum").cast("decimal(20,0)") / F.col("votes")).alias("avg_rating"),
              "five_star")
+
+
+def rating_trend(feedback: DataFrame) -> DataFrame:
+    """Feedback per ISO week of arrival (local time): count, rated count, mean and five-star share."""
+    day = F.to_date(local_wall_clock(F.col("received_at")))
+    rated = F.col("rating").between(1, 5)
+    weekly = (feedback.select(F.extract(F.lit("YEAROFWEEK"), day).cast("int").alias("iso_year"),
+                              F.weekofyear(day).alias("week"), "rating")
+              .groupBy("iso_year", "week").agg(
+                  F.count(F.lit(1)).alias("feedback"),
+                  F.count_if(rated).alias("rated"),
+                  F.sum(F.when(rated, F.col("rating"))).alias("_sum"),
+                  F.count_if(F.col("rating") == 5).alias("five_star")))
+    return weekly.select(
+        "iso_year", "week", "feedback", "rated",
+        F.when(F.col("rated") > 0,
+               round_even(F.col("_sum").cast("decimal(20,0)") / F.col("rated"))).alias("avg_rating"),
+        F.when(F.col("rated") > 0,
+               round_even(F.col("five_star").cast("decimal(20,0)") * 100 / F.col("rated"), 1))
+        .alias("five_star_share"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.dates import (as_of_datetime, as_of_literal, collapse_space, date_fields,
-                                    parse_day_first, parse_year_first)
+                                    local_wall_clock, parse_day_first, parse_year_first)
 from tiffin.functions.numbers import is_bad_amount, read_count, read_money
 from tiffin.functions.text import clean_item_name
 from tiffin.schemas import ORDER_DOCS, ORDER_LINES
@@ -221,3 +221,25 @@ def duplicate_bills(docs: DataFrame) -> DataFrame:
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     ))
+
+
+def late_arrivals(docs: DataFrame, as_of, late_after_hours: int = 1,
+                  very_late_after_days: int = 1) -> DataFrame:
+    """Per local arrival day: documents, and how many reached the store late.
+
+    Delay is the arrival instant minus the order's local time (read at
+    +05:30); documents whose date could not be read have no delay and
+    count only in ``documents``.  Late documents are why reports over
+    past days change after the fact.
+    """
+    dated = with_order_dates(docs, as_of)
+    arrived = local_wall_clock(F.col("received_at"))
+    delay = F.when(~F.col("date_imputed"),
+                   F.timestamp_diff("SECOND", F.col("order_date"), arrived))
+    return (dated.select(F.to_date(arrived).alias("day"), delay.alias("delay"))
+            .groupBy("day").agg(
+                F.count(F.lit(1)).alias("documents"),
+                F.count("delay").alias("dated"),
+                F.count_if(F.col("delay") > late_after_hours * 3600).alias("late"),
+                F.count_if(F.col("delay") > very_late_after_days * 86400).alias("very_late"),
+                F.max("delay").alias("max_delay_seconds")))

@@ -170,6 +170,11 @@ def duplicate_bills_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.duplicate_bills(_docs(spark, tables_dir))
 
 
+def late_arrivals_job(spark: SparkSession, tables_dir: str, as_of=REPORT_CLOCK) -> DataFrame:
+    """Documents per local arrival day and how many arrived late."""
+    return lines.late_arrivals(_docs(spark, tables_dir), as_of)
+
+
 def item_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.item_name_variants(_docs(spark, tables_dir))
 
@@ -262,6 +267,11 @@ def attach_feedback_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _reread(spark, path, ORDER_DOCS)
 
 
+def rating_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly feedback volume and ratings."""
+    return feedback.rating_trend(_feedback(spark, tables_dir))
+
+
 def table_rating_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feedback.table_rating_stats(_feedback(spark, tables_dir))
 

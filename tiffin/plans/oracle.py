@@ -47,4 +47,6 @@ def reference_sql() -> dict[str, str]:
         "chat_intent_mix": sql.CHAT_INTENT_MIX_SQL,
         "account_order_totals": sql.ACCOUNT_ORDER_TOTALS_SQL,
         "register_signups": sql.REGISTER_SIGNUPS_SQL,
+        "late_arrivals": sql.LATE_ARRIVALS_SQL,
+        "rating_trend": sql.RATING_TREND_SQL,
     }
