@@ -8,13 +8,15 @@ from decimal import Decimal
 
 import pytest
 
+from tiffin import streaming
 from tiffin.plans import jobs
 from tiffin.plans.oracle import reference_sql
 from tiffin.schemas import TABLES
 
 duckdb = pytest.importorskip("duckdb")
 
-JOBS = {name: getattr(jobs, f"{name}_job") for name in reference_sql()}
+JOBS = {name: getattr(jobs, f"{name}_job", None) or getattr(streaming, f"{name}_job")
+        for name in reference_sql()}
 
 
 def canon(value):

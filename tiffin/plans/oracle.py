@@ -48,5 +48,23 @@ def reference_sql() -> dict[str, str]:
         "account_order_totals": sql.ACCOUNT_ORDER_TOTALS_SQL,
         "register_signups": sql.REGISTER_SIGNUPS_SQL,
         "late_arrivals": sql.LATE_ARRIVALS_SQL,
+        "scan_order_docs": sql.SCAN_ORDER_DOCS_SQL,
+        "scan_feedback_docs": sql.SCAN_FEEDBACK_DOCS_SQL,
+        "tolerant_scan": sql.SCAN_ORDER_DOCS_SQL,
+        "ingest_orders": sql.INGEST_ORDERS_SQL,
+        "ingest_feedback": sql.INGEST_FEEDBACK_SQL,
+        "import_order_store": sql.IMPORT_ORDER_STORE_SQL,
+        "feedback_dashboard": sql.FEEDBACK_DASHBOARD_SQL,
+        "validate_checkouts": sql.VALIDATE_CHECKOUTS_SQL,
+        "checkout_orders": sql.CHECKOUT_ORDERS_SQL,
+        "cart_state": sql.CART_STATE_SQL,
+        "open_cart_totals": sql.OPEN_CART_TOTALS_SQL,
+        "stream_order_lines": sql.ORDER_LINES_SQL,
+        "stream_hourly_sales": sql.HOURLY_SALES_SQL,
+        "stream_item_sales": sql.ITEM_SALES_SQL,
+        "stream_chat_routing": sql.ROUTE_CHAT_MESSAGES_SQL,
+        "stream_signup_validation": sql.REGISTER_SIGNUPS_SQL,
+        "stream_cart_state": sql.CART_STATE_SQL,
+        "stream_feedback_stats": sql.FEEDBACK_DASHBOARD_SQL,
         "rating_trend": sql.RATING_TREND_SQL,
     }
