@@ -8,6 +8,7 @@ compare the two.
 from __future__ import annotations
 
 from tiffin.operators import reference_sql as sql
+from tiffin.plans import reference_sql as report_sql
 
 
 def reference_sql() -> dict[str, str]:
@@ -48,6 +49,11 @@ def reference_sql() -> dict[str, str]:
         "account_order_totals": sql.ACCOUNT_ORDER_TOTALS_SQL,
         "register_signups": sql.REGISTER_SIGNUPS_SQL,
         "late_arrivals": sql.LATE_ARRIVALS_SQL,
+        "sales_summary": report_sql.SALES_SUMMARY_SQL,
+        "read_report": report_sql.SALES_SUMMARY_SQL,
+        "stream_reports": report_sql.SALES_SUMMARY_SQL,
+        "weekly_insights": report_sql.WEEKLY_INSIGHTS_SQL,
+        "weekly_insights_backfill": report_sql.WEEKLY_INSIGHTS_BACKFILL_SQL,
         "scan_order_docs": sql.SCAN_ORDER_DOCS_SQL,
         "scan_feedback_docs": sql.SCAN_FEEDBACK_DOCS_SQL,
         "tolerant_scan": sql.SCAN_ORDER_DOCS_SQL,
