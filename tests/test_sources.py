@@ -11,6 +11,7 @@ from tiffin.operators import lines
 from tiffin.plans import jobs, reports
 from tiffin.schemas import ORDER_DOCS
 from tiffin.sources import documents
+from tiffin.sources.line_table import read_line_table, write_line_table
 from tiffin.sources.reports import publish_report, read_report
 from tiffin.sources.store import append_rows, latest_version, read_batches, write_batch_once, write_version
 
@@ -103,3 +104,18 @@ def test_report_snapshots(spark, tmp_path):
     report = reports.weekly_insights(order_lines, "2026-01-02 00:00:00")
     publish_report(report, snapshots, "weekly")
     assert read_report(spark, snapshots, "weekly").collect() == report.collect()
+
+
+def test_line_table_prunes_weeks_for_the_weekly_report(spark, tiny_dir):
+    clock = "2026-12-30 12:00:00"
+    docs = documents.scan_order_docs(spark, f"{tiny_dir}/order_docs.parquet")
+    order_lines = lines.order_lines(docs, clock)
+    path = write_line_table(order_lines, spark.conf.get("spark.checkpoint.dir") + "/line_table_test")
+    stored = read_line_table(spark, path)
+    assert stored.columns == order_lines.columns
+    assert sorted(map(str, stored.collect())) == sorted(map(str, order_lines.collect()))
+    pruned = stored.filter(stored["week_number"].isin(53, 52))
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "week_number" in plan.split("PartitionFilters: [")[1][:200]
+    assert (jobs.weekly_insights_over_line_table(spark, path, clock).collect()
+            == reports.weekly_insights(order_lines, clock).collect())

@@ -22,6 +22,7 @@ from tiffin.schemas import (ACCOUNTS, FEEDBACK_DOCS, ORDER_DOCS, ORDER_LINES, SU
                             WEEKLY_REPORT)
 from tiffin.session import work_path
 from tiffin.sources import documents
+from tiffin.sources.line_table import read_line_table, write_line_table
 from tiffin.sources.reports import publish_report, read_report
 from tiffin.sources.store import append_rows, write_version
 from tiffin.sources.tables import read_table, table_path
@@ -133,8 +134,17 @@ def order_lines_job(spark: SparkSession, tables_dir: str, as_of=REPORT_CLOCK) ->
     """Build the line table and the quarantine of rejected documents; return the lines."""
     docs = _docs(spark, tables_dir)
     write_version(lines.order_rejects(docs), _store(spark, "order_rejects"))
-    path = write_version(lines.order_lines(docs, as_of), _store(spark, "order_lines"))
-    return _reread(spark, path, ORDER_LINES)
+    path = write_line_table(lines.order_lines(docs, as_of), _store(spark, "order_lines"))
+    return read_line_table(spark, path)
+
+
+def weekly_insights_over_line_table(spark: SparkSession, line_table: str, as_of=REPORT_CLOCK) -> DataFrame:
+    """The weekly report from a written line table (built at the same clock).
+
+    The report's week filter prunes the table's week partitions, so only
+    the reporting week and the one before are read, in every year.
+    """
+    return reports.weekly_insights(read_line_table(spark, line_table), as_of)
 
 
 REJECTS = T.StructType(ORDER_DOCS.fields + [T.StructField("reject_reason", T.StringType())])
