@@ -69,6 +69,11 @@ def feedback_dashboard(feedback: DataFrame) -> DataFrame:
     )
 
 
+def latest_feedback(feedback: DataFrame) -> DataFrame:
+    """The date text (up to the first comma) of the newest feedback, or '-'."""
+    return feedback_dashboard(feedback).select("latest_date")
+
+
 def orphan_feedback(feedback: DataFrame, docs: DataFrame) -> DataFrame:
     """Feedback whose bill number is blank or names no stored order.
 

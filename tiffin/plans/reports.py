@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from tiffin.functions.dates import as_of_datetime
 from tiffin.functions.numbers import round_even
+from tiffin.operators import measures
 from tiffin.operators.lines import current_iso_week
 from tiffin.operators.sales import iso_year, week_start
 from tiffin.schemas import SUMMARY_REPORT, WEEKLY_REPORT, TOP_ITEM
@@ -51,8 +52,12 @@ def _argmax(key: Column, value: Column, when: Column) -> Column:
     return F.min_by(F.when(when, key), F.when(when, F.struct((-value).alias("v"), key.alias("k"))))
 
 
-def sales_summary(lines: DataFrame, as_of) -> DataFrame:
-    """The summary report: orders, revenue, items, top item, rolling week, peak hour, range."""
+def sales_summary(lines: DataFrame, as_of, grain: str = "line") -> DataFrame:
+    """The summary report: orders, revenue, items, top item, rolling week, peak hour, range.
+
+    ``grain="order"`` counts each order once per period and hour in the
+    rolling revenue and the peak hour, instead of once per line.
+    """
     clock = as_of_datetime(as_of)
     week_ago, fortnight_ago = _ntz(clock - dt.timedelta(days=7)), _ntz(clock - dt.timedelta(days=14))
     date = F.col("date")
@@ -93,6 +98,8 @@ def sales_summary(lines: DataFrame, as_of) -> DataFrame:
         F.sum(F.when(is_hour, F.col("n"))).alias("n_lines"),
     )
     empty = F.coalesce(F.col("n_lines"), F.lit(0)) == 0
+    totals = totals.withColumn("_empty", empty)
+    empty = F.col("_empty")
     zero = F.lit(0).cast("decimal(28,4)")
     revenue = F.coalesce(F.col("revenue"), zero)
     cur, prev = F.coalesce(F.col("cur"), zero), F.coalesce(F.col("prev"), zero)
@@ -119,7 +126,16 @@ def sales_summary(lines: DataFrame, as_of) -> DataFrame:
             (F.timestamp_diff("DAY", F.col("first"), F.col("last")) + 1).cast("int").alias("days"),
         )).alias("data_range"),
         F.when(empty, F.lit(SUMMARY_EMPTY)).alias("message"),
+        empty,
     )
+    if grain != "line":
+        rolling = measures.rolling_revenue_growth(lines, as_of, grain)
+        peak = measures.peak_hour(lines, grain)
+        report = (report.drop("current_week_revenue", "revenue_growth", "peak_hour")
+                  .crossJoin(rolling.select("current_week_revenue", "revenue_growth"))
+                  .crossJoin(peak)
+                  .withColumn("current_week_revenue", when_data(F.col("current_week_revenue")))
+                  .withColumn("revenue_growth", when_data(F.col("revenue_growth"))))
     return report.select(*[F.col(f.name).cast(f.dataType) for f in SUMMARY_REPORT.fields])
 
 
@@ -177,13 +193,16 @@ def _week_measures(grains: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def weekly_insights(lines: DataFrame, as_of, k: int = 5) -> DataFrame:
+def weekly_insights(lines: DataFrame, as_of, k: int = 5, grain: str = "line",
+                    match_year: bool = False) -> DataFrame:
     """The weekly report: ISO-week revenue against the week before, best day, peak hour
-    and top items.  Week numbers are compared without the year, as the source does."""
-    current, previous = current_iso_week(as_of)
-    week_lines = lines.filter(F.col("week_number").isin(current, previous))
-    grains = materialize(_week_grains(week_lines, [], F.col("week_number") == current), "weekly_grains")
-    measures = _week_measures(grains, [])
+    and top items.  Week numbers are compared without the year, as the source does,
+    unless ``match_year=True``; ``grain="order"`` counts each order once per weekday
+    and hour for the best day and peak hour."""
+    current = current_iso_week(as_of)[0]
+    week_lines = measures.week_lines(lines, as_of, match_year)
+    grains = materialize(_week_grains(week_lines, [], F.col("period") == "current"), "weekly_grains")
+    week_measures = _week_measures(grains, [])
     top = _top_items(grains, F.col("g_item") == 0, k)
     any_line = lines.select(F.lit(1).alias("one")).limit(1).groupBy().agg(
         F.count(F.lit(1)).alias("n_all"))
@@ -195,7 +214,11 @@ def weekly_insights(lines: DataFrame, as_of, k: int = 5) -> DataFrame:
     def when_data(c: Column) -> Column:
         return F.when(~empty, c)
 
-    report = measures.crossJoin(top).crossJoin(any_line).select(
+    if grain != "line":
+        best = measures.weekly_best_day(lines, as_of, grain, match_year)
+        peak = measures.weekly_peak_hour(lines, as_of, grain, match_year)
+        week_measures = week_measures.drop("best_day", "peak_hour").crossJoin(best).crossJoin(peak)
+    report = week_measures.crossJoin(top).crossJoin(any_line).select(
         when_data(F.lit(current)).alias("current_week"),
         when_data(round_even(cur)).alias("current_week_revenue"),
         when_data(round_even(prev)).alias("previous_week_revenue"),
@@ -219,14 +242,14 @@ def weekly_insights_backfill(lines: DataFrame, k: int = 5) -> DataFrame:
     """
     keyed = lines.withColumn("ws", week_start(F.col("date")))
     grains = materialize(_week_grains(keyed, ["ws"], F.lit(True)), "backfill_grains")
-    measures = _week_measures(grains, ["ws"]).drop("prev_rev")
-    previous = measures.select(F.date_add("ws", 7).alias("ws"), F.col("cur_rev").alias("prev_rev"))
+    per_week = _week_measures(grains, ["ws"]).drop("prev_rev")
+    previous = per_week.select(F.date_add("ws", 7).alias("ws"), F.col("cur_rev").alias("prev_rev"))
     top = _top_items(grains, F.col("g_item") == 0, k, keys=["ws"])
     zero = F.lit(0).cast("decimal(28,4)")
     cur = F.coalesce(F.col("cur_rev"), zero)
     prev = F.coalesce(F.col("prev_rev"), zero)
     no_items = F.array().cast(T.ArrayType(TOP_ITEM))
-    return (measures.join(previous, "ws", "left").join(top, "ws", "left").select(
+    return (per_week.join(previous, "ws", "left").join(top, "ws", "left").select(
         iso_year(F.col("ws")).alias("iso_year"),
         F.weekofyear("ws").alias("week"),
         round_even(cur).alias("current_week_revenue"),
