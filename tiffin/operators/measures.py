@@ -128,8 +128,9 @@ def data_range(lines: DataFrame) -> DataFrame:
     )).alias("data_range"))
 
 
-def week_lines(lines: DataFrame, as_of, match_year: bool = False) -> DataFrame:
-    """Lines of the reporting ISO week and the one before, labelled by ``period``.
+def label_weeks(lines: DataFrame, as_of, match_year: bool = False) -> DataFrame:
+    """Adds ``period``: 'current' or 'previous' for the reporting ISO week and the one
+    before, null otherwise.
 
     By default only week numbers are compared (the same week of every year
     is pooled, and week 1 is preceded by 52); ``match_year=True`` compares
@@ -138,13 +139,30 @@ def week_lines(lines: DataFrame, as_of, match_year: bool = False) -> DataFrame:
     if not match_year:
         current, previous = current_iso_week(as_of)
         wk = F.col("week_number")
-        return (lines.filter(wk.isin(current, previous))
-                .withColumn("period", F.when(wk == current, F.lit("current")).otherwise(F.lit("previous"))))
-    monday = as_of_datetime(as_of).date() - dt.timedelta(days=as_of_datetime(as_of).weekday())
+        return lines.withColumn("period", F.when(wk == current, F.lit("current"))
+                                .when(wk == previous, F.lit("previous")))
+    clock = as_of_datetime(as_of)
+    monday = clock.date() - dt.timedelta(days=clock.weekday())
     ws = week_start(F.col("date"))
-    this_week, last_week = F.lit(monday), F.lit(monday - dt.timedelta(days=7))
-    return (lines.filter(ws.isin(this_week, last_week))
-            .withColumn("period", F.when(ws == this_week, F.lit("current")).otherwise(F.lit("previous"))))
+    return lines.withColumn("period", F.when(ws == F.lit(monday), F.lit("current"))
+                            .when(ws == F.lit(monday - dt.timedelta(days=7)), F.lit("previous")))
+
+
+def week_lines(lines: DataFrame, as_of, match_year: bool = False) -> DataFrame:
+    """Lines of the reporting ISO week and the one before, labelled by ``period``.
+
+    The filter is stated on ``week_number`` (or the week's Monday), so on a
+    line table partitioned by week it prunes partitions.
+    """
+    if not match_year:
+        current, previous = current_iso_week(as_of)
+        lines = lines.filter(F.col("week_number").isin(current, previous))
+    else:
+        clock = as_of_datetime(as_of)
+        monday = clock.date() - dt.timedelta(days=clock.weekday())
+        lines = lines.filter(week_start(F.col("date")).isin(F.lit(monday),
+                                                            F.lit(monday - dt.timedelta(days=7))))
+    return label_weeks(lines, as_of, match_year)
 
 
 def weekly_revenue_growth(lines: DataFrame, as_of, match_year: bool = False) -> DataFrame:

@@ -52,11 +52,11 @@ def _argmax(key: Column, value: Column, when: Column) -> Column:
     return F.min_by(F.when(when, key), F.when(when, F.struct((-value).alias("v"), key.alias("k"))))
 
 
-def sales_summary(lines: DataFrame, as_of, grain: str = "line") -> DataFrame:
-    """The summary report: orders, revenue, items, top item, rolling week, peak hour, range.
+def summary_grains(lines: DataFrame, as_of) -> DataFrame:
+    """The summary's per-item, per-hour and per-order sums, in one grouped pass.
 
-    ``grain="order"`` counts each order once per period and hour in the
-    rolling revenue and the peak hour, instead of once per line.
+    Also usable as a streaming aggregation: the grains are the state from
+    which the summary is rebuilt after every micro-batch.
     """
     clock = as_of_datetime(as_of)
     week_ago, fortnight_ago = _ntz(clock - dt.timedelta(days=7)), _ntz(clock - dt.timedelta(days=14))
@@ -66,7 +66,7 @@ def sales_summary(lines: DataFrame, as_of, grain: str = "line") -> DataFrame:
         F.when(date >= week_ago, F.col("order_total")).alias("cur"),
         F.when((date >= fortnight_ago) & (date < week_ago), F.col("order_total")).alias("prev"),
     )
-    grains = base.groupingSets(
+    return base.groupingSets(
         [["item_name"], ["hour"], ["bill_no", "order_total"]],
         "item_name", "hour", "bill_no", "order_total",
     ).agg(
@@ -82,6 +82,34 @@ def sales_summary(lines: DataFrame, as_of, grain: str = "line") -> DataFrame:
         F.max("date").alias("last"),
         F.count(F.lit(1)).alias("n"),
     )
+
+
+def sales_summary(lines: DataFrame, as_of, grain: str = "line") -> DataFrame:
+    """The summary report: orders, revenue, items, top item, rolling week, peak hour, range.
+
+    ``grain="order"`` counts each order once per period and hour in the
+    rolling revenue and the peak hour, instead of once per line.
+    """
+    report = _summary_report(summary_grains(lines, as_of), as_of)
+    if grain != "line":
+        empty = F.col("_empty")
+        rolling = measures.rolling_revenue_growth(lines, as_of, grain)
+        peak = measures.peak_hour(lines, grain)
+        report = (report.drop("current_week_revenue", "revenue_growth", "peak_hour")
+                  .crossJoin(rolling.select("current_week_revenue", "revenue_growth"))
+                  .crossJoin(peak)
+                  .withColumn("current_week_revenue", F.when(~empty, F.col("current_week_revenue")))
+                  .withColumn("revenue_growth", F.when(~empty, F.col("revenue_growth"))))
+    return report.select(*[F.col(f.name).cast(f.dataType) for f in SUMMARY_REPORT.fields])
+
+
+def summary_from_grains(grains: DataFrame, as_of) -> DataFrame:
+    """The summary report from its grains (see ``summary_grains``)."""
+    report = _summary_report(grains, as_of)
+    return report.select(*[F.col(f.name).cast(f.dataType) for f in SUMMARY_REPORT.fields])
+
+
+def _summary_report(grains: DataFrame, as_of) -> DataFrame:
     is_item, is_hour, is_order = (F.col("g_item") == 0), (F.col("g_hour") == 0), (F.col("g_order") == 0)
     totals = grains.agg(
         F.count_if(is_order).alias("total_orders"),
@@ -128,15 +156,7 @@ def sales_summary(lines: DataFrame, as_of, grain: str = "line") -> DataFrame:
         F.when(empty, F.lit(SUMMARY_EMPTY)).alias("message"),
         empty,
     )
-    if grain != "line":
-        rolling = measures.rolling_revenue_growth(lines, as_of, grain)
-        peak = measures.peak_hour(lines, grain)
-        report = (report.drop("current_week_revenue", "revenue_growth", "peak_hour")
-                  .crossJoin(rolling.select("current_week_revenue", "revenue_growth"))
-                  .crossJoin(peak)
-                  .withColumn("current_week_revenue", when_data(F.col("current_week_revenue")))
-                  .withColumn("revenue_growth", when_data(F.col("revenue_growth"))))
-    return report.select(*[F.col(f.name).cast(f.dataType) for f in SUMMARY_REPORT.fields])
+    return report
 
 
 def _top_items(grains: DataFrame, is_item: Column, k: int, keys: list[str] | None = None) -> DataFrame:
@@ -159,6 +179,19 @@ def _top_items(grains: DataFrame, is_item: Column, k: int, keys: list[str] | Non
                                                e["revenue"].alias("revenue"))).alias("top_items"))
 
 
+def _week_aggs() -> list[Column]:
+    return [
+        F.grouping("bill_no").alias("g_order"),
+        F.grouping("day_of_week").alias("g_day"),
+        F.grouping("hour").alias("g_hour"),
+        F.grouping("item_name").alias("g_item"),
+        F.sum("cur_sales").alias("cur_sales"),
+        F.count_if(F.col("is_cur")).alias("n_cur"),
+        F.sum(F.when(F.col("is_cur"), F.col("quantity"))).alias("qty"),
+        F.sum(F.when(F.col("is_cur"), F.col("item_total"))).alias("rev"),
+    ]
+
+
 def _week_grains(lines: DataFrame, keys: list[str], current: Column) -> DataFrame:
     """Order, weekday, hour and item grains of the weekly report in one pass."""
     base = lines.select(*keys, "item_name", "hour", "day_of_week", "bill_no", "order_total",
@@ -169,16 +202,7 @@ def _week_grains(lines: DataFrame, keys: list[str], current: Column) -> DataFram
         [[*keys, "is_cur", "bill_no", "order_total"], [*keys, "day_of_week"],
          [*keys, "hour"], [*keys, "item_name"]],
         *keys, *cols,
-    ).agg(
-        F.grouping("bill_no").alias("g_order"),
-        F.grouping("day_of_week").alias("g_day"),
-        F.grouping("hour").alias("g_hour"),
-        F.grouping("item_name").alias("g_item"),
-        F.sum("cur_sales").alias("cur_sales"),
-        F.count_if(F.col("is_cur")).alias("n_cur"),
-        F.sum(F.when(F.col("is_cur"), F.col("quantity"))).alias("qty"),
-        F.sum(F.when(F.col("is_cur"), F.col("item_total"))).alias("rev"),
-    )
+    ).agg(*_week_aggs())
 
 
 def _week_measures(grains: DataFrame, keys: list[str]) -> DataFrame:
@@ -199,13 +223,51 @@ def weekly_insights(lines: DataFrame, as_of, k: int = 5, grain: str = "line",
     and top items.  Week numbers are compared without the year, as the source does,
     unless ``match_year=True``; ``grain="order"`` counts each order once per weekday
     and hour for the best day and peak hour."""
-    current = current_iso_week(as_of)[0]
     week_lines = measures.week_lines(lines, as_of, match_year)
     grains = materialize(_week_grains(week_lines, [], F.col("period") == "current"), "weekly_grains")
     week_measures = _week_measures(grains, [])
-    top = _top_items(grains, F.col("g_item") == 0, k)
+    if grain != "line":
+        best = measures.weekly_best_day(lines, as_of, grain, match_year)
+        peak = measures.weekly_peak_hour(lines, as_of, grain, match_year)
+        week_measures = week_measures.drop("best_day", "peak_hour").crossJoin(best).crossJoin(peak)
     any_line = lines.select(F.lit(1).alias("one")).limit(1).groupBy().agg(
         F.count(F.lit(1)).alias("n_all"))
+    return _weekly_report(week_measures, _top_items(grains, F.col("g_item") == 0, k), any_line, as_of)
+
+
+def weekly_stream_grains(lines: DataFrame, as_of, match_year: bool = False) -> DataFrame:
+    """The weekly report's grains over all lines, as a streaming aggregation's state.
+
+    Lines outside the two reported weeks keep only their count (their keys
+    are nulled, so they collapse into one group per grain), so the state
+    holds the two weeks' orders, weekdays, hours and items plus a total.
+    """
+    labelled = measures.label_weeks(lines, as_of, match_year)
+    in_week = F.col("period").isNotNull()
+    current = F.col("period") == "current"
+    keys = ["bill_no", "order_total", "day_of_week", "hour", "item_name"]
+    base = labelled.select(
+        F.when(in_week, current).alias("is_cur"),
+        *[F.when(in_week, F.col(c)).alias(c) for c in keys],
+        F.when(in_week & current, F.col("order_total")).alias("cur_sales"),
+        "quantity", "item_total")
+    return base.groupingSets(
+        [["is_cur", "bill_no", "order_total"], ["day_of_week"], ["hour"], ["item_name"], []],
+        "is_cur", *keys,
+    ).agg(*_week_aggs(), F.count(F.lit(1)).alias("n"))
+
+
+def weekly_from_grains(grains: DataFrame, as_of, k: int = 5) -> DataFrame:
+    """The weekly report from ``weekly_stream_grains``."""
+    total = (F.col("g_order") == 1) & (F.col("g_day") == 1) & (F.col("g_hour") == 1) & \
+        (F.col("g_item") == 1)
+    any_line = grains.agg(F.coalesce(F.sum(F.when(total, F.col("n"))), F.lit(0)).alias("n_all"))
+    week_measures = _week_measures(grains.filter(~total), [])
+    return _weekly_report(week_measures, _top_items(grains, F.col("g_item") == 0, k), any_line, as_of)
+
+
+def _weekly_report(week_measures: DataFrame, top: DataFrame, any_line: DataFrame, as_of) -> DataFrame:
+    current = current_iso_week(as_of)[0]
     zero = F.lit(0).cast("decimal(28,4)")
     cur = F.coalesce(F.col("cur_rev"), zero)
     prev = F.coalesce(F.col("prev_rev"), zero)
@@ -214,10 +276,6 @@ def weekly_insights(lines: DataFrame, as_of, k: int = 5, grain: str = "line",
     def when_data(c: Column) -> Column:
         return F.when(~empty, c)
 
-    if grain != "line":
-        best = measures.weekly_best_day(lines, as_of, grain, match_year)
-        peak = measures.weekly_peak_hour(lines, as_of, grain, match_year)
-        week_measures = week_measures.drop("best_day", "peak_hour").crossJoin(best).crossJoin(peak)
     report = week_measures.crossJoin(top).crossJoin(any_line).select(
         when_data(F.lit(current)).alias("current_week"),
         when_data(round_even(cur)).alias("current_week_revenue"),

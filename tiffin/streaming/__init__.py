@@ -39,8 +39,9 @@ def _latest(spark: SparkSession, root: str, schema) -> DataFrame:
 def stream_reports_job(spark: SparkSession, tables_dir: str, as_of=REPORT_CLOCK) -> DataFrame:
     """Stream the order store into a fresh store, publishing both reports after each batch."""
     home = fresh_work_path(spark, "stream_reports")
-    run(start_reports(stream_table(spark, tables_dir, "order_docs"), f"{home}/store",
-                      f"{home}/snapshots", f"{home}/checkpoint", as_of))
+    for query in start_reports(stream_table(spark, tables_dir, "order_docs"), f"{home}/store",
+                               f"{home}/snapshots", f"{home}/checkpoint", as_of):
+        run(query)
     return read_report(spark, f"{home}/snapshots", "summary")
 
 
