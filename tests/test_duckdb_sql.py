@@ -1,4 +1,4 @@
-"""Each job equals its reference SQL, run in DuckDB over the same stored tables."""
+"""Each job equals its DuckDB statement, run over the same stored tables."""
 
 from __future__ import annotations
 
@@ -10,13 +10,13 @@ import pytest
 
 from tiffin import streaming
 from tiffin.plans import jobs
-from tiffin.plans.oracle import reference_sql
+from tiffin.plans.sql_catalog import duckdb_statements
 from tiffin.schemas import TABLES
 
 duckdb = pytest.importorskip("duckdb")
 
 JOBS = {name: getattr(jobs, f"{name}_job", None) or getattr(streaming, f"{name}_job")
-        for name in reference_sql()}
+        for name in duckdb_statements()}
 
 
 def canon(value):
@@ -59,9 +59,9 @@ def tables(request, data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_equals_reference_sql(spark, tables, name):
+def test_job_equals_duckdb_statement(spark, tables, name):
     small_dir, con = tables
-    result = con.sql(reference_sql()[name])
+    result = con.sql(duckdb_statements()[name])
     columns = result.columns
     expect = sorted((tuple(canon(v) for v in row) for row in result.fetchall()), key=repr)
     got_df = JOBS[name](spark, small_dir)

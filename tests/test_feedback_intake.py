@@ -96,9 +96,9 @@ def test_signups_are_sequential(spark):
              (5, T0, "Rita", "r@x.in\n", True, True, False), (6, T0, "bob", "b@x.in", True, False, True),
              (7, T0, "Owner", "o@x.in", True, True, True), (8, T0, "  ", "o@x.in", True, True, True),
              (9, T0, "Kim", "k im@x.in", True, True, True)]
-    judged = {r["seq"]: r["status"]
+    decided = {r["seq"]: r["status"]
               for r in intake.register_signups(_signups(spark, forms), _accounts(spark, ["owner"])).collect()}
-    assert judged == {1: "bad_email", 2: "accepted", 3: "taken", 4: "short_name", 5: "mismatch",
+    assert decided == {1: "bad_email", 2: "accepted", 3: "taken", 4: "short_name", 5: "mismatch",
                       6: "missing_field", 7: "taken", 8: "missing_field", 9: "bad_email"}
     avail = {r["seq"]: r["username"] for r in
              intake.available_usernames(_signups(spark, forms), _accounts(spark, ["OWNER"])).collect()}

@@ -29,7 +29,7 @@ def test_dates_day_first_then_year_first_else_clock(spark):
             assert got[str(i)] == (want, False), raw[i]
 
 
-def test_item_names_title_case_like_the_backend(spark):
+def test_item_names_title_case_by_letter_runs(spark):
     names = ["grilled-seafood", "chef's special", "7up can", "  Paneer\ttikka\n", "PANI  PURI",
              None, "", "ścierka ŻUREK", "मसाला dosa"]
     docs = docs_frame(spark, [doc("1", "1", "", [item(n) for n in names], 1)])

@@ -1,4 +1,4 @@
-"""Date expressions: reading the order pages' local date text and writing it.
+"""Date expressions: reading the local date text stored on orders, and writing it.
 
 Order documents carry the restaurant's local time as text.  Two layouts
 are read: day-first with a 12-hour clock (``3/6/2025, 9:31:05 pm``) and
@@ -44,7 +44,7 @@ def date_fields(text: Column) -> Column:
 
 
 def _ts(y, mo, d, h, mi, s) -> Column:
-    # Years before 1 do not exist for the page's parser.
+    # Years before 1 are not valid order dates.
     return F.when(
         y >= 1,
         F.try_make_timestamp_ntz(y, mo, d, h, mi, s.cast("decimal(8,6)")),
@@ -114,8 +114,8 @@ def local_to_utc(local: Column, offset: str = LOCAL_OFFSET) -> Column:
     return F.convert_timezone(F.lit(offset), F.lit("UTC"), local)
 
 
-def local_page_text(instant: Column, offset: str = LOCAL_OFFSET) -> Column:
-    """The page's local date text: ``d/M/yyyy, h:mm:ss am`` (lower-case am/pm)."""
+def local_date_text(instant: Column, offset: str = LOCAL_OFFSET) -> Column:
+    """Local date text as stored on orders: ``d/M/yyyy, h:mm:ss am`` (lower-case am/pm)."""
     return F.lower(F.date_format(local_wall_clock(instant, offset), "d/M/yyyy, h:mm:ss a"))
 
 

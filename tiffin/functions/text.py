@@ -18,7 +18,7 @@ def strip_space(col: Column) -> Column:
 
 
 def title_case(col: Column) -> Column:
-    """Title-case the way the ordering backend groups item names.
+    """Title-case item names so that spelling variants group together.
 
     Every maximal run of cased letters starts upper case and continues
     lower case; digits, apostrophes, hyphens, spaces and uncased scripts

@@ -10,7 +10,7 @@ from tiffin.functions.numbers import read_count
 from tiffin.functions.text import is_blank, strip_space
 from tiffin.schemas import ACCOUNTS
 
-# The signup page's e-mail rule: no white space or '@' anywhere, one '@',
+# The signup form's e-mail rule: no white space or '@' anywhere, one '@',
 # and a dot with at least one character on each side after it.
 EMAIL_RULE = r"(?U)^[^\s@]+@[^\s@]+\.[^\s@]+\z"
 MIN_NAME = 3
@@ -45,12 +45,12 @@ def register_signups(signups: DataFrame, accounts: DataFrame) -> DataFrame:
     forms = forms.withColumn("_valid", ~(missing | short | bad_email | mismatch))
     first = (forms.filter(F.col("_valid")).groupBy("_key")
              .agg(F.min("seq").alias("_first")))
-    judged = (forms.join(first, "_key", "left").join(_taken_names(accounts), "_key", "left"))
+    checked = (forms.join(first, "_key", "left").join(_taken_names(accounts), "_key", "left"))
     taken = F.coalesce(F.col("_account"), F.lit(False)) | \
         (F.col("_first").isNotNull() & (F.col("_first") < F.col("seq")))
     status = (F.when(missing, "missing_field").when(short, "short_name").when(taken, "taken")
               .when(bad_email, "bad_email").when(mismatch, "mismatch").otherwise("accepted"))
-    return judged.select("seq", "username", "email", status.alias("status"), "received_at")
+    return checked.select("seq", "username", "email", status.alias("status"), "received_at")
 
 
 def new_accounts(registered: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def available_usernames(signups: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def book_reservations(requests: DataFrame) -> DataFrame:
-    """Booking requests with their verdict: name, phone, date and time are required
+    """Booking requests with their outcome: name, phone, date and time are required
     (untrimmed, so a single space passes); a past date is only flagged."""
     missing = (is_blank(F.col("name")) | is_blank(F.col("phone"))
                | is_blank(F.col("date")) | is_blank(F.col("time")))

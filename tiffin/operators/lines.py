@@ -1,8 +1,8 @@
 """From stored order documents to the cleaned line table every report reads.
 
 Order documents arrive with nested items whose numbers are text.  The line
-builder quarantines documents with unreadable amounts, applies the
-defaults of the ordering backend to missing values, groups spelling
+builder quarantines documents with unreadable amounts, fills missing
+values with defaults, groups spelling
 variants of item names, parses the local order time (falling back to the
 reporting clock) and derives the calendar columns.
 
@@ -103,7 +103,7 @@ def calendar_columns(date: Column) -> list[Column]:
 def order_lines(docs: DataFrame, as_of) -> DataFrame:
     """The cleaned line table (rejected documents excluded).
 
-    Defaults follow the ordering backend: bill and table '', customer
+    Defaults: bill and table '', customer
     'Guest', item name '', price 0, quantity 1, line total 0 (never price
     times quantity), order total 0 and payment 'Cash'.
     """

@@ -2,13 +2,12 @@
 
 The report plans (``tiffin.plans.reports``) compute all of these in one
 scan; these functions give each measure on its own, for users composing
-their own reports, and offer the two opt-in corrections of the source's
+their own reports, and offer two opt-in alternatives to the default
 rules:
 
 * ``grain="order"`` counts an order once per grouping key instead of once
   per line when summing ``order_total`` by period, hour or weekday (the
-  source, and the default ``grain="line"``, count a five-line order five
-  times);
+  default ``grain="line"`` counts a five-line order five times);
 * ``match_year=True`` compares whole ISO weeks (year included) instead of
   week numbers pooled over all years.
 
@@ -49,7 +48,7 @@ def _sales_by(lines: DataFrame, key: str, grain: str) -> DataFrame:
 
 
 def apply_line_defaults(lines: DataFrame) -> DataFrame:
-    """Fill missing line values with the ordering backend's defaults (idempotent)."""
+    """Fill missing line values with the line table's defaults (idempotent)."""
     zero = F.lit(0).cast("decimal(18,4)")
     fills = {"bill_no": F.lit(""), "table_no": F.lit(""), "customer": F.lit("Guest"),
              "item_name": F.lit(""), "item_price": zero, "quantity": F.lit(1), "item_total": zero,
@@ -111,7 +110,7 @@ def rolling_revenue_growth(lines: DataFrame, as_of, grain: str = "line") -> Data
 
 def peak_hour(lines: DataFrame, grain: str = "line", midnight_as_null: bool = True) -> DataFrame:
     """The hour with the highest sales (ties to the smaller hour); the summary reports
-    hour 0 as null, as the source does."""
+    hour 0 as null."""
     best = _sales_by(lines, "hour", grain).agg(best_by("hour", "sales").alias("peak_hour"))
     if midnight_as_null:
         best = best.select(F.nullif(F.col("peak_hour"), F.lit(0)).alias("peak_hour"))

@@ -1,13 +1,13 @@
-"""Reference SQL (DuckDB) stating what the report jobs return, at the default clock.
+"""DuckDB statements of what the report jobs return, at the default clock.
 
 Each constant is a standalone statement over the stored tables registered
 as views under their own names; it builds the line table as
-``tiffin.operators.reference_sql`` states it.
+``tiffin.operators.duckdb_sql`` states it.
 """
 
 from __future__ import annotations
 
-from tiffin.operators.reference_sql import REPORT_CLOCK_SQL, over_lines
+from tiffin.operators.duckdb_sql import REPORT_CLOCK_SQL, over_lines
 
 CLOCK = REPORT_CLOCK_SQL
 STAMP = "'2026-12-30T12:00:00'"

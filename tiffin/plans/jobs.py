@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tiffin.functions.dates import epoch_millis, local_page_text
+from tiffin.functions.dates import epoch_millis, local_date_text
 from tiffin.operators import accounts as acct
 from tiffin.operators import approx, carts, chat, feedback, intake, lines, sales
 from tiffin.plans import reports
@@ -108,7 +108,7 @@ def stamp_orders(batch: DataFrame) -> DataFrame:
     """billNo becomes 'SB' + arrival epoch ms; date becomes the local arrival time text."""
     return batch.select(*[
         F.concat(F.lit("SB"), epoch_millis(F.col("received_at")).cast("string")).alias(c)
-        if c == "billNo" else local_page_text(F.col("received_at")).alias(c) if c == "date"
+        if c == "billNo" else local_date_text(F.col("received_at")).alias(c) if c == "date"
         else F.col(c) for c in lines.DOC_COLUMNS])
 
 
@@ -117,7 +117,7 @@ def stamp_feedback(batch: DataFrame) -> DataFrame:
     fb_id = F.coalesce(F.col("id"), F.concat(F.lit("FB"),
                                              epoch_millis(F.col("received_at")).cast("string")))
     return batch.select(*[
-        fb_id.alias(c) if c == "id" else local_page_text(F.col("received_at")).alias(c)
+        fb_id.alias(c) if c == "id" else local_date_text(F.col("received_at")).alias(c)
         if c == "date" else F.col(c) for c in feedback.FEEDBACK_COLUMNS])
 
 
@@ -338,11 +338,11 @@ def checkout_orders_job(spark: SparkSession, tables_dir: str, store: str | None
 # ---- intake and chat ---------------------------------------------------------
 
 def register_signups_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Judge registration forms and append the accepted users to the accounts store."""
-    judged = intake.register_signups(read_table(spark, tables_dir, "signups"),
+    """Check registration forms and append the accepted users to the accounts store."""
+    decided = intake.register_signups(read_table(spark, tables_dir, "signups"),
                                      read_table(spark, tables_dir, "accounts"))
-    append_rows(intake.new_accounts(judged), store or _store(spark, "accounts"), ACCOUNTS)
-    return judged.select("seq", "username", "email", "status")
+    append_rows(intake.new_accounts(decided), store or _store(spark, "accounts"), ACCOUNTS)
+    return decided.select("seq", "username", "email", "status")
 
 
 def available_usernames_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -351,10 +351,10 @@ def available_usernames_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def book_reservations_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Judge booking requests and store the accepted ones."""
-    judged = intake.book_reservations(read_table(spark, tables_dir, "reservations"))
-    judged.filter(F.col("accepted")).write.mode("append").parquet(store or _store(spark, "bookings"))
-    return judged
+    """Check booking requests and store the accepted ones."""
+    decided = intake.book_reservations(read_table(spark, tables_dir, "reservations"))
+    decided.filter(F.col("accepted")).write.mode("append").parquet(store or _store(spark, "bookings"))
+    return decided
 
 
 def reservation_demand_job(spark: SparkSession, tables_dir: str) -> DataFrame:

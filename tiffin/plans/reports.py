@@ -220,8 +220,8 @@ def _week_measures(grains: DataFrame, keys: list[str]) -> DataFrame:
 def weekly_insights(lines: DataFrame, as_of, k: int = 5, grain: str = "line",
                     match_year: bool = False) -> DataFrame:
     """The weekly report: ISO-week revenue against the week before, best day, peak hour
-    and top items.  Week numbers are compared without the year, as the source does,
-    unless ``match_year=True``; ``grain="order"`` counts each order once per weekday
+    and top items.  Week numbers are compared without the year (week N of every year
+    is pooled) unless ``match_year=True``; ``grain="order"`` counts each order once per weekday
     and hour for the best day and peak hour."""
     week_lines = measures.week_lines(lines, as_of, match_year)
     grains = materialize(_week_grains(week_lines, [], F.col("period") == "current"), "weekly_grains")

@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, gathered from the modules that hold each query's SQL.
+"""DuckDB statements of what each query returns, gathered from the modules that hold them.
 
 Each statement runs over the stored tables registered as views under
 their own names and states what the matching job returns; the tests
@@ -7,11 +7,11 @@ compare the two.
 
 from __future__ import annotations
 
-from tiffin.operators import reference_sql as sql
-from tiffin.plans import reference_sql as report_sql
+from tiffin.operators import duckdb_sql as sql
+from tiffin.plans import duckdb_sql as report_sql
 
 
-def reference_sql() -> dict[str, str]:
+def duckdb_statements() -> dict[str, str]:
     return {
         "order_lines": sql.ORDER_LINES_SQL,
         "order_rejects": sql.ORDER_REJECTS_SQL,

@@ -23,22 +23,22 @@ STATUSES = T.StructType([
 def start_signup_validation(signups: DataFrame, accounts: DataFrame, statuses_dir: str,
                             accepted_dir: str, checkpoint: str,
                             trigger: dict | None = None) -> StreamingQuery:
-    """Judge each batch of forms against the accounts plus every user accepted before.
+    """Check each batch of forms against the accounts plus every user accepted before.
 
     Users accepted by earlier batches are kept as stored batches (the
     stream's state), so a name accepted once blocks the same name, in any
     case, in every later batch; within a batch the first valid form wins.
     Both writes are keyed by batch id and happen once, also on retry.
     """
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def decide(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         earlier = read_batches(spark, accepted_dir, ACCOUNTS).select("username")
         known = accounts.select("username").unionByName(earlier)
-        judged = register_signups(batch, known)
-        write_batch_once(judged.select(*[f.name for f in STATUSES.fields]), statuses_dir, batch_id)
-        write_batch_once(new_accounts(judged), accepted_dir, batch_id)
+        decided = register_signups(batch, known)
+        write_batch_once(decided.select(*[f.name for f in STATUSES.fields]), statuses_dir, batch_id)
+        write_batch_once(new_accounts(decided), accepted_dir, batch_id)
 
-    return start(signups.writeStream.option("checkpointLocation", checkpoint).foreachBatch(judge),
+    return start(signups.writeStream.option("checkpointLocation", checkpoint).foreachBatch(decide),
                  trigger)
 
 
