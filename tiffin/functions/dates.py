@@ -97,26 +97,60 @@ def as_of_text(as_of) -> str:
     return as_of_datetime(as_of).strftime("%Y-%m-%d %H:%M:%S")
 
 
+EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def offset_micros(offset: str = LOCAL_OFFSET) -> int:
+    """Microseconds east of UTC of a fixed offset such as ``+05:30``."""
+    sign = -1 if offset.startswith("-") else 1
+    hours, minutes = offset.lstrip("+-").split(":")
+    return sign * (int(hours) * 3600 + int(minutes) * 60) * 1_000_000
+
+
 def local_wall_clock(instant: Column, offset: str = LOCAL_OFFSET) -> Column:
-    """Local wall-clock TIMESTAMP_NTZ of an instant at a fixed offset."""
-    return F.convert_timezone(F.current_timezone(), F.lit(offset),
-                              instant.cast("timestamp_ntz"))
+    """Local wall-clock TIMESTAMP_NTZ of an instant at a fixed offset.
+
+    Computed from epoch microseconds by plain arithmetic, so the session
+    time zone and its daylight-saving rules play no part.
+    """
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant) + F.lit(offset_micros(offset)),
+                           F.lit(EPOCH_NTZ).cast("timestamp_ntz"))
 
 
 def utc_wall_clock(instant: Column) -> Column:
     """UTC wall-clock TIMESTAMP_NTZ of an instant, whatever the session zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"),
-                              instant.cast("timestamp_ntz"))
+    return local_wall_clock(instant, "+00:00")
+
 
+def local_date_text(instant: Column, offset: str = LOCAL_OFFSET) -> Column:
+    """Local date text as stored on orders: ``d/M/yyyy, h:mm:ss am`` (lower-case am/pm).
 
-def local_to_utc(local: Column, offset: str = LOCAL_OFFSET) -> Column:
-    """UTC wall clock of a local TIMESTAMP_NTZ taken at a fixed offset."""
-    return F.convert_timezone(F.lit(offset), F.lit("UTC"), local)
+    Built from the fields of the local wall clock, never through a
+    session-zone conversion, so a local time that does not exist in the
+    session's zone (a daylight-saving gap) is written as it is.
+    """
+    local = local_wall_clock(instant, offset)
+    hour = F.hour(local)
+    h12 = F.when(hour % 12 == 0, F.lit(12)).otherwise(hour % 12)
+    return F.concat(
+        F.dayofmonth(local).cast("string"), F.lit("/"), F.month(local).cast("string"), F.lit("/"),
+        F.year(local).cast("string"), F.lit(", "), h12.cast("string"), F.lit(":"),
+        F.lpad(F.minute(local).cast("string"), 2, "0"), F.lit(":"),
+        F.lpad(F.second(local).cast("string"), 2, "0"),
+        F.when(hour < 12, F.lit(" am")).otherwise(F.lit(" pm")))
 
 
-def local_date_text(instant: Column, offset: str = LOCAL_OFFSET) -> Column:
-    """Local date text as stored on orders: ``d/M/yyyy, h:mm:ss am`` (lower-case am/pm)."""
-    return F.lower(F.date_format(local_wall_clock(instant, offset), "d/M/yyyy, h:mm:ss a"))
+WEEKDAYS = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
+
+
+def weekday_name(date: Column) -> Column:
+    """English weekday name of a date or wall-clock time (zone-free)."""
+    return F.element_at(F.array(*[F.lit(d) for d in WEEKDAYS]), F.dayofweek(date))
+
+
+def iso_date_text(date: Column) -> Column:
+    """``yyyy-MM-dd`` of a date or wall-clock time (zone-free)."""
+    return F.to_date(date).cast("string")
 
 
 def epoch_millis(instant: Column) -> Column:

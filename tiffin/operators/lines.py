@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.dates import (as_of_datetime, as_of_literal, collapse_space, date_fields,
-                                    local_wall_clock, parse_day_first, parse_year_first)
+                                    local_wall_clock, parse_day_first, parse_year_first,
+                                    weekday_name)
 from tiffin.functions.numbers import is_bad_amount, read_count, read_money
 from tiffin.functions.text import clean_item_name
 from tiffin.schemas import ORDER_DOCS, ORDER_LINES
@@ -93,7 +94,7 @@ def calendar_columns(date: Column) -> list[Column]:
     return [
         F.to_date(date).alias("day"),
         F.hour(date).alias("hour"),
-        F.date_format(date, "EEEE").alias("day_of_week"),
+        weekday_name(date).alias("day_of_week"),
         F.weekofyear(date).alias("week_number"),
         F.month(date).alias("month"),
         F.year(date).alias("year"),

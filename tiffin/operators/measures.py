@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.functions.dates import as_of_datetime
+from tiffin.functions.dates import as_of_datetime, iso_date_text
 from tiffin.functions.numbers import round_even
 from tiffin.operators.lines import calendar_columns, current_iso_week
 from tiffin.operators.sales import ORDER_KEY, best_by, item_sales, week_start
@@ -121,8 +121,8 @@ def data_range(lines: DataFrame) -> DataFrame:
     """First and last day as yyyy-MM-dd, and whole elapsed days plus one."""
     span = lines.agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
     return span.select(F.when(F.col("_first").isNotNull(), F.struct(
-        F.date_format("_first", "yyyy-MM-dd").alias("start"),
-        F.date_format("_last", "yyyy-MM-dd").alias("end"),
+        iso_date_text(F.col("_first")).alias("start"),
+        iso_date_text(F.col("_last")).alias("end"),
         (F.timestamp_diff("DAY", F.col("_first"), F.col("_last")) + 1).cast("int").alias("days"),
     )).alias("data_range"))
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tiffin.functions.dates import as_of_datetime
+from tiffin.functions.dates import as_of_datetime, iso_date_text
 from tiffin.functions.numbers import round_even
 from tiffin.operators import measures
 from tiffin.operators.lines import current_iso_week
@@ -149,8 +149,8 @@ def _summary_report(grains: DataFrame, as_of) -> DataFrame:
         F.nullif(F.col("peak"), F.lit(0)).alias("peak_hour"),
         F.lit(stamp(as_of)).alias("last_updated"),
         when_data(F.struct(
-            F.date_format("first", "yyyy-MM-dd").alias("start"),
-            F.date_format("last", "yyyy-MM-dd").alias("end"),
+            iso_date_text(F.col("first")).alias("start"),
+            iso_date_text(F.col("last")).alias("end"),
             (F.timestamp_diff("DAY", F.col("first"), F.col("last")) + 1).cast("int").alias("days"),
         )).alias("data_range"),
         F.when(empty, F.lit(SUMMARY_EMPTY)).alias("message"),
