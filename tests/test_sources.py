@@ -10,7 +10,7 @@ from tests.builders import doc, docs_frame, feedback_frame, item
 from tiffin.operators import lines
 from tiffin.plans import jobs, reports
 from tiffin.schemas import ORDER_DOCS
-from tiffin.sources import documents
+from tiffin.sources import documents, ingest
 from tiffin.sources.line_table import read_line_table, write_line_table
 from tiffin.sources.reports import publish_report, read_report
 from tiffin.sources.store import append_rows, latest_version, read_batches, write_batch_once, write_version
@@ -68,12 +68,12 @@ def test_json_and_parquet_stores_give_the_same_rows(spark, tmp_path):
 def test_stamping_orders_and_feedback(spark):
     arrived = dt.datetime(2026, 6, 2, 18, 37, 5, 123456, tzinfo=UTC)
     docs = docs_frame(spark, [doc("mine", "1", "old", [item("a")], "1", received=arrived)])
-    row = jobs.stamp_orders(docs).collect()[0]
+    row = ingest.stamp_orders(docs).collect()[0]
     assert row["billNo"] == f"SB{int(arrived.timestamp() * 1000)}"
     assert row["date"] == "3/6/2026, 12:07:05 am"
     fb = feedback_frame(spark, [("own", "u", "1", "b", 5, "", "x", None, arrived),
                                 (None, "u", "1", "b", 5, "", "x", None, arrived)])
-    ids = [r["id"] for r in jobs.stamp_feedback(fb).collect()]
+    ids = [r["id"] for r in ingest.stamp_feedback(fb).collect()]
     assert ids == ["own", f"FB{int(arrived.timestamp() * 1000)}"]
 
 

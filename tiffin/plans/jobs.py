@@ -14,14 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tiffin.functions.dates import epoch_millis, local_date_text
 from tiffin.operators import accounts as acct
 from tiffin.operators import approx, carts, chat, feedback, intake, lines, sales
 from tiffin.plans import reports
-from tiffin.schemas import (ACCOUNTS, FEEDBACK_DOCS, ORDER_DOCS, ORDER_LINES, SUMMARY_REPORT,
-                            WEEKLY_REPORT)
+from tiffin.schemas import ACCOUNTS, ORDER_DOCS, SUMMARY_REPORT, WEEKLY_REPORT
 from tiffin.session import work_path
-from tiffin.sources import documents
+from tiffin.sources import documents, ingest
 from tiffin.sources.line_table import read_line_table, write_line_table
 from tiffin.sources.reports import publish_report, read_report
 from tiffin.sources.store import append_rows, write_version
@@ -99,33 +97,12 @@ def import_order_store_job(spark: SparkSession, tables_dir: str, as_of=REPORT_CL
 
 def ingest_orders_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Stamp posted orders with server bill numbers and local times; append to the store."""
-    stamped = stamp_orders(_docs(spark, tables_dir))
-    append_rows(stamped, store or _store(spark, "orders"), ORDER_DOCS)
-    return stamped
-
-
-def stamp_orders(batch: DataFrame) -> DataFrame:
-    """billNo becomes 'SB' + arrival epoch ms; date becomes the local arrival time text."""
-    return batch.select(*[
-        F.concat(F.lit("SB"), epoch_millis(F.col("received_at")).cast("string")).alias(c)
-        if c == "billNo" else local_date_text(F.col("received_at")).alias(c) if c == "date"
-        else F.col(c) for c in lines.DOC_COLUMNS])
-
-
-def stamp_feedback(batch: DataFrame) -> DataFrame:
-    """A missing id becomes 'FB' + arrival epoch ms; date becomes the local arrival time text."""
-    fb_id = F.coalesce(F.col("id"), F.concat(F.lit("FB"),
-                                             epoch_millis(F.col("received_at")).cast("string")))
-    return batch.select(*[
-        fb_id.alias(c) if c == "id" else local_date_text(F.col("received_at")).alias(c)
-        if c == "date" else F.col(c) for c in feedback.FEEDBACK_COLUMNS])
+    return ingest.ingest_orders(_docs(spark, tables_dir), store or _store(spark, "orders"))
 
 
 def ingest_feedback_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Default feedback ids and local submit times; append to the feedback store."""
-    stamped = stamp_feedback(_feedback(spark, tables_dir))
-    append_rows(stamped, store or _store(spark, "feedback"), FEEDBACK_DOCS)
-    return stamped
+    return ingest.ingest_feedback(_feedback(spark, tables_dir), store or _store(spark, "feedback"))
 
 
 # ---- the line table -----------------------------------------------------------
@@ -331,7 +308,7 @@ def checkout_orders_job(spark: SparkSession, tables_dir: str, store: str | None
         F.col("total").cast("string").alias("total"), "paymentMode",
         F.lit(None).cast("string").alias("date"),
         F.lit(None).cast(ORDER_DOCS["feedback"].dataType).alias("feedback"), "received_at")
-    append_rows(stamp_orders(as_docs), store or _store(spark, "orders"), ORDER_DOCS)
+    ingest.ingest_orders(as_docs, store or _store(spark, "orders"))
     return orders
 
 
