@@ -82,6 +82,11 @@ def parse_order_date(raw: Column) -> Column:
     return F.coalesce(parse_day_first(text), parse_year_first(text))
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A wall-clock TIMESTAMP_NTZ literal (constant-folded)."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
 def as_of_literal(as_of) -> Column:
     """The reporting clock as a TIMESTAMP_NTZ literal (constant-folded)."""
     return F.lit(as_of_text(as_of)).cast("timestamp_ntz")
@@ -117,9 +122,6 @@ def local_wall_clock(instant: Column, offset: str = LOCAL_OFFSET) -> Column:
                            F.lit(EPOCH_NTZ).cast("timestamp_ntz"))
 
 
-def utc_wall_clock(instant: Column) -> Column:
-    """UTC wall-clock TIMESTAMP_NTZ of an instant, whatever the session zone."""
-    return local_wall_clock(instant, "+00:00")
 
 
 def local_date_text(instant: Column, offset: str = LOCAL_OFFSET) -> Column:

@@ -55,7 +55,3 @@ def is_blank(col: Column) -> Column:
     """True for null or empty text (white space alone is not blank)."""
     return col.isNull() | (col == "")
 
-
-def lower_unicode(col: Column) -> Column:
-    """Unicode lower case (Spark's ``lower`` follows the JVM's full case mapping)."""
-    return F.lower(col)

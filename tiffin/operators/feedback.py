@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tiffin.functions.dates import collapse_space, local_wall_clock, parse_day_first
+from tiffin.functions.dates import (EPOCH_NTZ, LOCAL_OFFSET, collapse_space, local_wall_clock,
+                                    offset_micros, parse_day_first)
 from tiffin.functions.numbers import round_even, round_up
 from tiffin.functions.text import is_blank
 from tiffin.operators.lines import DOC_COLUMNS
@@ -14,7 +15,6 @@ from tiffin.schemas import FEEDBACK_DOCS, ORDER_FEEDBACK
 
 FEEDBACK_COLUMNS = [f.name for f in FEEDBACK_DOCS.fields]
 FULL_STAR, EMPTY_STAR = "★", "☆"
-LOCAL_OFFSET_MICROS = 19_800_000_000  # +05:30
 
 
 def _default(col: str, value: str) -> Column:
@@ -38,8 +38,8 @@ def feedback_listing(feedback: DataFrame) -> DataFrame:
 def feedback_instant_micros(feedback: DataFrame) -> Column:
     """Epoch microseconds of a feedback row: its timestamp, else its local date text."""
     local = parse_day_first(collapse_space(F.col("date")))
-    from_text = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                                 local) - F.lit(LOCAL_OFFSET_MICROS)
+    from_text = F.timestamp_diff("MICROSECOND", F.lit(EPOCH_NTZ).cast("timestamp_ntz"),
+                                 local) - F.lit(offset_micros(LOCAL_OFFSET))
     return F.coalesce(F.unix_micros(F.col("timestamp")), from_text)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.dates import (as_of_datetime, as_of_literal, collapse_space, date_fields,
                                     local_wall_clock, parse_day_first, parse_year_first,
-                                    weekday_name)
+                                    ntz_literal, weekday_name)
 from tiffin.functions.numbers import is_bad_amount, read_count, read_money
 from tiffin.functions.text import clean_item_name
 from tiffin.schemas import ORDER_DOCS, ORDER_LINES
@@ -177,14 +177,11 @@ def rolling_period_lines(lines: DataFrame, as_of) -> DataFrame:
     as current.
     """
     clock = as_of_datetime(as_of)
-    return (lines.filter(F.col("date") >= _ntz(clock - dt.timedelta(days=14)))
-            .withColumn("period", F.when(F.col("date") >= _ntz(clock - dt.timedelta(days=7)),
+    return (lines.filter(F.col("date") >= ntz_literal(clock - dt.timedelta(days=14)))
+            .withColumn("period", F.when(F.col("date") >= ntz_literal(clock - dt.timedelta(days=7)),
                                          F.lit("current")).otherwise(F.lit("previous"))))
 
 
-def _ntz(value: dt.datetime) -> Column:
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-
 
 def iso_week_lines(lines: DataFrame, as_of) -> DataFrame:
     """Lines of the clock's ISO week number or the one before, every year pooled."""

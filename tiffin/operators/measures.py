@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.functions.dates import as_of_datetime, iso_date_text
+from tiffin.functions.dates import as_of_datetime, iso_date_text, ntz_literal
 from tiffin.functions.numbers import round_even
 from tiffin.operators.lines import calendar_columns, current_iso_week
 from tiffin.operators.sales import ORDER_KEY, best_by, item_sales, week_start
@@ -29,9 +29,6 @@ from tiffin.operators.sales import ORDER_KEY, best_by, item_sales, week_start
 GRAINS = ("line", "order")
 
 
-def _ntz(value: dt.datetime) -> Column:
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-
 
 def _pct(num: Column, den: Column) -> Column:
     return F.when(den > 0, round_even(num * 100 / den)).otherwise(F.lit(0.0))
@@ -93,7 +90,7 @@ def top_item(lines: DataFrame) -> DataFrame:
 def rolling_revenue_growth(lines: DataFrame, as_of, grain: str = "line") -> DataFrame:
     """Revenue of the last seven days (no upper bound) and its growth over the seven before."""
     clock = as_of_datetime(as_of)
-    week_ago, fortnight_ago = _ntz(clock - dt.timedelta(days=7)), _ntz(clock - dt.timedelta(days=14))
+    week_ago, fortnight_ago = ntz_literal(clock - dt.timedelta(days=7)), ntz_literal(clock - dt.timedelta(days=14))
     period = (F.when(F.col("date") >= week_ago, F.lit("current"))
               .when(F.col("date") >= fortnight_ago, F.lit("previous")))
     sums = _sales_by(lines.withColumn("period", period).filter(F.col("period").isNotNull()),

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tiffin.functions.dates import as_of_datetime, iso_date_text
+from tiffin.functions.dates import as_of_datetime, iso_date_text, ntz_literal
 from tiffin.functions.numbers import round_even
 from tiffin.operators import measures
 from tiffin.operators.lines import current_iso_week
@@ -34,9 +34,6 @@ SUMMARY_EMPTY = "No data available for analytics"
 WEEKLY_EMPTY = "No data available for weekly insights"
 
 
-def _ntz(value: dt.datetime) -> Column:
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-
 
 def stamp(as_of) -> str:
     """The report's ``last_updated`` text: the clock as yyyy-MM-ddTHH:mm:ss."""
@@ -59,7 +56,7 @@ def summary_grains(lines: DataFrame, as_of) -> DataFrame:
     which the summary is rebuilt after every micro-batch.
     """
     clock = as_of_datetime(as_of)
-    week_ago, fortnight_ago = _ntz(clock - dt.timedelta(days=7)), _ntz(clock - dt.timedelta(days=14))
+    week_ago, fortnight_ago = ntz_literal(clock - dt.timedelta(days=7)), ntz_literal(clock - dt.timedelta(days=14))
     date = F.col("date")
     base = lines.select(
         "item_name", "hour", "bill_no", "order_total", "quantity", "item_total", "date",
