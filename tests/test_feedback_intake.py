@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from tests.builders import doc, docs_frame, feedback_frame, item
 from tiffin.operators import chat, feedback, intake, lines
 from tiffin.schemas import ACCOUNTS, CHAT_MESSAGES, RESERVATIONS, SIGNUPS
+from tiffin.sources.tables import read_table
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 3, 1, tzinfo=UTC)
@@ -132,3 +135,29 @@ def test_chat_routing(spark):
                       6: ("hi there", "fallback"), 7: ("menù", "fallback")}
     mix = chat.chat_intent_mix(chat.route_chat_messages(spark.createDataFrame(rows, CHAT_MESSAGES)))
     assert sum(r["messages"] for r in mix.collect()) == 6
+
+
+def _entry_key(e):
+    """Order by feedbackId, rating, date, nulls last."""
+    return tuple((v is None, v if v is not None else 0 if i == 1 else "") for i, v in enumerate(e))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_attach_feedback_matches_a_brute_force_merge(spark, data_dir, folder):
+    tables = str(data_dir / folder)
+    docs = read_table(spark, tables, "order_docs")
+    fbs = read_table(spark, tables, "feedback_docs")
+    by_bill = {}
+    for r in fbs.select("billNo", "id", "rating", "date").collect():
+        if r["billNo"]:
+            by_bill.setdefault(r["billNo"], set()).add((r["id"], r["rating"], r["date"]))
+    expect = []
+    for d in docs.collect():
+        existing = [tuple(e) for e in d["feedback"]] if d["feedback"] is not None else None
+        have = {e[0] for e in existing or []}
+        fresh = [e for e in by_bill.get(d["billNo"], set()) if d["billNo"] and e[0] not in have]
+        merged = sorted((existing or []) + fresh, key=_entry_key)
+        expect.append((d["billNo"], d["received_at"], merged if merged else existing))
+    got = [(r["billNo"], r["received_at"], None if r["feedback"] is None else [tuple(e) for e in r["feedback"]])
+           for r in feedback.attach_feedback(docs, fbs).collect()]
+    assert sorted(got, key=repr) == sorted(expect, key=repr)
