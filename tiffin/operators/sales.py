@@ -183,3 +183,17 @@ def weekly_revenue_history(lines: DataFrame) -> DataFrame:
         F.when(previous > 0, round_even((F.col("revenue") - previous) * 100 / previous))
         .otherwise(F.lit(0.0)).alias("growth_percent"),
     )
+
+
+def table_turnover(lines: DataFrame) -> DataFrame:
+    """Per table and day: orders (distinct bill and total), their revenue, lines, and the
+    first and last order time — how often each table turns over."""
+    per_order = lines.groupBy("table_no", "day", *ORDER_KEY).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.min("date").alias("_first"), F.max("date").alias("_last"))
+    return per_order.groupBy("table_no", "day").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("order_total").alias("revenue"),
+        F.sum("n_lines").cast("long").alias("lines"),
+        F.min("_first").alias("first_order_at"),
+        F.max("_last").alias("last_order_at"),
+    )

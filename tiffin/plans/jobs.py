@@ -186,6 +186,7 @@ daily_sales_job = _over_lines(sales.daily_sales)
 monthly_sales_job = _over_lines(sales.monthly_sales)
 weekly_item_sales_job = _over_lines(sales.weekly_item_sales)
 weekday_hour_sales_job = _over_lines(sales.weekday_hour_sales)
+table_turnover_job = _over_lines(sales.table_turnover)
 payment_mode_mix_job = _over_lines(sales.payment_mode_mix)
 weekly_revenue_history_job = _over_lines(sales.weekly_revenue_history)
 weekly_insights_backfill_job = _over_lines(reports.weekly_insights_backfill)
@@ -290,6 +291,13 @@ def open_cart_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return carts.open_cart_totals(carts.cart_state(events), events)
 
 
+def cart_abandonment_job(spark: SparkSession, tables_dir: str, as_of=REPORT_CLOCK,
+                         idle_hours: int = 2) -> DataFrame:
+    """Open carts left idle for at least ``idle_hours`` at the reporting clock."""
+    events = _events(spark, tables_dir)
+    return carts.cart_abandonment(carts.cart_state(events), events, as_of, idle_hours)
+
+
 def validate_checkouts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return carts.validate_checkouts(read_table(spark, tables_dir, "checkouts"),
                                     _events(spark, tables_dir))

@@ -49,6 +49,8 @@ def duckdb_statements() -> dict[str, str]:
         "account_order_totals": sql.ACCOUNT_ORDER_TOTALS_SQL,
         "register_signups": sql.REGISTER_SIGNUPS_SQL,
         "late_arrivals": sql.LATE_ARRIVALS_SQL,
+        "table_turnover": sql.TABLE_TURNOVER_SQL,
+        "cart_abandonment": sql.CART_ABANDONMENT_SQL,
         "sales_summary": report_sql.SALES_SUMMARY_SQL,
         "read_report": report_sql.SALES_SUMMARY_SQL,
         "stream_reports": report_sql.SALES_SUMMARY_SQL,
