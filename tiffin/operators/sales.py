@@ -197,3 +197,16 @@ def table_turnover(lines: DataFrame) -> DataFrame:
         F.min("_first").alias("first_order_at"),
         F.max("_last").alias("last_order_at"),
     )
+
+
+def item_price_history(lines: DataFrame) -> DataFrame:
+    """Per item and unit price: lines charged at it, first and last day, and how many
+    other prices the item had — to audit menu price changes and mistyped prices."""
+    prices = lines.groupBy("item_name", "item_price").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"))
+    counts = prices.groupBy("item_name").agg(F.count(F.lit(1)).alias("prices"))
+    return prices.join(counts, "item_name").select(
+        "item_name", "item_price", "lines", "first_day", "last_day",
+        (F.col("prices") - 1).alias("other_prices"))

@@ -187,6 +187,7 @@ monthly_sales_job = _over_lines(sales.monthly_sales)
 weekly_item_sales_job = _over_lines(sales.weekly_item_sales)
 weekday_hour_sales_job = _over_lines(sales.weekday_hour_sales)
 table_turnover_job = _over_lines(sales.table_turnover)
+item_price_history_job = _over_lines(sales.item_price_history)
 payment_mode_mix_job = _over_lines(sales.payment_mode_mix)
 weekly_revenue_history_job = _over_lines(sales.weekly_revenue_history)
 weekly_insights_backfill_job = _over_lines(reports.weekly_insights_backfill)

@@ -50,6 +50,7 @@ def duckdb_statements() -> dict[str, str]:
         "register_signups": sql.REGISTER_SIGNUPS_SQL,
         "late_arrivals": sql.LATE_ARRIVALS_SQL,
         "table_turnover": sql.TABLE_TURNOVER_SQL,
+        "item_price_history": sql.ITEM_PRICE_HISTORY_SQL,
         "cart_abandonment": sql.CART_ABANDONMENT_SQL,
         "sales_summary": report_sql.SALES_SUMMARY_SQL,
         "read_report": report_sql.SALES_SUMMARY_SQL,
