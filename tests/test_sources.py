@@ -54,6 +54,13 @@ def test_tolerant_scan_gives_empty_typed_tables(spark, tmp_path):
     assert not missing.exists()
 
 
+def test_tolerant_scan_of_a_missing_columnar_store(spark, tmp_path):
+    missing = tmp_path / "no_store"
+    df = documents.tolerant_scan(spark, str(missing))
+    assert df.schema == ORDER_DOCS and df.count() == 0
+    assert not missing.exists()
+
+
 def test_json_and_parquet_stores_give_the_same_rows(spark, tmp_path):
     docs = docs_frame(spark, [doc("A", "1", "d", [item("x", "1", "2", "2")], "2"),
                               doc("A", "1", "d", [item("x", "1", "2", "2")], "2"),

@@ -1,7 +1,8 @@
 """Structured Streaming jobs.
 
 Each ``start_*`` function wires a streaming DataFrame to its sink and
-returns the running query; the trigger defaults to an on-demand run
+returns the running query (a list where one stream feeds several sinks);
+the trigger defaults to an on-demand run
 (process everything pending, then stop) and can be a processing-time
 trigger for continuous refresh.  The ``*_job`` functions below run the
 streams on demand over a stored table and return the resulting table,
