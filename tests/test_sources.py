@@ -126,3 +126,13 @@ def test_line_table_prunes_weeks_for_the_weekly_report(spark, tiny_dir):
     assert "PartitionFilters: [" in plan and "week_number" in plan.split("PartitionFilters: [")[1][:200]
     assert (jobs.weekly_insights_over_line_table(spark, path, clock).collect()
             == reports.weekly_insights(order_lines, clock).collect())
+
+
+def test_columnar_import_round_trips_and_prunes_weeks(spark, tiny_dir):
+    docs = documents.scan_order_docs(spark, f"{tiny_dir}/order_docs.parquet")
+    imported = jobs.import_order_store_job(spark, tiny_dir)
+    assert imported.columns == docs.columns + ["year", "week"]
+    assert sorted(map(str, imported.drop("year", "week").collect())) == sorted(map(str, docs.collect()))
+    pruned = imported.filter(imported["week"] == 1)
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "week" in plan.split("PartitionFilters: [")[1][:120]
