@@ -13,7 +13,8 @@ from tiffin.schemas import ORDER_DOCS
 from tiffin.sources import documents, ingest
 from tiffin.sources.line_table import read_line_table, write_line_table
 from tiffin.sources.reports import publish_report, read_report
-from tiffin.sources.store import append_rows, latest_version, read_batches, write_batch_once, write_version
+from tiffin.sources.store import (OwnVersions, append_rows, latest_version, read_batches, write_batch_once,
+                                  write_version)
 
 UTC = dt.timezone.utc
 
@@ -136,3 +137,14 @@ def test_columnar_import_round_trips_and_prunes_weeks(spark, tiny_dir):
     pruned = imported.filter(imported["week"] == 1)
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "week" in plan.split("PartitionFilters: [")[1][:120]
+
+
+def test_own_versions_keep_only_the_newest(spark, tmp_path):
+    docs = docs_frame(spark, [doc("A", "1", "d", [item("x")], "1")])
+    root = str(tmp_path / "snap")
+    keeper = OwnVersions(spark, keep=2)
+    paths = [write_version(docs, root) for _ in range(4)]
+    for path in paths:
+        keeper.add(path)
+    assert [os.path.isdir(p) for p in paths] == [False, False, True, True]
+    assert latest_version(spark, root) == paths[-1]

@@ -129,3 +129,23 @@ def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+class OwnVersions:
+    """Version folders one writer created in this run, keeping only the newest few.
+
+    A stream that republishes a snapshot after every micro-batch would
+    otherwise leave one folder per batch.  Only folders this writer itself
+    created in this run are ever removed, and the newest ``keep`` stay, so
+    a reader that just picked the previous version can still finish.
+    """
+
+    def __init__(self, spark: SparkSession, keep: int = 2):
+        self.spark, self.keep, self.paths = spark, keep, []
+
+    def add(self, path: str) -> None:
+        self.paths.append(path)
+        while len(self.paths) > self.keep:
+            old = self.paths.pop(0)
+            fs, hpath = _fs(self.spark, old)
+            fs.delete(hpath, True)

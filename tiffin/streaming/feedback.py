@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.operators.feedback import feedback_dashboard
-from tiffin.sources.store import write_version
+from tiffin.sources.store import OwnVersions, write_version
 from tiffin.streaming.sources import start
 
 REFRESH = {"processingTime": "30 seconds"}
@@ -20,8 +20,12 @@ def start_feedback_stats(feedback: DataFrame, results_dir: str, checkpoint: str,
     checkpoint, so a restart neither loses nor double counts feedback.
     Run it with ``trigger=REFRESH`` to refresh every thirty seconds.
     """
+    written: list[OwnVersions] = []
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch.coalesce(1), results_dir)
+        if not written:
+            written.append(OwnVersions(batch.sparkSession))
+        written[0].add(write_version(batch.coalesce(1), results_dir))
 
     return start(feedback_dashboard(feedback).writeStream.outputMode("complete")
                  .option("checkpointLocation", checkpoint).foreachBatch(publish), trigger)
