@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tiffin.llm.near_duplicates import near_duplicates
 from tiffin.llm.packing import measured, pack_sequences
+from tiffin.llm.toxicity import fit_toxicity
 from tiffin.llm.token_codes import read_documents, write_tokens
 from tiffin.llm.top_k import exact_top_k, integer_vectors
 from tiffin.llm.url_rules import Rule, judge_urls
 from tiffin.session import fresh_work_path
 
+#: Documents with at least this score count as toxic.
+TOXIC_FROM = 0.3
+
 URL_RULES = [
     Rule("allow", "com"),
     Rule("block", "example.com", "/en/"),
@@ -34,6 +38,21 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(read(spark, tables_dir, "documents"))
 
 
+def crc_remainder(doc_id: Column | str, parts: int) -> Column:
+    """The CRC-32 of an id's decimal text, modulo ``parts``; it deals documents into fixed folds."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % parts
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from three quarters of the labelled ones."""
+    documents = read(spark, tables_dir, "documents")
+    held_out = crc_remainder("doc_id", 4) == 2
+    model = fit_toxicity(documents, read(spark, tables_dir, "labels"), ~held_out)
+    return model.score(documents.select(F.col("doc_id").alias("row"), "text")).select(
+        F.col("row").alias("doc_id"), crc_remainder("row", 4).eqNullSafe(2).alias("held_out"), "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten vectors with the highest inner product for every hundredth vector."""
     vectors = integer_vectors(read(spark, tables_dir, "embeddings"))
