@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tiffin.llm.language_model import score_texts
 from tiffin.llm.near_duplicates import near_duplicates
 from tiffin.llm.packing import measured, pack_sequences
 from tiffin.llm.toxicity import fit_toxicity
@@ -53,6 +54,11 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability under a model of nine tenths of them."""
+    return score_texts(read(spark, tables_dir, "documents"), crc_remainder("doc_id", 10) != 0)
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten vectors with the highest inner product for every hundredth vector."""
     vectors = integer_vectors(read(spark, tables_dir, "embeddings"))

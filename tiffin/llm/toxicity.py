@@ -22,6 +22,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tiffin.session import materialize
 
@@ -146,11 +147,8 @@ def _with_features(documents: DataFrame, lexicon: dict[str, float]) -> DataFrame
             values = values.reshape(batch.num_rows, len(FEATURES))
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, values.T)], names=["row", *FEATURES])
 
-    kind = documents.schema["row"].dataType.simpleString()
-    if kind.startswith("struct"):
-        kind = "struct<" + ",".join(
-            f"`{f.name}`:{f.dataType.simpleString()}" for f in documents.schema["row"].dataType) + ">"
-    described = documents.select("row", "text").mapInArrow(describe, f"row {kind}, " + ", ".join(f"{f} double" for f in FEATURES))
+    schema = StructType([documents.schema["row"], *(StructField(name, DoubleType()) for name in FEATURES)])
+    described = documents.select("row", "text").mapInArrow(describe, schema)
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(described).select("row", "features")
 
 

@@ -53,10 +53,8 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.flatnonzero(inner & ~before), np.flatnonzero(inner & ~after) + 1
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of the texts in order, and each text's bounds among them."""
-    data, bounds = text_bytes(texts)
-    starts, ends = word_spans(data, bounds)
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the words that lie at the given spans of the texts' bytes."""
     hashes = np.empty(len(starts), np.uint64)
     first = 0
     while first < len(starts):
@@ -68,7 +66,26 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         values = _BYTE[block] * _POSITION[place & (len(_POSITION) - 1)]
         hashes[first:last] = mix(np.add.reduceat(values, start) + length.astype(np.uint64))
         first = last
-    return hashes, np.searchsorted(starts, bounds)
+    return hashes
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts in order, and each text's bounds among them."""
+    data, bounds = text_bytes(texts)
+    starts, ends = word_spans(data, bounds)
+    return span_hashes(data, starts, ends), np.searchsorted(starts, bounds)
+
+
+def text_slices(batch: pa.RecordBatch, column: int, most_bytes: int):
+    """Slices of a batch whose texts together hold at most about ``most_bytes`` (one text at least)."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    ends = np.cumsum(sizes, dtype=np.int64)
+    start = 0
+    while start < batch.num_rows:
+        before = int(ends[start - 1]) if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + most_bytes, "right")))
+        yield batch.slice(start, end - start)
+        start = end
 
 
 def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> list[np.ndarray]:
