@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tiffin.llm.contamination import find_leaks
 from tiffin.llm.language_model import score_texts
 from tiffin.llm.near_duplicates import near_duplicates
 from tiffin.llm.packing import measured, pack_sequences
 from tiffin.llm.toxicity import fit_toxicity
+from tiffin.llm.page_text import extract_texts
 from tiffin.llm.token_codes import read_documents, write_tokens
 from tiffin.llm.top_k import exact_top_k, integer_vectors
 from tiffin.llm.url_rules import Rule, judge_urls
@@ -44,6 +46,11 @@ def crc_remainder(doc_id: Column | str, parts: int) -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % parts
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark passage, with the item it comes from."""
+    return find_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's toxicity, learned from three quarters of the labelled ones."""
     documents = read(spark, tables_dir, "documents")
@@ -70,6 +77,11 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pack_sequences(measured(read(spark, tables_dir, "documents")))
 
 
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's main text."""
+    return extract_texts(read(spark, tables_dir, "pages"))
+
+
 def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode all documents, store their ids, and return what the stored codes hold."""
     path = fresh_work_path(spark, "tokens")
