@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tiffin.llm.chat_format import format_chats
 from tiffin.llm.contamination import find_leaks
 from tiffin.llm.language_model import score_texts
 from tiffin.llm.near_duplicates import near_duplicates
@@ -46,6 +47,11 @@ def crc_remainder(doc_id: Column | str, parts: int) -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % parts
 
 
+def formatted_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every turn of every conversation, repaired and written in the chat format."""
+    return format_chats(read(spark, tables_dir, "conversations"))
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a benchmark passage, with the item it comes from."""
     return find_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
