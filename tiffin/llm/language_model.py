@@ -24,12 +24,12 @@ from tiffin.session import materialize
 #: Texts are gathered into chunks of about this size, each with a dictionary of its own.
 CHUNK_BYTES = 1 << 24
 FREQUENT_WORDS = 4096
-SLOT_BITS = 18
+SLOT_BITS = 17
 ENDINGS = 256
 #: The most common runs of four letters that spelling knows.
 LETTER_RUNS = 1 << 18
 #: Words learned from between two updates of the weights, and words mixed together.
-UPDATE_WORDS, MIXED_WORDS = 32, 1 << 18
+UPDATE_WORDS, MIXED_WORDS = 32, 1 << 16
 LEARNING_RATE = 0.02
 FIRST_WEIGHTS = (0.15, 0.35, 0.35, 0.3)
 GATES, CORRECTIONS = 8, 24
@@ -87,6 +87,15 @@ class Spelling:
         return np.where(keys[at] == wanted, counts[at], 0)
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers below 2^32 as four planes of bytes, of which the higher ones compress to little."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpack(planes: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(planes.as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
+
+
 def _chunks(documents: DataFrame) -> DataFrame:
     """``documents`` (doc_id, text, learned) as chunks of word numbers with their dictionaries."""
 
@@ -107,6 +116,11 @@ def _chunks(documents: DataFrame) -> DataFrame:
                 learned = np.array(part.column(2).to_pylist(), bool)
                 hashes, at, numbered = np.unique(words, return_index=True, return_inverse=True)
                 counts = np.bincount(numbered[np.repeat(learned, lengths)], minlength=len(hashes))
+                # Common words get small numbers, which keeps the stored bytes few.
+                by_count = np.argsort(-np.bincount(numbered), kind="stable")
+                new_number = np.empty_like(by_count)
+                new_number[by_count] = np.arange(len(by_count))
+                hashes, at, counts, numbered = hashes[by_count], at[by_count], counts[by_count], new_number[numbered]
                 place = at - np.searchsorted(np.cumsum(lengths), at, "right")
                 raw = data.tobytes()
                 real = hashes != _END
@@ -117,7 +131,7 @@ def _chunks(documents: DataFrame) -> DataFrame:
                     "chunk": pa.array([next(numbers)], pa.int64()), "doc_ids": pa.array([part.column(0)], pa.list_(pa.int64())),
                     "learned": pa.array([learned], pa.list_(pa.bool_())), "lengths": pa.array([lengths], pa.list_(pa.int32())),
                     "sizes": pa.array([np.diff(bounds)], pa.list_(pa.int64())),
-                    "words": [numbered.astype(np.int32).tobytes()], "hashes": pa.array([hashes.view(np.int64)]),
+                    "words": [_pack(numbered)], "hashes": pa.array([hashes.view(np.int64)]),
                     "endings": pa.array([ending[at]], pa.list_(pa.int32())), "counts": pa.array([counts], pa.list_(pa.int64())),
                     "spelled": pa.array([unseen], pa.list_(pa.binary())),
                     "runs": pa.array([runs.astype(np.int64)]), "run_counts": pa.array([run_counts], pa.list_(pa.int64()))})
@@ -204,7 +218,7 @@ def _count_bits(chunks: DataFrame, codes) -> DataFrame:
             for row in range(batch.num_rows):
                 lengths = batch.column(0)[row].values.to_numpy()
                 learned = np.repeat(np.array(batch.column(1)[row].as_py(), bool), lengths)
-                words = np.frombuffer(batch.column(2)[row].as_buffer(), np.int32)
+                words = _unpack(batch.column(2)[row])
                 leaves = codes.value.leaf(batch.column(3)[row].values.to_numpy().view(np.uint64),
                                           batch.column(4)[row].values.to_numpy())[words]
                 contexts = _contexts(leaves, lengths)[:, learned]
@@ -356,7 +370,7 @@ class LanguageModel(NamedTuple):
     def scores(self, chunk: dict) -> pa.RecordBatch:
         """Scores of all texts of one chunk, whose dictionary ``met`` has the training counts of."""
         lengths, hashes, endings = (chunk[name].values.to_numpy() for name in ("lengths", "hashes", "endings"))
-        words = np.frombuffer(chunk["words"].as_buffer(), np.int32)
+        words = _unpack(chunk["words"])
         counts = np.zeros(len(hashes), np.int64)
         if chunk["met"].is_valid:
             at, n = chunk["met"].values.flatten()
