@@ -24,7 +24,7 @@ from tiffin.session import materialize
 #: Texts are gathered into chunks of about this size, each with a dictionary of its own.
 CHUNK_BYTES = 1 << 24
 FREQUENT_WORDS = 4096
-SLOT_BITS = 17
+SLOT_BITS = 18
 ENDINGS = 256
 #: The most common runs of four letters that spelling knows.
 LETTER_RUNS = 1 << 18
