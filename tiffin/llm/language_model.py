@@ -30,6 +30,8 @@ ENDINGS = 256
 LETTER_RUNS = 1 << 18
 #: Words learned from between two updates of the weights, and words mixed together.
 UPDATE_WORDS, MIXED_WORDS = 32, 1 << 16
+#: Words whose contexts are held in memory at once.
+PART_WORDS = 1 << 18
 LEARNING_RATE = 0.02
 FIRST_WEIGHTS = (0.15, 0.35, 0.35, 0.3)
 GATES, CORRECTIONS = 8, 24
@@ -93,7 +95,7 @@ def _pack(numbers: np.ndarray) -> bytes:
 
 
 def _unpack(planes: pa.Scalar) -> np.ndarray:
-    return np.frombuffer(planes.as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
+    return np.frombuffer(planes.as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
 def _chunks(documents: DataFrame) -> DataFrame:
@@ -209,26 +211,39 @@ def _slots(context: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x9E3779B1) >> np.uint32(32 - SLOT_BITS)
 
 
+def _parts(lengths: np.ndarray):
+    """Texts in order, as many at once as have about PART_WORDS words: their slice, and that of their words."""
+    ends = np.cumsum(lengths)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // PART_WORDS)) + 1).tolist(), len(lengths)]
+    for start, end in zip(cuts[:-1], cuts[1:]):
+        if end > start:
+            yield slice(start, end), slice(int(ends[start] - lengths[start]), int(ends[end - 1]))
+
+
 def _count_bits(chunks: DataFrame, codes) -> DataFrame:
     """How often each slot of each context table was followed by a 0 and by a 1, in training documents."""
 
     def count(batches):
         tables = np.zeros((len(FIRST_WEIGHTS), 2 << SLOT_BITS), np.int64)
+
+        def add(leaves: np.ndarray, contexts: np.ndarray) -> None:
+            for start in range(0, len(leaves), MIXED_WORDS):
+                part = slice(start, start + MIXED_WORDS)
+                word, step, _ = _steps(codes.value, leaves[part])
+                nodes, bits = codes.value.nodes[step], codes.value.bits[step]
+                for table, context in zip(tables, contexts[:, part]):
+                    table += np.bincount(_slots(context[word], nodes).astype(np.int64) * 2 + bits, minlength=len(table))
+
         for batch in batches:
             for row in range(batch.num_rows):
                 lengths = batch.column(0)[row].values.to_numpy()
-                learned = np.repeat(np.array(batch.column(1)[row].as_py(), bool), lengths)
+                learned = np.array(batch.column(1)[row].as_py(), bool)
                 words = _unpack(batch.column(2)[row])
-                leaves = codes.value.leaf(batch.column(3)[row].values.to_numpy().view(np.uint64),
-                                          batch.column(4)[row].values.to_numpy())[words]
-                contexts = _contexts(leaves, lengths)[:, learned]
-                leaves = leaves[learned]
-                for start in range(0, len(leaves), MIXED_WORDS):
-                    part = slice(start, start + MIXED_WORDS)
-                    word, step, _ = _steps(codes.value, leaves[part])
-                    nodes, bits = codes.value.nodes[step], codes.value.bits[step]
-                    for table, context in zip(tables, contexts[:, part]):
-                        table += np.bincount(_slots(context[word], nodes).astype(np.int64) * 2 + bits, minlength=len(table))
+                leaf = codes.value.leaf(batch.column(3)[row].values.to_numpy().view(np.uint64),
+                                        batch.column(4)[row].values.to_numpy())
+                for texts, part in _parts(lengths):
+                    leaves, own = leaf[words[part]], np.repeat(learned[texts], lengths[texts])
+                    add(leaves[own], _contexts(leaves, lengths[texts])[:, own])
         counts = tables.reshape(-1, 2)
         used = np.flatnonzero(counts.any(axis=1))
         for start in range(0, len(used), 1 << 16):
@@ -386,12 +401,17 @@ class LanguageModel(NamedTuple):
             new_here = (chunk["counts"].values.to_numpy() == 0) & (hashes.view(np.uint64) != _END)
             own[new_here] += np.where(counts[new_here] > 0, 0, self.spelling.costs(spelled))
         own[leaves >= ENDINGS] = 0
-        begins = np.cumsum(lengths) - lengths
         base = np.log10(counts + 0.1) - np.log10(self.total + 0.1 * (self.distinct + 1))
-        mixed = mixed_scores(leaves[words], lengths, self.codes, self.tables)
+        sums = [np.zeros(len(lengths)) for _ in range(3)]
+        for texts, part in _parts(lengths):
+            numbers, sizes = words[part], lengths[texts]
+            begins = np.cumsum(sizes) - sizes
+            for out, values in zip(sums, (base, own, counts > 0)):
+                out[texts] = np.add.reduceat(values[numbers], begins, dtype=float)
+            sums[1][texts] += mixed_scores(leaves[numbers], sizes, self.codes, self.tables)
         return pa.RecordBatch.from_pydict({
             "doc_id": chunk["doc_ids"].values, "held_out": pa.array([not x for x in chunk["learned"].as_py()], pa.bool_()),
-            "n_tokens": pa.array(lengths, pa.int64()), "n_known": pa.array(np.add.reduceat((counts > 0)[words], begins, dtype=np.int64)),
+            "n_tokens": pa.array(lengths, pa.int64()), "n_known": pa.array(sums[2].astype(np.int64)),
             "train_tokens": pa.array(np.full(len(lengths), self.total), pa.int64()),
-            "base_score": np.add.reduceat(base[words], begins), "score": mixed + np.add.reduceat(own[words], begins),
+            "base_score": sums[0], "score": sums[1],
             "n_bytes": chunk["sizes"].values})
