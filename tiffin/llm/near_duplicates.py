@@ -109,8 +109,9 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.75, width: int =
     reachable over links) and kept (doc_id = component_id). Documents without words
     (null, empty or blank text) are linked with nothing; an empty table gives no rows.
 
-    Documents with equal shingle sets count as one class throughout. Groups of near
-    copies are first linked to one leader per inverted list; only what is still in
+    Documents with equal shingle sets count as one class throughout. Each class is first
+    compared with one leader of its inverted lists, and with the other leaders if that
+    links it to nothing; only what is still in
     different components of a list is then compared member by member. No group of
     documents is ever expanded into all its pairs for the sake of copies.
     """
@@ -131,8 +132,16 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.75, width: int =
     def confirmed(pairs: DataFrame) -> DataFrame:
         return _confirmed(_likely(pairs, classes, similarity, size), texts, similarity, width)
 
-    led = lists.where((F.col("id") != F.col("other")) & _similar_size(similarity))
-    edges = materialize(confirmed(led.select(F.col("other").alias("a"), F.col("id").alias("b")).distinct()), "edges")
+    led = materialize(
+        lists.where((F.col("id") != F.col("other")) & _similar_size(similarity))
+        .groupBy("id").agg(F.sort_array(F.collect_set("other")).alias("leaders")), "leaders")
+    first = led.select(F.col("leaders")[0].alias("a"), F.col("id").alias("b"))
+    edges = materialize(confirmed(first), "edges")
+    # Most copies are linked by now, so only the others try the rest of their leaders.
+    further = F.expr("slice(leaders, 2, size(leaders))")
+    joined = edges.select(F.col("b").alias("linked")).distinct()
+    others = led.join(joined, F.col("id") == F.col("linked"), "left_anti").select(F.explode(further).alias("a"), F.col("id").alias("b"))
+    edges = materialize(edges.union(confirmed(others)), "edges")
     groups = materialize(connected_components(edges), "groups")
 
     members = lists.select("value", "id", "n").join(groups, lists["id"] == groups["node"], "left").select(
