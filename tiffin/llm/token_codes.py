@@ -11,6 +11,7 @@ documents it holds, in ascending doc_id order.
 
 from __future__ import annotations
 
+import functools
 import os
 import struct
 import zlib
@@ -127,6 +128,12 @@ class WordTokenizer:
         return b"".join(map(self.known.__getitem__, words))
 
 
+@functools.cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a worker process runs, so that they share the words it knows."""
+    return WordTokenizer(path)
+
+
 def write_tokens(documents: DataFrame, path: str, tokenizer_file: str | None = None, end_id: int = END_ID) -> None:
     """Encode every document (doc_id, text) and write the segments to a new folder.
 
@@ -140,7 +147,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str | None = N
     def encode(batches):
         from pyspark import TaskContext
 
-        tokenizer = WordTokenizer(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        tokenizer = word_tokenizer(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         part, segment, first, held, docs = TaskContext.get().partitionId(), 0, 0, [], []
 
         def packed():
