@@ -19,7 +19,7 @@ from tiffin.llm.url_rules import url_host
 from tiffin.session import materialize
 
 #: A text is template if at least this many different pages, and this share of them, have it in one place.
-TEMPLATE_PAGES, TEMPLATE_SHARE = 8, 0.5
+TEMPLATE_PAGES, TEMPLATE_SHARE = 8, 0.8
 #: Wrappers of a host that are merged in one task before the last merge.
 MERGED_APART = 64
 
