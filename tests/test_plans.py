@@ -42,18 +42,3 @@ def test_cart_window_partitions_include_the_chunk(spark, tiny_dir):
     exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
     window_exchanges = [e for e in exchanges if "cart_id" in e and "name" in e]
     assert any("_chunk" in e for e in window_exchanges), exchanges
-
-
-def test_single_split_scans_are_spread_and_large_ones_left_alone(spark, tiny_dir, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    one_file = scan_order_docs(spark, f"{tiny_dir}/order_docs.parquet")
-    assert one_file.rdd.getNumPartitions() == cores
-    many = str(tmp_path / "many")
-    one_file.repartition(cores * 2).write.parquet(many)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
-    try:
-        wide = scan_order_docs(spark, many)
-        assert wide.rdd.getNumPartitions() >= cores
-        assert "RoundRobinPartitioning" not in plan_of(wide)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import pytest
 
-from tests.builders import doc, docs_frame, golden_docs, item
+from tests.builders import doc, docs_frame, sample_docs, item
 from tiffin.operators import lines, sales
 from tiffin.plans import reports
 
-A, B, C = "2026-03-15 12:33:04", "2026-02-03 12:00:00", "2026-02-10 00:00:00"
+# A Sunday, the Sunday before, and a Tuesday whose week has no orders yet.
+A, B, C = "2026-03-15 09:15:00", "2026-03-08 08:00:00", "2026-03-17 08:00:00"
 
 
 @pytest.fixture(scope="module")
-def golden(spark):
-    return golden_docs(spark)
+def sample(spark):
+    return sample_docs(spark)
 
 
 def summary(docs, as_of):
@@ -25,63 +26,63 @@ def weekly(docs, as_of):
 
 
 @pytest.mark.parametrize("as_of", [A, B, C])
-def test_summary_fixed_figures(golden, as_of):
-    s = summary(golden, as_of)
-    assert s["total_orders"] == 13
-    assert s["total_revenue"] == 8230.0
-    assert s["average_order_value"] == 633.08
-    assert s["total_items_sold"] == 50
-    assert s["unique_items"] == 16
-    assert s["top_item"] == "Paneer Butter Masala"
-    assert s["top_item_revenue"] == 30.38
-    assert s["peak_hour"] == 22
-    assert s["data_range"] == {"start": "2026-01-02", "end": "2026-03-15", "days": 72}
+def test_summary_fixed_figures(sample, as_of):
+    s = summary(sample, as_of)
+    assert s["total_orders"] == 5
+    assert s["total_revenue"] == 880.0  # 135 + 200 + 80 + 210 + 255
+    assert s["average_order_value"] == 176.0
+    assert s["total_items_sold"] == 17  # both copies of K4 count
+    assert s["unique_items"] == 5
+    assert s["top_item"] == "Onion Tart"
+    assert s["top_item_revenue"] == 40.91  # 360 of 880
+    assert s["peak_hour"] == 13
+    assert s["data_range"] == {"start": "2026-02-20", "end": "2026-03-11", "days": 19}
     assert s["message"] is None
 
 
-@pytest.mark.parametrize("as_of,current,growth", [(A, 100.0, 0.0), (B, 25910.0, 0.0),
-                                                   (C, 8940.0, -47.32)])
-def test_summary_rolling_week(golden, as_of, current, growth):
-    s = summary(golden, as_of)
+# Per line: K1 2 x 210, K2 2 x 255, K3 2 x 200, K4 2 x 80.
+@pytest.mark.parametrize("as_of,current,growth", [(A, 930.0, 66.07), (B, 1490.0, 0.0), (C, 510.0, -47.96)])
+def test_summary_rolling_week(sample, as_of, current, growth):
+    s = summary(sample, as_of)
     assert s["current_week_revenue"] == current
     assert s["revenue_growth"] == growth
     assert s["last_updated"] == as_of.replace(" ", "T")
 
 
-def test_weekly_scenario_a(golden):
-    w = weekly(golden, A)
+def test_week_with_a_week_before(sample):
+    w = weekly(sample, A)
     assert (w["current_week"], w["current_week_revenue"], w["previous_week_revenue"],
-            w["growth_percent"]) == (11, 100.0, 0.0, 0.0)
-    assert (w["best_day"], w["peak_hour"]) == ("Sunday", 12)
-    assert w["top_items"] == [{"name": "Gulab Jamun", "quantity": 1, "revenue": 100.0}]
+            w["growth_percent"]) == (11, 465.0, 280.0, 66.07)
+    assert (w["best_day"], w["peak_hour"]) == ("Wednesday", 13)
+    assert [(t["name"], t["quantity"], t["revenue"]) for t in w["top_items"]] == [
+        ("Pea Soup", 3, 195.0), ("Onion Tart", 2, 180.0), ("Rye Bread", 3, 60.0), ("Apple Tea", 1, 30.0)]
 
 
-def test_weekly_scenario_b(golden):
-    w = weekly(golden, B)
-    assert (w["current_week"], w["current_week_revenue"], w["previous_week_revenue"]) == (6, 8130.0, 0.0)
-    assert (w["best_day"], w["peak_hour"]) == ("Monday", 22)
-    assert [(t["name"], t["quantity"], t["revenue"]) for t in w["top_items"]] == [
-        ("Paneer Butter Masala", 8, 2000.0), ("Cheesecake", 5, 1100.0),
-        ("Grilled Seafood", 2, 900.0), ("Veg Fried Rice", 3, 660.0), ("Butter Chicken", 2, 640.0)]
+def test_week_after_an_empty_one(sample):
+    w = weekly(sample, B)
+    assert (w["current_week"], w["current_week_revenue"], w["previous_week_revenue"],
+            w["growth_percent"]) == (10, 280.0, 0.0, 0.0)
+    assert (w["best_day"], w["peak_hour"]) == ("Wednesday", 19)
+    assert [(t["name"], t["quantity"]) for t in w["top_items"]] == [("Onion Tart", 2), ("Plum Cake", 2), ("Apple Tea", 2)]
 
 
-def test_weekly_scenario_c_empty_week(golden):
-    w = weekly(golden, C)
+def test_week_without_orders(sample):
+    w = weekly(sample, C)
     assert (w["current_week"], w["current_week_revenue"], w["previous_week_revenue"],
-            w["growth_percent"]) == (7, 0.0, 8130.0, -100.0)
+            w["growth_percent"]) == (12, 0.0, 465.0, -100.0)
     assert w["best_day"] is None and w["peak_hour"] is None
     assert w["top_items"] == []
     assert w["message"] is None
 
 
-def test_hourly_slow_hours_and_tables(golden):
-    order_lines = lines.order_lines(golden, A)
+def test_hourly_slow_hours_and_tables(sample):
+    order_lines = lines.order_lines(sample, A)
     hourly = {r["hour"]: float(r["sales"]) for r in sales.hourly_sales(order_lines).collect()}
-    assert hourly == {8: 1590, 9: 2500, 11: 4750, 12: 100, 18: 5960, 19: 220, 22: 17140}
-    assert [r["hour"] for r in sales.slow_hours(order_lines).collect()] == [12]
+    assert hourly == {13: 1090, 19: 670}
+    assert [r["hour"] for r in sales.slow_hours(order_lines).collect()] == [19]
     tables = {r["table_no"]: r for r in sales.table_performance(order_lines).collect()}
-    assert tables["12"]["revenue"] == 2670.0 and tables["12"]["is_best"]
-    assert tables["4"]["revenue"] == 220.0 and tables["4"]["is_worst"]
+    assert tables["3"]["revenue"] == 410.0 and tables["3"]["is_best"]
+    assert tables["5"]["revenue"] == 80.0 and tables["5"]["is_worst"]
     assert sum(r["is_best"] for r in tables.values()) == 1
 
 
@@ -94,7 +95,7 @@ def test_empty_input_reports(spark):
     assert s["top_item"] is None and s["data_range"] is None
     w = weekly(empty, A)
     assert w["message"] == "No data available for weekly insights"
-    assert w["current_week"] is None and w["last_updated"] == "2026-03-15T12:33:04"
+    assert w["current_week"] is None and w["last_updated"] == "2026-03-15T09:15:00"
 
 
 def test_orders_counted_once_per_line_in_hourly_sales(spark):
@@ -121,10 +122,10 @@ def test_order_key_is_bill_and_total(spark):
 
 def test_rolling_periods_have_no_upper_bound(spark):
     docs = docs_frame(spark, [
-        doc("P1", "1", "2026-03-16 12:33:04", [item("a")], 1),
-        doc("P2", "1", "2026-03-08 12:33:04", [item("a")], 1),
-        doc("P3", "1", "2026-03-01 12:33:04", [item("a")], 1),
-        doc("P4", "1", "2026-03-01 12:33:03", [item("a")], 1),
+        doc("P1", "1", "2026-03-16 09:15:00", [item("a")], 1),
+        doc("P2", "1", "2026-03-08 09:15:00", [item("a")], 1),
+        doc("P3", "1", "2026-03-01 09:15:00", [item("a")], 1),
+        doc("P4", "1", "2026-03-01 09:14:59", [item("a")], 1),
     ])
     labelled = lines.rolling_period_lines(lines.order_lines(docs, A), A)
     got = {r["bill_no"]: r["period"] for r in labelled.collect()}
@@ -185,14 +186,14 @@ def test_backfill_keeps_years_apart(spark):
     assert rows[(2027, 1)]["top_items"] == [{"name": "B", "quantity": 1, "revenue": 2.0}]
 
 
-def test_weekly_revenue_history_matches_backfill(spark, golden):
-    order_lines = lines.order_lines(golden, A)
+def test_weekly_revenue_history_matches_backfill(spark, sample):
+    order_lines = lines.order_lines(sample, A)
     hist = {(r["iso_year"], r["week"]): float(r["revenue"])
             for r in sales.weekly_revenue_history(order_lines).collect()}
     back = {(r["iso_year"], r["week"]): r["current_week_revenue"]
             for r in reports.weekly_insights_backfill(order_lines).collect()}
     assert hist == back
-    assert hist[(2026, 6)] == 8130.0
+    assert hist[(2026, 11)] == 465.0
 
 
 def test_item_leaderboard_share_of_listed_rows(spark):

@@ -6,6 +6,8 @@ import datetime as dt
 import json
 import os
 
+import pytest
+
 from tests.builders import doc, docs_frame, feedback_frame, item
 from tiffin.operators import lines
 from tiffin.plans import jobs, reports
@@ -44,7 +46,7 @@ def test_tolerant_scan_gives_empty_typed_tables(spark, tmp_path):
     _write(good, json.dumps([{"billNo": "A", "total": "1"}, {"billNo": "B"}]))
     assert documents.tolerant_scan(spark, str(good)).count() == 2
     cases = {"empty.json": "", "array.json": "[]", "truncated.json": '[{"billNo": "A"}, {"bill',
-             "broken.json": '[{"billNo": "A"}, nonsense]'}
+             "broken.json": '[{"billNo": "A"}, nonsense]', "tail.json": '[{"billNo": "A"}] junk'}
     for name, text in cases.items():
         _write(tmp_path / name, text)
         df = documents.tolerant_scan(spark, str(tmp_path / name))
@@ -62,6 +64,31 @@ def test_tolerant_scan_of_a_missing_columnar_store(spark, tmp_path):
     assert not missing.exists()
 
 
+def test_every_json_value_of_a_file_is_read(spark, tmp_path):
+    _write(tmp_path / "two.json", '[{"billNo": "A"}, {"billNo": "B"}]\n[{"billNo": "C"}]')
+    _write(tmp_path / "loose.json", '{"billNo": "A"}\n{"billNo": "B", "total": 2.50}\n{"billNo": "C"}\n')
+    _write(tmp_path / "lines.jsonl", '{"billNo": "A"}\n{"billNo": "B", "total": 2.50}\n{"billNo": "C"}\n')
+    for name in ("two.json", "loose.json", "lines.jsonl"):
+        rows = documents.scan_order_docs(spark, str(tmp_path / name)).collect()
+        assert sorted(r["billNo"] for r in rows) == ["A", "B", "C"], name
+        assert documents.tolerant_scan(spark, str(tmp_path / name)).count() == 3
+    _write(tmp_path / "tail.json", '[{"billNo": "A"}] junk')
+    with pytest.raises(Exception, match="broken JSON"):
+        documents.scan_order_docs(spark, str(tmp_path / "tail.json")).collect()
+
+
+def test_tolerant_scan_of_broken_parquet(spark, tmp_path):
+    store = tmp_path / "store"
+    docs_frame(spark, [doc("A", "1", "d", [item("x")], "2")]).coalesce(1).write.parquet(str(store))
+    assert documents.tolerant_scan(spark, str(store)).count() == 1
+    part = next(store.glob("part-*")).read_bytes()
+    for name, data in (("cut", part[:-20]), ("junk", b"not a table")):  # deliberately broken copies
+        os.mkdir(tmp_path / name)
+        (tmp_path / name / "part-0.parquet").write_bytes(data)
+        df = documents.tolerant_scan(spark, str(tmp_path / name))
+        assert df.schema == ORDER_DOCS and df.count() == 0, name
+
+
 def test_json_and_parquet_stores_give_the_same_rows(spark, tmp_path):
     docs = docs_frame(spark, [doc("A", "1", "d", [item("x", "1", "2", "2")], "2"),
                               doc("A", "1", "d", [item("x", "1", "2", "2")], "2"),

@@ -1,38 +1,96 @@
 """Scans of the order and feedback stores.
 
-A store is either one UTF-8 JSON array (the application's own file) or a
-folder of columnar files.  The JSON array is accepted as an import format:
-a multi-line file cannot be split across tasks, so large stores should be
-converted once (``import_order_store``) and read as Parquet afterwards.
+A store is a folder of columnar files, a file or folder of JSON Lines (one document
+a line, split across tasks), or UTF-8 JSON text as the application writes it: arrays of
+documents, or documents one after another.  JSON text cannot be split, so each such file is
+read by one task; convert large stores once (``import_order_store``).
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import json
+import re
+
+import pandas as pd
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tiffin.schemas import FEEDBACK_DOCS, ORDER_DOCS
-from tiffin.sources.tables import spread
 
-CORRUPT = "_corrupt_record"
+JSON_LINES = (".jsonl", ".ndjson")
+_GAP = re.compile(r"\s*")
+
 
+def _format(path: str, fmt: str | None) -> str:
+    name = path.rstrip("/").lower()
+    return fmt or ("jsonl" if name.endswith(JSON_LINES) else "json" if name.endswith(".json") else "parquet")
 
-def _is_json(path: str, fmt: str | None) -> bool:
-    if fmt:
-        return fmt == "json"
-    return path.rstrip("/").lower().endswith(".json")
+
+def json_documents(text: str) -> list[str]:
+    """The JSON text of every document in a file: array elements, and values outside arrays.
+
+    Raises ValueError if anything in the text is not part of a document.
+    """
+    decoder, found = json.JSONDecoder(), []
+
+    def value(at: int) -> int:
+        _, end = decoder.raw_decode(text, at)
+        found.append(text[at:end])
+        return _GAP.match(text, end).end()
+
+    at = _GAP.match(text, text.startswith("\ufeff")).end()
+    while at < len(text):
+        if text[at] != "[":
+            at = value(at)
+            continue
+        at = _GAP.match(text, at + 1).end()
+        while text[at:at + 1] != "]":
+            at = value(at)
+            if text[at:at + 1] == ",":
+                at = _GAP.match(text, at + 1).end()
+                if text[at:at + 1] == "]":
+                    raise ValueError("an array ends with a comma")
+            elif text[at:at + 1] != "]":
+                raise ValueError("an array is not closed or lacks a comma")
+        at = _GAP.match(text, at + 1).end()
+    return found
+
+
+def _json_text(spark: SparkSession, path: str, schema: T.StructType, by_line: bool = False) -> DataFrame:
+    """One row (doc, broken) for every document of a store of JSON text; a broken file (or line) has one without document."""
+
+    def split(batches):
+        for batch in batches:
+            for text in batch["value"]:
+                try:
+                    yield pd.DataFrame({"document": json_documents(text)}, dtype=object)
+                except ValueError:
+                    yield pd.DataFrame({"document": [None]}, dtype=object)
+
+    corrupt = "_corrupt_record"
+    wide = T.StructType(schema.fields + [T.StructField(corrupt, T.StringType())])
+    documents = spark.read.text(path, wholetext=not by_line).mapInPandas(split, "document string")
+    parsed = F.from_json("document", wide, {"columnNameOfCorruptRecord": corrupt})
+    return documents.select(parsed.alias("doc")).select(
+        "doc", (F.col("doc").isNull() | F.col(f"doc.{corrupt}").isNotNull()).alias("broken"))
 
 
 def scan_documents(spark: SparkSession, path: str, schema: T.StructType,
                    fmt: str | None = None) -> DataFrame:
-    """All documents of a store with the declared schema, unfiltered."""
-    if _is_json(path, fmt):
-        return spread(spark.read.schema(schema)
-                      .option("multiLine", True).option("mode", "FAILFAST")
-                      .option("encoding", "UTF-8").json(path))
-    return spread(spark.read.schema(schema).parquet(path))
+    """All documents of a store with the declared schema, unfiltered.
+
+    ``fmt`` is parquet, json or jsonl; by default the path's ending tells. Broken JSON is an error.
+    """
+    fmt = _format(path, fmt)
+    if fmt == "jsonl":
+        return spark.read.schema(schema).option("mode", "FAILFAST").option("encoding", "UTF-8").json(path)
+    if fmt == "json":
+        checked = F.when(F.col("broken"), F.raise_error(F.lit(f"broken JSON in {path}"))).otherwise(F.col("doc"))
+        return _json_text(spark, path, schema).select(checked.alias("doc")).select(*[f"doc.{f.name}" for f in schema.fields])
+    return spark.read.schema(schema).parquet(path)
 
 
 def scan_order_docs(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
@@ -51,33 +109,21 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 def tolerant_scan(spark: SparkSession, path: str, schema: T.StructType = ORDER_DOCS,
                   fmt: str | None = None) -> DataFrame:
-    """Scan a store so that a missing, empty or broken file gives an empty typed table.
+    """Scan a store so that a missing, empty or broken one gives an empty typed table.
 
-    A JSON array is read in PERMISSIVE mode; if any record of it is corrupt
-    (a truncated or malformed file), the whole result is empty, because a
-    broken file cannot be trusted in part.  The check is a one-row aggregate
-    joined back lazily, so no action runs on the driver.  Reading never
-    creates or changes a file.
+    A store that is broken anywhere cannot be trusted in part: text after a JSON array,
+    a malformed document or an unreadable Parquet footer makes the whole result empty.
+    JSON is checked by a one-row aggregate joined back lazily; Parquet footers are read
+    once, by a distributed job, before the scan. Reading never creates or changes a file.
     """
+    fmt = _format(path, fmt)
     try:
-        if not _is_json(path, fmt):
-            df = spark.read.schema(schema).parquet(path)
-            df.schema  # resolves the path now, so a missing one is caught here
-            return df
-        wide = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-        raw = (spark.read.schema(wide).option("multiLine", True)
-               .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
-               .option("encoding", "UTF-8").json(path))
-        raw.schema
-    except AnalysisException:
+        if fmt == "parquet":
+            spark.read.option("mergeSchema", True).parquet(path)
+            return spark.read.schema(schema).parquet(path)
+        rows = _json_text(spark, path, schema, by_line=fmt == "jsonl")
+    except (PySparkException, Py4JJavaError):
         return empty_frame(spark, schema)
-    first = schema.fields[0].name
-    # Spark refuses a scan that reads only the corrupt-record column, so the
-    # flag also depends on a count of a real column.
-    broken = raw.agg(
-        F.coalesce(F.max(F.col(CORRUPT).isNotNull()), F.lit(False)).alias("_corrupt"),
-        F.count(first).alias("_n"),
-    ).select((F.col("_corrupt") | (F.col("_n") < 0)).alias("_broken"))
-    return (raw.crossJoin(F.broadcast(broken))
-            .filter(~F.col("_broken"))
-            .select(*[F.col(f.name) for f in schema.fields]))
+    broken = rows.agg(F.coalesce(F.max("broken"), F.lit(False)).alias("any_broken"))
+    return (rows.crossJoin(F.broadcast(broken)).where("NOT any_broken")
+            .select(*[f"doc.{f.name}" for f in schema.fields]))

@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 SUCCESS = "_SUCCESS"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = filesystem(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -35,7 +35,7 @@ def new_version_path(root: str) -> str:
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """The newest finished version folder under root, or None (reading creates nothing)."""
-    fs, hpath = _fs(spark, root)
+    fs, hpath = filesystem(spark, root)
     if not fs.exists(hpath):
         return None
     done = []
@@ -82,7 +82,7 @@ def append_rows(df: DataFrame, store: str, schema) -> str:
 
 
 def _attempts(spark: SparkSession, folder: str) -> list[str]:
-    fs, hpath = _fs(spark, folder)
+    fs, hpath = filesystem(spark, folder)
     if not fs.exists(hpath):
         return []
     found = []
@@ -110,7 +110,7 @@ def write_batch_once(df: DataFrame, root: str, batch_id: int) -> bool:
 
 def committed_batches(spark: SparkSession, root: str) -> list[str]:
     """The first finished attempt folder of every stored batch, in batch order."""
-    fs, hpath = _fs(spark, root)
+    fs, hpath = filesystem(spark, root)
     if not fs.exists(hpath):
         return []
     paths = []
@@ -147,5 +147,5 @@ class OwnVersions:
         self.paths.append(path)
         while len(self.paths) > self.keep:
             old = self.paths.pop(0)
-            fs, hpath = _fs(self.spark, old)
+            fs, hpath = filesystem(self.spark, old)
             fs.delete(hpath, True)
