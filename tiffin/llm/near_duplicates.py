@@ -110,7 +110,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.75, width: int =
     (null, empty or blank text) are linked with nothing; an empty table gives no rows.
 
     Documents with equal shingle sets count as one class throughout. Each class is first
-    compared with one leader of its inverted lists, and with the other leaders if that
+    compared with one leader of its inverted lists, and with more of them as long as that
     links it to nothing; only what is still in
     different components of a list is then compared member by member. No group of
     documents is ever expanded into all its pairs for the sake of copies.
@@ -135,13 +135,14 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.75, width: int =
     led = materialize(
         lists.where((F.col("id") != F.col("other")) & _similar_size(similarity))
         .groupBy("id").agg(F.sort_array(F.collect_set("other")).alias("leaders")), "leaders")
-    first = led.select(F.col("leaders")[0].alias("a"), F.col("id").alias("b"))
-    edges = materialize(confirmed(first), "edges")
-    # Most copies are linked by now, so only the others try the rest of their leaders.
-    further = F.expr("slice(leaders, 2, size(leaders))")
-    joined = edges.select(F.col("b").alias("linked")).distinct()
-    others = led.join(joined, F.col("id") == F.col("linked"), "left_anti").select(F.explode(further).alias("a"), F.col("id").alias("b"))
-    edges = materialize(edges.union(confirmed(others)), "edges")
+    # Most classes are linked to one of their first leaders; only the others go on to the next ones, twice as many each time.
+    edges, apart, tried = None, led, 0
+    while edges is None or apart.where(F.size("leaders") > tried).limit(1).count():
+        step = F.slice("leaders", tried + 1, max(1, tried))
+        found = materialize(confirmed(apart.select(F.explode(step).alias("a"), F.col("id").alias("b"))), "edges")
+        edges = found if edges is None else edges.union(found)
+        apart = apart.join(found.select(F.col("b").alias("id")), "id", "left_anti")
+        tried = max(1, 2 * tried)
     groups = materialize(connected_components(edges), "groups")
 
     members = lists.select("value", "id", "n").join(groups, lists["id"] == groups["node"], "left").select(
