@@ -24,11 +24,6 @@ def read_number(text: Column) -> Column:
     return F.coalesce(text.try_cast(WIDE), strip_space(text).try_cast(WIDE))
 
 
-def is_bad_amount(text: Column) -> Column:
-    """True when text is present but is not a finite decimal number ('' is bad)."""
-    return text.isNotNull() & read_number(text).isNull()
-
-
 def read_money(text: Column) -> Column:
     return read_number(text).try_cast(MONEY)
 
@@ -38,14 +33,14 @@ def read_count(text: Column) -> Column:
     return read_number(text).try_cast("int")
 
 
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den, or 0 when den is null or not positive."""
-    return F.when(den > 0, num / den).otherwise(F.lit(0))
+def is_bad_money(text: Column) -> Column:
+    """True when text is present but is not an amount that a money column holds ('' is bad)."""
+    return text.isNotNull() & read_money(text).isNull()
 
 
-def growth_percent(current: Column, previous: Column) -> Column:
-    """(current - previous) / previous * 100, or 0 unless previous > 0."""
-    return safe_ratio((current - previous) * 100, previous)
+def is_bad_count(text: Column) -> Column:
+    """True when text is present but is not a number that a count column holds ('' is bad)."""
+    return text.isNotNull() & read_count(text).isNull()
 
 
 def round_even(col: Column, places: int = 2) -> Column:

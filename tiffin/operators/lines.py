@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.dates import (as_of_datetime, as_of_literal, collapse_space, date_fields,
                                     local_wall_clock, parse_day_first, parse_year_first,
                                     ntz_literal, weekday_name)
-from tiffin.functions.numbers import is_bad_amount, read_count, read_money
+from tiffin.functions.numbers import is_bad_count, is_bad_money, read_count, read_money
 from tiffin.functions.text import clean_item_name
 from tiffin.schemas import ORDER_DOCS, ORDER_LINES
 
@@ -51,14 +51,14 @@ def reject_reason(total: str = "total", items: str = "items") -> Column:
     """'bad_total', 'bad_item' or null for a document."""
     total, items = F.col(total), F.col(items)
     bad_item = F.coalesce(F.exists(items, lambda x: (
-        is_bad_amount(x["price"]) | is_bad_amount(x["quantity"]) | is_bad_amount(x["totalPrice"])
+        is_bad_money(x["price"]) | is_bad_count(x["quantity"]) | is_bad_money(x["totalPrice"])
     )), F.lit(False))
-    return (F.when(is_bad_amount(total), F.lit("bad_total"))
+    return (F.when(is_bad_money(total), F.lit("bad_total"))
             .when(bad_item, F.lit("bad_item")))
 
 
 def order_rejects(docs: DataFrame) -> DataFrame:
-    """Documents whose amounts cannot be read as numbers, with the reason.
+    """Documents whose amounts are no numbers or too large for the line table, with the reason.
 
     A bad total outranks a bad item; documents without items are rejected
     only for a bad total.  Every document is either here or a source of

@@ -30,7 +30,7 @@ SELECT
     CASE WHEN l.prev > 0 THEN CAST(round_even(CAST((l.cur - l.prev) * 100 AS DECIMAL(38,10)) / l.prev, 2) AS DOUBLE)
          ELSE 0.0 END END AS revenue_growth,
   CAST(nullif(p.peak, 0) AS INTEGER) AS peak_hour,
-  {STAMP} AS last_updated,
+  CASE WHEN l.n_lines > 0 THEN {STAMP} END AS last_updated,
   CASE WHEN l.n_lines > 0 THEN struct_pack(
     start := strftime(l.first, '%Y-%m-%d'), "end" := strftime(l.last, '%Y-%m-%d'),
     days := CAST(date_sub('day', l.first, l.last) + 1 AS INTEGER)) END AS data_range,

@@ -18,33 +18,39 @@ from tiffin.operators import accounts as acct
 from tiffin.operators import approx, carts, chat, feedback, intake, lines, sales
 from tiffin.plans import reports
 from tiffin.schemas import ACCOUNTS, ORDER_DOCS, SUMMARY_REPORT, WEEKLY_REPORT
-from tiffin.session import work_path
+from tiffin.session import fresh_work_path, materialize, work_path
 from tiffin.sources import documents, ingest
 from tiffin.sources.line_table import read_line_table, write_line_table
 from tiffin.sources.reports import publish_report, read_report
-from tiffin.sources.store import append_rows, write_version
+from tiffin.sources.store import append_rows, with_stored_rows, write_version
 from tiffin.sources.tables import read_table, table_path
 
 # The reporting clock of a scheduled run over the stored history.
 REPORT_CLOCK = "2026-12-30 12:00:00"
 
 
-def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return documents.scan_order_docs(spark, table_path(tables_dir, "order_docs"))
+def _docs(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    docs = documents.scan_order_docs(spark, table_path(tables_dir, "order_docs"))
+    return with_stored_rows(docs, store, ORDER_DOCS)
 
 
 def _feedback(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.scan_feedback_docs(spark, table_path(tables_dir, "feedback_docs"))
 
 
-def _lines(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
-    return lines.order_lines(_docs(spark, tables_dir), as_of)
+def _lines(spark: SparkSession, tables_dir: str, as_of, store: str | None = None) -> DataFrame:
+    return lines.order_lines(_docs(spark, tables_dir, store), as_of)
 
 
 def _store(spark: SparkSession, name: str) -> str:
     return work_path(spark, "stores", name)
 
 
+def _new_store(spark: SparkSession, name: str) -> str:
+    """A store for a run that names none, so that repeated runs leave no copies in one place."""
+    return fresh_work_path(spark, "stores", name)
+
+
 def _reread(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     return spark.read.schema(schema).format(fmt).load(path)
 
@@ -97,12 +103,12 @@ def import_order_store_job(spark: SparkSession, tables_dir: str, as_of=REPORT_CL
 
 def ingest_orders_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Stamp posted orders with server bill numbers and local times; append to the store."""
-    return ingest.ingest_orders(_docs(spark, tables_dir), store or _store(spark, "orders"))
+    return ingest.ingest_orders(_docs(spark, tables_dir), store or _new_store(spark, "orders"))
 
 
 def ingest_feedback_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Default feedback ids and local submit times; append to the feedback store."""
-    return ingest.ingest_feedback(_feedback(spark, tables_dir), store or _store(spark, "feedback"))
+    return ingest.ingest_feedback(_feedback(spark, tables_dir), store or _new_store(spark, "feedback"))
 
 
 # ---- the line table -----------------------------------------------------------
@@ -201,17 +207,17 @@ def snapshots_dir(spark: SparkSession) -> str:
 
 
 def sales_summary_job(spark: SparkSession, tables_dir: str, as_of=REPORT_CLOCK,
-                      publish_to: str | None = None) -> DataFrame:
-    """Compute the summary report and replace its published snapshot."""
-    report = reports.sales_summary(_lines(spark, tables_dir, as_of), as_of)
+                      publish_to: str | None = None, store: str | None = None) -> DataFrame:
+    """Compute the summary report, with orders posted to ``store``, and replace its published snapshot."""
+    report = reports.sales_summary(_lines(spark, tables_dir, as_of, store), as_of)
     path = publish_report(report, publish_to or snapshots_dir(spark), "summary")
     return _reread(spark, path, SUMMARY_REPORT, fmt="json")
 
 
 def weekly_insights_job(spark: SparkSession, tables_dir: str, as_of=REPORT_CLOCK,
-                        publish_to: str | None = None) -> DataFrame:
-    """Compute the weekly report and replace its published snapshot."""
-    report = reports.weekly_insights(_lines(spark, tables_dir, as_of), as_of)
+                        publish_to: str | None = None, store: str | None = None) -> DataFrame:
+    """Compute the weekly report, with orders posted to ``store``, and replace its published snapshot."""
+    report = reports.weekly_insights(_lines(spark, tables_dir, as_of, store), as_of)
     path = publish_report(report, publish_to or snapshots_dir(spark), "weekly")
     return _reread(spark, path, WEEKLY_REPORT, fmt="json")
 
@@ -317,17 +323,22 @@ def checkout_orders_job(spark: SparkSession, tables_dir: str, store: str | None
         F.col("total").cast("string").alias("total"), "paymentMode",
         F.lit(None).cast("string").alias("date"),
         F.lit(None).cast(ORDER_DOCS["feedback"].dataType).alias("feedback"), "received_at")
-    ingest.ingest_orders(as_docs, store or _store(spark, "orders"))
+    ingest.ingest_orders(as_docs, store or _new_store(spark, "orders"))
     return orders
 
 
 # ---- intake and chat ---------------------------------------------------------
 
 def register_signups_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Check registration forms and append the accepted users to the accounts store."""
-    decided = intake.register_signups(read_table(spark, tables_dir, "signups"),
-                                     read_table(spark, tables_dir, "accounts"))
-    append_rows(intake.new_accounts(decided), store or _store(spark, "accounts"), ACCOUNTS)
+    """Check registration forms and append the accepted users to the accounts store.
+
+    Names in ``store``, which earlier batches were accepted into, are taken too. Without a
+    store the accepted users go to a new one, so that a repeated run decides the same. The
+    decisions are written before the append, which would otherwise change them.
+    """
+    accounts = with_stored_rows(read_table(spark, tables_dir, "accounts"), store, ACCOUNTS)
+    decided = materialize(intake.register_signups(read_table(spark, tables_dir, "signups"), accounts), "signups")
+    append_rows(intake.new_accounts(decided), store or _new_store(spark, "accounts"), ACCOUNTS)
     return decided.select("seq", "username", "email", "status")
 
 
@@ -339,7 +350,7 @@ def available_usernames_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def book_reservations_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Check booking requests and store the accepted ones."""
     decided = intake.book_reservations(read_table(spark, tables_dir, "reservations"))
-    decided.filter(F.col("accepted")).write.mode("append").parquet(store or _store(spark, "bookings"))
+    append_rows(decided.filter(F.col("accepted")), store or _new_store(spark, "bookings"), decided.schema)
     return decided
 
 

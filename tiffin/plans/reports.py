@@ -144,7 +144,7 @@ def _summary_report(grains: DataFrame, as_of) -> DataFrame:
         when_data(round_even(cur)).alias("current_week_revenue"),
         when_data(_ratio_pct(cur - prev, prev)).alias("revenue_growth"),
         F.nullif(F.col("peak"), F.lit(0)).alias("peak_hour"),
-        F.lit(stamp(as_of)).alias("last_updated"),
+        when_data(F.lit(stamp(as_of))).alias("last_updated"),
         when_data(F.struct(
             iso_date_text(F.col("first")).alias("start"),
             iso_date_text(F.col("last")).alias("end"),

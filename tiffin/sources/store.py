@@ -81,6 +81,14 @@ def append_rows(df: DataFrame, store: str, schema) -> str:
     return store
 
 
+def with_stored_rows(df: DataFrame, store: str | None, schema) -> DataFrame:
+    """df and the rows that earlier runs appended to a store; a missing store adds none."""
+    spark = df.sparkSession
+    if store is None or not path_exists(spark, store):
+        return df
+    return df.unionByName(spark.read.schema(schema).parquet(store))
+
+
 def _attempts(spark: SparkSession, folder: str) -> list[str]:
     fs, hpath = filesystem(spark, folder)
     if not fs.exists(hpath):
