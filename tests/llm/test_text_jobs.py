@@ -57,6 +57,23 @@ def test_near_duplicates_equal_brute_force(spark):
             for _ in range(rng.choice([0, 1, 3])):
                 copy[rng.randrange(len(copy))] = f"new{rng.random()}"
             texts.append(" ".join(copy))
+    check_groups(spark, texts)
+
+
+@pytest.mark.parametrize("length", [60, 150, 500])
+def test_large_group_of_copies_near_the_limit_equals_brute_force(spark, length):
+    rng = random.Random(length)
+    base, texts = words(rng, length).split(), []
+    for _ in range(150):
+        copy = base[:rng.randrange(length * 4 // 5, length + 1)] if rng.random() < 0.3 else base[:]
+        for _ in range(rng.randrange(1, max(4, length // 15))):
+            # Some edits are common to several copies.
+            copy[rng.randrange(len(copy))] = f"new{rng.choice([rng.randrange(3), rng.random()])}"
+        texts.append(" ".join(copy))
+    check_groups(spark, texts)
+
+
+def check_groups(spark, texts):
     sets, group = [shingles(t) for t in texts], list(range(len(texts)))
     for a, b in itertools.combinations(range(len(texts)), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
