@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import string
 import zlib
 
 import numpy as np
@@ -173,11 +174,30 @@ def test_text_probabilities(spark):
     assert score_texts(docs_of(spark, texts).limit(0), F.lit(True)).count() == 0
 
 
-def test_packing_places_every_token_once_without_conflicts(spark):
+@pytest.fixture(scope="module")
+def letters(tmp_path_factory):
+    """A tokenizer file that gives every letter and digit an id of its own."""
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    tokenizer = Tokenizer(models.BPE({c: i for i, c in enumerate("\x01" + string.ascii_lowercase + string.digits)}, []))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    path = str(tmp_path_factory.mktemp("tokenizer") / "letters.json")
+    tokenizer.save(path)
+    return path
+
+
+def test_packing_measures_documents_in_token_ids(spark, letters):
+    docs = docs_of(spark, ["a" * 1300, "two words", "", None])
+    assert [r["tokens"] for r in measured(docs, letters).orderBy("doc_id").collect()] == [1301, 9, 1, 1]
+    pieces = pack_sequences(measured(docs, letters), 512).where("doc_id = 0").orderBy("piece").collect()
+    assert [(r["start"], r["length"]) for r in pieces] == [(0, 512), (512, 512), (1024, 277)]
+
+
+def test_packing_places_every_token_once_without_conflicts(spark, letters):
     rng = random.Random(13)
     docs = docs_of(spark, [words(rng, rng.choice([1, 50, 300, 900])) for _ in range(200)] + [None])
-    rows = pack_sequences(measured(docs), 512).collect()
-    tokens = {r["doc_id"]: r["tokens"] for r in measured(docs).collect()}
+    rows = pack_sequences(measured(docs, letters), 512).collect()
+    tokens = {r["doc_id"]: r["tokens"] for r in measured(docs, letters).collect()}
     held, sources = {}, {}
     for r in rows:
         held.setdefault(r["doc_id"], []).append((r["start"], r["length"]))

@@ -8,11 +8,14 @@ that holds neither its source nor its cluster.
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from tiffin.llm.token_codes import word_tokenizer
 from tiffin.llm.words import mix, word_hashes
 
 SEQUENCE_TOKENS = 2048
@@ -65,16 +68,21 @@ class Sequences:
             self.rooms |= 1 << room
 
 
-def measured(documents: DataFrame) -> DataFrame:
-    """doc_id, source, tokens (words and one end mark) and cluster (equal for equal word sequences)."""
+def measured(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """doc_id, source, tokens (ids of the text and one end id) and cluster (equal for equal word sequences).
+
+    ``tokenizer_file`` defaults to word_bpe_49k.json in the folder that TOKENIZER_DIR names.
+    """
 
     def measure(batches):
+        tokenizer = word_tokenizer(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         for batch in batches:
+            tokens = [len(tokenizer.encode(text.as_py())) // 4 + 1 for text in batch.column(2)]
             words, bounds = word_hashes(batch.column(2))
             place = np.arange(len(words), dtype=np.uint64) - np.repeat(bounds[:-1], np.diff(bounds)).astype(np.uint64)
             sums = np.concatenate([[0], np.cumsum(mix(words + place), dtype=np.uint64)]).astype(np.uint64)
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), batch.column(1), pa.array(np.diff(bounds) + 1, pa.int64()),
+                batch.column(0), batch.column(1), pa.array(tokens, pa.int64()),
                 pa.array((sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64), pa.int64())],
                 names=["doc_id", "source", "tokens", "cluster"])
 
