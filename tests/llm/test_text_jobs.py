@@ -16,7 +16,7 @@ from tiffin.llm import chat_format as chats
 from tiffin.llm.contamination import find_leaks
 from tiffin.llm.language_model import score_texts
 from tiffin.llm.near_duplicates import near_duplicates
-from tiffin.llm.packing import measured, pack_sequences
+from tiffin.llm.packing import in_groups, measured, pack_sequences
 from tiffin.llm.page_text import extract_texts
 from tiffin.llm.token_codes import Codes, encode_ids, read_documents, write_tokens
 from tiffin.llm.top_k import exact_top_k, integer_vectors
@@ -209,6 +209,16 @@ def test_packing_places_every_token_once_without_conflicts(spark, letters):
         assert len({p[2] for p in pieces}) == len(pieces)
 
 
+def test_near_copies_never_share_a_sequence(spark, letters):
+    text = words(random.Random(17), 60)
+    rows = [(0, text, "a"), (1, f"{text} more", "b"), (None, f"other {text}", "c"), (1, "short", "d"), (2, "", "e"), (3, None, "f")]
+    docs = in_groups(spark.createDataFrame(rows, "doc_id long, text string, source string"), letters)
+    cluster = {r["source"]: r["cluster"] for r in docs.collect()}
+    assert len(cluster) == 6 and cluster["a"] == cluster["b"] == cluster["c"] and len(set(cluster.values())) == 4
+    packed = pack_sequences(docs, 2048).collect()
+    assert len(packed) == 6 and len({r["sequence_id"] for r in packed if r["length"] > 100}) == 3
+
+
 def test_codes_give_every_id_at_random():
     ids = np.array([0, 255, 256, 65535, 65536, 2 ** 32 - 1] * 300 + [7], np.uint32)
     codes = Codes(encode_ids(ids))

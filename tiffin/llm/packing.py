@@ -15,8 +15,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from tiffin.llm.near_duplicates import near_duplicates
 from tiffin.llm.token_codes import word_tokenizer
 from tiffin.llm.words import mix, word_hashes
+from tiffin.session import materialize
 
 SEQUENCE_TOKENS = 2048
 #: Documents packed together; sequences never mix documents of different batches.
@@ -71,6 +73,7 @@ class Sequences:
 def measured(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """doc_id, source, tokens (ids of the text and one end id) and cluster (equal for equal word sequences).
 
+    These clusters suffice for documents without near copies; ``in_groups`` gives those of others.
     ``tokenizer_file`` defaults to word_bpe_49k.json in the folder that TOKENIZER_DIR names.
     """
 
@@ -90,6 +93,20 @@ def measured(documents: DataFrame, tokenizer_file: str | None = None) -> DataFra
         measure, "doc_id bigint, source string, tokens bigint, cluster bigint")
 
 
+def in_groups(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """Like ``measured``, with the groups of near duplicates as clusters.
+
+    Rows are told apart by a key of their own, so those without a doc_id or with a repeated
+    one are grouped too.
+    """
+    rows = materialize(documents.select("doc_id", "source", "text", F.monotonically_increasing_id().alias("row")), "rows")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
+    lengths = measured(rows.select(F.col("row").alias("doc_id"), "source", "text"), tokenizer_file)
+    return (lengths.select(F.col("doc_id").alias("row"), "source", "tokens")
+            .join(groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("cluster")), "row")
+            .join(rows.select("row", "doc_id"), "row").select("doc_id", "source", "tokens", "cluster"))
+
+
 def pack_sequences(documents: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pack documents (doc_id, source, tokens, cluster) into sequences of ``capacity`` tokens.
 

@@ -8,7 +8,7 @@ from tiffin.llm.chat_format import format_chats
 from tiffin.llm.contamination import find_leaks
 from tiffin.llm.language_model import score_texts
 from tiffin.llm.near_duplicates import near_duplicates
-from tiffin.llm.packing import measured, pack_sequences
+from tiffin.llm.packing import in_groups, pack_sequences
 from tiffin.llm.toxicity import fit_toxicity
 from tiffin.llm.page_text import extract_texts
 from tiffin.llm.token_codes import read_documents, write_tokens
@@ -80,7 +80,7 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every piece of every document with its place in a training sequence."""
-    return pack_sequences(measured(read(spark, tables_dir, "documents")))
+    return pack_sequences(in_groups(read(spark, tables_dir, "documents")))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
