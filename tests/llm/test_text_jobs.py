@@ -43,6 +43,13 @@ def test_url_rules(spark):
     assert rows[0]["host"] == "a.com"
 
 
+def test_url_rules_fit_the_host_and_not_the_path(spark):
+    rules = [Rule("allow", "com"), Rule("block", "net", "/fr/")]
+    urls = ["http://web.archive.org/web/http://site.net/fr/x", "http://a.org/to/b.com/", "http://site.net/fr/x", "http://b.com/site.net/fr/"]
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    assert [r["rule"] for r in sorted(rows)] == [None, None, "net/fr/", "com/"]
+
+
 def shingles(text):
     w = (text or "").lower().split()
     return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()

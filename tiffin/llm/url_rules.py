@@ -32,8 +32,11 @@ class Rule(NamedTuple):
 
     @property
     def pattern(self) -> str:
-        """Matches canonical URLs: a dot, the host, and the path."""
-        return f"*.{self.host}{self.path}*"
+        """Matches canonical URLs: a dot, the host, ``#`` and the path.
+
+        Neither host nor path can hold a ``#``, so the rule's host only fits the end of the URL's.
+        """
+        return f"*.{self.host}#{self.path}*"
 
 
 class WildcardAutomaton:
@@ -122,6 +125,6 @@ def judge_urls(pages: DataFrame, rules: list[Rule], otherwise: str = "allow") ->
 
     url = F.col("url")
     parts = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"))
-    canonical = parts.withColumn("canonical", F.concat(F.lit("."), "host", "path"))
+    canonical = parts.withColumn("canonical", F.concat(F.lit("."), "host", F.lit("#"), "path"))
     kind = dict(pages.dtypes)["page_id"]
     return canonical.mapInArrow(judge, f"page_id {kind}, host string, path string, rule string, verdict string")
