@@ -17,7 +17,8 @@ from tiffin.llm.contamination import find_leaks
 from tiffin.llm.language_model import score_texts
 from tiffin.llm.near_duplicates import near_duplicates
 from tiffin.llm.packing import in_groups, measured, pack_sequences
-from tiffin.llm.page_text import extract_texts
+from tiffin.llm.page_text import extract_texts, page_blocks
+from tiffin.llm.page_trees import parse_page
 from tiffin.llm.token_codes import Codes, encode_ids, read_documents, write_tokens
 from tiffin.llm.top_k import exact_top_k, integer_vectors
 from tiffin.llm.toxicity import fit_toxicity
@@ -257,3 +258,15 @@ def test_page_texts(spark):
     assert got[22]["text"] == "Plain body" and got[20]["text"] == got[21]["text"] == "" and len(got) == 23
     assert got[3]["text"].startswith("Title 3\nSome bold text 3 & more line")
     assert "Follow our channel" not in got[3]["text"]  # the same on every page of the host
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<div class='has-sidebar'><article><p>Long story</p></article></div><div class='sidebar'>Links</div>", "Long story"),
+    ("<div class='content-sidebar-wrap'><main><p>Long story</p></main><div class='sidebar'>Links</div></div>", "Long story"),
+    ("<form id='search'><article><p>Long story</p><div class='share'>Share</div></article></form>", "Long story"),
+    ("<div class='no-comments'><p>Long story</p></div>", "Long story"),
+    ("<div><p>Long story</p></div><div class='sidebar'><article>Teaser</article></div>", "Long story"),
+    ("<article><p>Long story</p></article><div class='related'><article>Other</article></div>", "Long story"),
+])
+def test_elements_around_the_article_are_read(page, text):
+    assert "\n".join(page_blocks(parse_page(f"<html><body>{page}</body></html>"))) == text

@@ -29,7 +29,8 @@ ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertisements advertising banner breadcrumb breadcrumbs comment comments "
     "complementary contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices "
     "popup promo promoted related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
-_NAME = re.compile(r"[a-z]+")
+#: The words of names; one such as has-sidebar or no-comments tells of an element's layout and counts as a whole.
+_NAME = re.compile(r"(?<![^\s])(?:has|no|with|without)-\S+|[a-z]+")
 
 
 def is_aside(node: Node, in_article: bool) -> bool:
@@ -39,12 +40,37 @@ def is_aside(node: Node, in_article: bool) -> bool:
     return bool(node.names) and node.label != "body" and not ASIDE_NAMES.isdisjoint(_NAME.findall(node.names))
 
 
-def _articles(node: Node, label: str) -> list[Node]:
+def _around_content(root: Node) -> set[int]:
+    """The ids of the elements that enclose the page's content and so are no asides, whatever their names.
+
+    These are the main element and those around it, and those around the longest article if
+    it is longer than all text outside asides; a teaser in a sidebar is not.
+    """
+    longest: dict[str, tuple[int, tuple]] = {"article": (0, ()), "main": (0, ())}
+    outside = 0
+
+    def measure(node: Node, path: tuple, in_aside: bool) -> int:
+        nonlocal outside
+        if node.label == "#text":
+            outside += 0 if in_aside else len(node.text)
+            return len(node.text)
+        aside, path = is_aside(node, False), (*path, id(node))
+        size = sum([measure(child, path, in_aside or aside) for child in node.children])
+        if (node.label == "main" or node.label == "article" and not aside) and size > longest[node.label][0]:
+            longest[node.label] = size, path
+        return size
+
+    measure(root, (), False)
+    size, path = longest["article"]
+    return {*longest["main"][1], *(path if size > outside else ())}
+
+
+def _articles(node: Node, label: str, around: set[int]) -> list[Node]:
     """The outermost elements of a kind outside asides."""
     if node.label == label:
         return [node]
-    return [found for child in node.children if child.children and not is_aside(child, False)
-            for found in _articles(child, label)]
+    return [found for child in node.children if child.children and (id(child) in around or not is_aside(child, False))
+            for found in _articles(child, label, around)]
 
 
 def page_blocks(root: Node, wrapper: Slot | None = None) -> list[str]:
@@ -70,11 +96,12 @@ def page_blocks(root: Node, wrapper: Slot | None = None) -> list[str]:
         if node.label == "#text":
             if id(node) not in template:
                 blocks.append(node.text)
-        elif not is_aside(node, in_article):
+        elif id(node) in around or not is_aside(node, in_article):
             for child in node.children:
                 read(child, in_article)
 
-    mains = _articles(root, "article") or _articles(root, "main")
+    around = _around_content(root)
+    mains = _articles(root, "article", around) or _articles(root, "main", around)
     for main in mains or [root]:
         for child in main.children:
             read(child, bool(mains))
@@ -139,7 +166,7 @@ def extract_texts(pages: DataFrame) -> DataFrame:
     A page's articles are read if it has any, else its main element, else its body; menus,
     headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments never
     are, nor texts that belong to the template of the page's host. Blocks are joined by
-    line breaks. A null or empty page, or one without content, has an empty text.
+    line breaks. An element that encloses the page's article is read whatever its name. A null or empty page, or one without content, has an empty text.
     """
     hosted = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
     wrappers = materialize(induce_wrappers(hosted), "wrappers")
