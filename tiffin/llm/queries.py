@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tiffin.llm.chat_format import format_chats
 from tiffin.llm.contamination import find_leaks
+from tiffin.llm.infilling import fill_in_middle, store_frames, with_digests
 from tiffin.llm.language_model import score_texts
 from tiffin.llm.near_duplicates import near_duplicates
 from tiffin.llm.packing import in_groups, pack_sequences
@@ -14,7 +15,8 @@ from tiffin.llm.page_text import extract_texts
 from tiffin.llm.token_codes import read_documents, write_tokens
 from tiffin.llm.top_k import exact_top_k, integer_vectors
 from tiffin.llm.url_rules import Rule, judge_urls
-from tiffin.session import fresh_work_path
+from tiffin.llm.whitening import whitened_components
+from tiffin.session import fresh_work_path, materialize
 
 #: Documents with at least this score count as toxic.
 TOXIC_FROM = 0.3
@@ -93,3 +95,14 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_work_path(spark, "tokens")
     write_tokens(read(spark, tables_dir, "documents"), path)
     return read_documents(spark, path)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sixteen strongest whitened components of every embedding."""
+    return whitened_components(read(spark, tables_dir, "embeddings"))
+
+
+def infilling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, as digests that prove the round trip."""
+    stored = materialize(store_frames(read(spark, tables_dir, "documents")), "text_frames")
+    return with_digests(fill_in_middle(stored))
