@@ -10,6 +10,7 @@ from tiffin.llm.infilling import fill_in_middle, store_frames, with_digests
 from tiffin.llm.language_model import score_texts
 from tiffin.llm.near_duplicates import near_duplicates
 from tiffin.llm.packing import in_groups, pack_sequences
+from tiffin.llm.repeated_spans import remove_repeats
 from tiffin.llm.toxicity import fit_toxicity
 from tiffin.llm.page_text import extract_texts
 from tiffin.llm.token_codes import read_documents, write_tokens
@@ -106,3 +107,11 @@ def infilling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document rearranged for fill-in-the-middle training, as digests that prove the round trip."""
     stored = materialize(store_frames(read(spark, tables_dir, "documents")), "text_frames")
     return with_digests(fill_in_middle(stored))
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 200 bytes or more that occur twice, as counts and a digest."""
+    cleaned = remove_repeats(read(spark, tables_dir, "documents"))
+    gone = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, s: total + s["end"] - s["start"])
+    return cleaned.select("doc_id", "n_bytes", gone.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
+                          F.sha2("kept", 256).alias("kept_sha256"))
