@@ -9,13 +9,13 @@ from decimal import Decimal
 import pytest
 
 from tiffin import streaming
-from tiffin.plans import jobs
+from tiffin.plans import jobs, upkeep
 from tiffin.plans.sql_catalog import duckdb_statements
 from tiffin.schemas import TABLES
 
 duckdb = pytest.importorskip("duckdb")
 
-JOBS = {name: getattr(jobs, f"{name}_job", None) or getattr(streaming, f"{name}_job")
+JOBS = {name: next(getattr(module, f"{name}_job") for module in (jobs, upkeep, streaming) if hasattr(module, f"{name}_job"))
         for name in duckdb_statements()}
 
 

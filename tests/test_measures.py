@@ -6,16 +6,11 @@ import datetime as dt
 
 import pytest
 
-from tests.builders import doc, docs_frame, feedback_frame, golden_docs, item
+from tests.builders import doc, docs_frame, feedback_frame, item, sample_docs
 from tiffin.operators import feedback, lines, measures
 from tiffin.plans import reports
 
-A, B = "2026-03-15 12:33:04", "2026-02-03 12:00:00"
-
-
-@pytest.fixture(scope="module")
-def golden_lines(spark):
-    return lines.order_lines(golden_docs(spark), A)
+A, B = "2026-03-15 12:33:04", "2026-03-08 08:00:00"
 
 
 def one(df):
@@ -24,7 +19,7 @@ def one(df):
 
 @pytest.mark.parametrize("as_of", [A, B])
 def test_measures_equal_report_fields(spark, as_of):
-    order_lines = lines.order_lines(golden_docs(spark), as_of)
+    order_lines = lines.order_lines(sample_docs(spark), as_of)
     s = one(reports.sales_summary(order_lines, as_of))
     w = one(reports.weekly_insights(order_lines, as_of))
     assert one(measures.order_kpis(order_lines)) == {k: s[k] for k in

@@ -92,7 +92,7 @@ def test_empty_input_reports(spark):
     assert s["message"] == "No data available for analytics"
     assert (s["total_orders"], s["total_revenue"], s["average_order_value"],
             s["total_items_sold"], s["unique_items"]) == (0, 0.0, 0.0, 0, 0)
-    assert s["top_item"] is None and s["data_range"] is None and s["last_updated"] is None
+    assert s["top_item"] is None and s["data_range"] is None and s["last_updated"] == "2026-03-15T09:15:00"
     w = weekly(empty, A)
     assert w["message"] == "No data available for weekly insights"
     assert w["current_week"] is None and w["last_updated"] == "2026-03-15T09:15:00"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.text import strip_space
-from tiffin.schemas import ACCOUNTS, MONEY_SUM
+from tiffin.schemas import ACCOUNTS
 
 
 def _with_totals(accounts: DataFrame, lines: DataFrame) -> DataFrame:
@@ -24,8 +24,8 @@ def _with_totals(accounts: DataFrame, lines: DataFrame) -> DataFrame:
                                          F.max("_last").alias("last_order")))
     return (accounts.withColumn("_key", F.lower(F.col("username")))
             .join(per_customer, "_key", "left")
-            .withColumn("_orders", F.coalesce(F.col("_orders"), F.lit(0)).cast("long"))
-            .withColumn("_spent", F.coalesce(F.col("_spent"), F.lit(0)).cast(MONEY_SUM)))
+            .withColumn("_orders", F.coalesce(F.col("_orders"), F.lit(0)).cast(ACCOUNTS["orderCount"].dataType))
+            .withColumn("_spent", F.coalesce(F.col("_spent"), F.lit(0)).cast(ACCOUNTS["totalSpent"].dataType)))
 
 
 def account_order_totals(accounts: DataFrame, lines: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def refreshed_accounts(accounts: DataFrame, lines: DataFrame) -> DataFrame:
     """The accounts table with orderCount and totalSpent refreshed; no rows added."""
     merged = _with_totals(accounts, lines)
     return merged.select(*[
-        F.col("_orders").cast("int").alias(f.name) if f.name == "orderCount"
-        else F.col("_spent").cast(f.dataType).alias(f.name) if f.name == "totalSpent"
+        F.col("_orders").alias(f.name) if f.name == "orderCount"
+        else F.col("_spent").alias(f.name) if f.name == "totalSpent"
         else F.col(f.name)
         for f in ACCOUNTS.fields])

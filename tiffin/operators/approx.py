@@ -1,7 +1,7 @@
 """Approximate measures for very large histories: bounded error, bounded memory.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``),
-whose sketches merge across partitions in a fixed size.  Top items by
+Distinct orders use one HyperLogLog sketch per day, merged for the whole
+history; other distinct counts use ``approx_count_distinct``.  Top items by
 revenue use weighted Misra–Gries summaries: each partition keeps at most
 ``ceil(1/epsilon)`` counters, summaries are merged by a grouped sum and
 pruned once more, and every counter undercounts its item by at most
@@ -19,17 +19,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tiffin.operators.sales import iso_year
+from tiffin.session import materialize
 
 RSD = 0.01
+#: Registers of a day's order sketch, as a power of two: a standard error of 1.04 / 2^6.
+ORDER_SKETCH_BITS = 12
 
 
-def approx_order_count(lines: DataFrame, rsd: float = RSD) -> DataFrame:
-    """Estimated distinct orders per day, and over the whole history on every row."""
+def approx_order_count(lines: DataFrame, bits: int = ORDER_SKETCH_BITS) -> DataFrame:
+    """Estimated distinct orders per day, and over the whole history on every row.
+
+    The lines are read once, into one sketch per day; the total comes from the merged sketches.
+    """
     order = F.xxhash64("bill_no", "order_total")
-    per_day = lines.groupBy("day").agg(F.approx_count_distinct(order, rsd).alias("orders_estimate"))
-    total = lines.agg(F.approx_count_distinct(order, rsd).alias("total_estimate"))
-    return per_day.crossJoin(F.broadcast(total)).select(
-        "day", F.col("orders_estimate").cast("long"), F.col("total_estimate").cast("long"))
+    days = materialize(lines.groupBy("day").agg(F.hll_sketch_agg(order, bits).alias("sketch")), "order_sketches")
+    total = days.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("total_estimate"))
+    return days.crossJoin(F.broadcast(total)).select(
+        "day", F.hll_sketch_estimate("sketch").alias("orders_estimate"), "total_estimate")
 
 
 def approx_unique_items(lines: DataFrame, rsd: float = RSD) -> DataFrame:

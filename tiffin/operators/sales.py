@@ -162,6 +162,33 @@ def payment_mode_mix(lines: DataFrame) -> DataFrame:
                                          F.sum("order_total").alias("revenue")))
 
 
+def payment_mode_trend(lines: DataFrame) -> DataFrame:
+    """Orders and revenue per payment mode in every ISO week, and each mode's share of the week."""
+    modes = (with_iso_week(lines).select("iso_year", "week", "payment_mode", *ORDER_KEY).distinct()
+             .groupBy("iso_year", "week", "payment_mode")
+             .agg(F.count(F.lit(1)).alias("orders"), F.sum("order_total").alias("revenue")))
+    week = F.sum("revenue").over(Window.partitionBy("iso_year", "week"))
+    return modes.withColumn("revenue_share", F.when(week > 0, round_even(F.col("revenue") * 100 / week))
+                            .otherwise(F.lit(0.0)))
+
+
+def changed_weeks(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What new lines change in the reported weeks that they fall in.
+
+    Per ISO week with new lines: their number, and the week's orders and revenue before and
+    after. An order that old lines already hold adds nothing.
+    """
+    lines = old.withColumn("is_new", F.lit(0)).unionByName(new.withColumn("is_new", F.lit(1)))
+    orders = with_iso_week(lines).groupBy("iso_year", "week", *ORDER_KEY).agg(
+        F.min("is_new").alias("is_new"), F.sum("is_new").alias("new_lines"))
+    before = F.col("is_new") == 0
+    return orders.groupBy("iso_year", "week").agg(
+        F.sum("new_lines").alias("new_lines"),
+        F.count_if(before).alias("orders_before"), F.count(F.lit(1)).alias("orders_after"),
+        F.coalesce(F.sum(F.when(before, F.col("order_total"))), F.lit(0)).cast("decimal(28,4)").alias("revenue_before"),
+        F.sum("order_total").alias("revenue_after")).filter(F.col("new_lines") > 0)
+
+
 def weekly_revenue_history(lines: DataFrame) -> DataFrame:
     """Revenue, orders and items of every ISO week, with growth over the week before.
 

@@ -10,12 +10,14 @@ the written table instead of repeating the work.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tiffin.operators import accounts as acct
-from tiffin.operators import approx, carts, chat, feedback, intake, lines, sales
+from tiffin.operators import approx, audits, baskets, carts, chat, customers, feedback, forecast, intake, lines, sales
 from tiffin.plans import reports
 from tiffin.schemas import ACCOUNTS, ORDER_DOCS, SUMMARY_REPORT, WEEKLY_REPORT
 from tiffin.session import fresh_work_path, materialize, work_path
@@ -27,6 +29,8 @@ from tiffin.sources.tables import read_table, table_path
 
 # The reporting clock of a scheduled run over the stored history.
 REPORT_CLOCK = "2026-12-30 12:00:00"
+# The first day that the kitchen's demand is forecast for.
+FORECAST_FROM = dt.date(2026, 12, 1)
 
 
 def _docs(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
@@ -195,6 +199,8 @@ weekday_hour_sales_job = _over_lines(sales.weekday_hour_sales)
 table_turnover_job = _over_lines(sales.table_turnover)
 item_price_history_job = _over_lines(sales.item_price_history)
 payment_mode_mix_job = _over_lines(sales.payment_mode_mix)
+payment_mode_trend_job = _over_lines(sales.payment_mode_trend)
+repeat_customers_job = _over_lines(customers.repeat_customers)
 weekly_revenue_history_job = _over_lines(sales.weekly_revenue_history)
 weekly_insights_backfill_job = _over_lines(reports.weekly_insights_backfill)
 approx_order_count_job = _over_lines(approx.approx_order_count)
@@ -314,21 +320,30 @@ def checkout_orders_job(spark: SparkSession, tables_dir: str, store: str | None
     """Accepted checkouts as order documents, stamped and appended to the order store."""
     orders = carts.checkout_orders(read_table(spark, tables_dir, "checkouts"),
                                    _events(spark, tables_dir))
-    as_docs = orders.select(
-        "billNo", "userName", "tableNo",
-        F.transform("items", lambda i: F.struct(
-            i["name"].alias("name"), i["price"].cast("string").alias("price"),
-            i["quantity"].cast("string").alias("quantity"),
-            i["totalPrice"].cast("string").alias("totalPrice"))).alias("items"),
-        F.col("total").cast("string").alias("total"), "paymentMode",
-        F.lit(None).cast("string").alias("date"),
-        F.lit(None).cast(ORDER_DOCS["feedback"].dataType).alias("feedback"), "received_at")
-    ingest.ingest_orders(as_docs, store or _new_store(spark, "orders"))
+    ingest.ingest_orders(carts.as_order_docs(orders), store or _new_store(spark, "orders"))
     return orders
 
 
 # ---- intake and chat ---------------------------------------------------------
 
+def bill_total_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.bill_total_audit(_docs(spark, tables_dir))
+
+
+def dishes_bought_together_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.dishes_bought_together(_docs(spark, tables_dir))
+
+
+def cart_suggestions_job(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    return baskets.cart_suggestions(carts.cart_state(_events(spark, tables_dir)), _docs(spark, tables_dir), k)
+
+
+def dish_demand_forecast_job(spark: SparkSession, tables_dir: str, as_of=REPORT_CLOCK,
+                             first_day: dt.date = FORECAST_FROM) -> DataFrame:
+    """Expected units of every dish on each of the 28 days from ``first_day`` on."""
+    return forecast.dish_demand_forecast(_lines(spark, tables_dir, as_of), first_day)
+
+
 def register_signups_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Check registration forms and append the accepted users to the accounts store.
 

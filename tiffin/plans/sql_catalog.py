@@ -76,4 +76,12 @@ def duckdb_statements() -> dict[str, str]:
         "stream_cart_state": sql.CART_STATE_SQL,
         "stream_feedback_stats": sql.FEEDBACK_DASHBOARD_SQL,
         "rating_trend": sql.RATING_TREND_SQL,
+        "dishes_bought_together": sql.DISHES_BOUGHT_TOGETHER_SQL,
+        "cart_suggestions": sql.CART_SUGGESTIONS_SQL,
+        "repeat_customers": sql.REPEAT_CUSTOMERS_SQL,
+        "payment_mode_trend": sql.PAYMENT_MODE_TREND_SQL,
+        "bill_total_audit": sql.BILL_TOTAL_AUDIT_SQL,
+        "load_new_orders": sql.LOAD_NEW_ORDERS_SQL,
+        "reconcile_checkouts": sql.RECONCILE_CHECKOUTS_SQL,
+        "refresh_accounts": sql.REFRESH_ACCOUNTS_SQL,
     }

@@ -66,6 +66,13 @@ CHECKOUTS = T.StructType([
     T.StructField("received_at", T.TimestampType()),
 ])
 
+CHECKOUT_RECEIPTS = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("billNo", T.StringType()),
+    T.StructField("total", MONEY),
+    T.StructField("stored_at", T.TimestampType()),
+])
+
 ACCOUNTS = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("username", T.StringType()),
@@ -110,6 +117,7 @@ TABLES = {
     "feedback_docs": FEEDBACK_DOCS,
     "cart_events": CART_EVENTS,
     "checkouts": CHECKOUTS,
+    "checkout_receipts": CHECKOUT_RECEIPTS,
     "accounts": ACCOUNTS,
     "signups": SIGNUPS,
     "reservations": RESERVATIONS,

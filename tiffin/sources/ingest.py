@@ -24,9 +24,12 @@ def _millis_id(prefix: str) -> F.Column:
     return F.concat(F.lit(prefix), epoch_millis(F.col("received_at")).cast("string"))
 
 
-def stamp_orders(batch: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
-    """billNo becomes 'SB' + arrival epoch ms; date becomes the local arrival time text."""
-    return batch.select(*[
+def stamp_orders(batch: DataFrame, offset: str = LOCAL_OFFSET, extra: tuple[str, ...] = ()) -> DataFrame:
+    """billNo becomes 'SB' + arrival epoch ms; date becomes the local arrival time text.
+
+    Columns named in ``extra`` are kept beside those of an order document.
+    """
+    return batch.select(*extra, *[
         _millis_id("SB").alias(c) if c == "billNo"
         else local_date_text(F.col("received_at"), offset).alias(c) if c == "date"
         else F.col(c) for c in ORDER_COLUMNS])

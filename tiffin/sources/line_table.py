@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.schemas import ORDER_LINES
-from tiffin.sources.store import write_version
+from tiffin.sources.store import committed_batches, read_folders, write_batch_once, write_version
 
 LINE_PARTITIONS = ["year", "week_number"]
 
@@ -27,3 +27,14 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """A written line table with the declared schema and column order."""
     df = spark.read.schema(ORDER_LINES).parquet(path)
     return df.select(*[F.col(f.name) for f in ORDER_LINES.fields])
+
+
+def append_lines(lines: DataFrame, root: str, batch: str) -> None:
+    """Add a named batch of lines to the table at root, once; only its own weeks get new files."""
+    write_batch_once(lines.hint("rebalance", *LINE_PARTITIONS), root, batch, LINE_PARTITIONS)
+
+
+def read_lines(spark: SparkSession, root: str, only: str | None = None, without: str | None = None) -> DataFrame:
+    """The lines of all appended batches, of one of them, or of all but one."""
+    paths = [path for name, path in committed_batches(spark, root).items() if only in (None, name) and name != without]
+    return read_folders(spark, root, paths, ORDER_LINES)

@@ -95,48 +95,69 @@ def _attempts(spark: SparkSession, folder: str) -> list[str]:
         return []
     found = []
     for status in fs.listStatus(hpath):
-        if status.isDirectory() and status.getPath().getName().startswith("attempt-"):
+        if status.isDirectory() and status.getPath().getName().startswith("attempt="):
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS)
             if fs.exists(marker):
                 found.append(f"{folder}/{status.getPath().getName()}")
     return sorted(found)
 
 
-def write_batch_once(df: DataFrame, root: str, batch_id: int) -> bool:
-    """Store a micro-batch exactly once under root, also when the batch is retried.
+def write_batch_once(df: DataFrame, root: str, batch: int | str, partition_by: list[str] | None = None) -> bool:
+    """Store a batch exactly once under root, also when the batch is retried.
 
-    Each attempt writes its own folder; a batch whose earlier attempt
-    finished is skipped, and readers take only the first finished attempt
-    of each batch.  Returns whether this call wrote the batch.
+    A batch is known by its number or name.  Each attempt writes its own
+    folder; a batch whose earlier attempt finished is skipped, and readers
+    take only the first finished attempt of each batch.  Returns whether
+    this call wrote the batch.
     """
-    folder = f"{root.rstrip('/')}/batch={batch_id:012d}"
+    name = f"{batch:012d}" if isinstance(batch, int) else batch
+    folder = f"{root.rstrip('/')}/batch={name}"
     if _attempts(df.sparkSession, folder):
         return False
-    df.write.mode("errorifexists").parquet(f"{folder}/attempt-{uuid.uuid4().hex}")
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{folder}/attempt={uuid.uuid4().hex}")
     return True
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[str]:
-    """The first finished attempt folder of every stored batch, in batch order."""
+def committed_batches(spark: SparkSession, root: str) -> dict[str, str]:
+    """The first finished attempt folder of every stored batch by the batch's name, in order."""
     fs, hpath = filesystem(spark, root)
     if not fs.exists(hpath):
-        return []
-    paths = []
+        return {}
+    paths = {}
     for status in sorted(fs.listStatus(hpath), key=lambda s: s.getPath().getName()):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("batch="):
             done = _attempts(spark, f"{root.rstrip('/')}/{name}")
             if done:
-                paths.append(done[0])
+                paths[name.removeprefix("batch=")] = done[0]
     return paths
 
 
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All stored micro-batches under root as one table (empty when none)."""
-    paths = committed_batches(spark, root)
+    """All stored batches under root as one table (empty when none)."""
+    return read_folders(spark, root, list(committed_batches(spark, root).values()), schema)
+
+
+def read_folders(spark: SparkSession, root: str, paths: list[str], schema) -> DataFrame:
+    """Some of the folders under root as one table, in the schema's column order (empty when there are none)."""
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    return (spark.read.schema(schema).option("basePath", root).parquet(*paths)
+            .select(*[f.name for f in schema.fields]))
+
+
+def append_new(df: DataFrame, root: str, schema, key: str) -> None:
+    """Append the rows whose key the store does not hold yet, as one batch.
+
+    The batch appears when it is complete, so a run that failed leaves nothing behind and a
+    repeated run adds nothing twice.
+    """
+    held = read_batches(df.sparkSession, root, schema).select(key)
+    new = df.join(held, key, "left_anti").select(*[f.name for f in schema.fields])
+    write_batch_once(new, root, new_version_path("").strip("/"))
 
 
 class OwnVersions:
