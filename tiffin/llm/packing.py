@@ -80,7 +80,7 @@ def measured(documents: DataFrame, tokenizer_file: str | None = None) -> DataFra
     def measure(batches):
         tokenizer = word_tokenizer(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         for batch in batches:
-            tokens = [len(tokenizer.encode(text.as_py())) // 4 + 1 for text in batch.column(2)]
+            tokens = [len(ids) // 4 + 1 for ids in tokenizer.encode(text.as_py() for text in batch.column(2))]
             words, bounds = word_hashes(batch.column(2))
             place = np.arange(len(words), dtype=np.uint64) - np.repeat(bounds[:-1], np.diff(bounds)).astype(np.uint64)
             sums = np.concatenate([[0], np.cumsum(mix(words + place), dtype=np.uint64)]).astype(np.uint64)

@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import struct
 import zlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,9 +24,13 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 END_ID = 1
 SEGMENT_TOKENS = 1 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
+TOGETHER_BYTES = 1 << 20
 _RANK_BITS = 512
 _MAGIC = b"DAC1"
+_LETTERS = re.compile(rb"[a-z]+").fullmatch
+#: A word between brackets, quotation marks and sentence marks.
+_INNER = re.compile(rb"""([("\[]*)([A-Za-z0-9](?:.*[A-Za-z0-9])?)([)"\].,;:!?]*)""", re.DOTALL).fullmatch
 
 SEGMENTS = ("part int, segment int, first_token bigint, tokens bigint, "
             "doc_ids array<bigint>, lengths array<bigint>, codes binary")
@@ -87,22 +93,36 @@ class Codes:
 
 
 class WordTokenizer:
-    """Encodes texts word by word with a tokenizer whose pieces never span white space.
+    """Encodes texts word by word with a tokenizer whose pieces span neither white space nor the
+    border between a letter or digit and punctuation.
 
-    Each distinct word is encoded once and remembered, up to a fixed number of words.
+    Words are encoded once and remembered. When ``CACHED_WORDS`` are known, they become the
+    older generation; those that still occur move on to the next, the others are forgotten
+    with it, so that memory stays bounded and frequent words stay known.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         #: A control character that stands alone between words and keeps an id of its own.
         self.mark = "\x01"
-        (self.mark_id,) = self.tokenizer.encode(self.mark, add_special_tokens=False).ids
+        (self.mark_id,) = self._ids(self.mark)
+        #: Whether letter case makes no difference, so that words can be remembered in lower case.
+        self.ignores_case = self._ids("A") == self._ids("a")
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
-    def _learn(self, words: list[bytes]) -> None:
-        plain = [w for w in words if self.mark.encode() not in w]
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _learn(self, words: set[bytes]) -> None:
+        # A run of a-z is one piece that no normalization changes, so the model alone encodes it.
+        for word in filter(_LETTERS, words):
+            self.known[word] = np.array([t.id for t in self.model.tokenize(word.decode())], "<u4").tobytes()
+        rest = [w for w in words if w not in self.known]
+        plain = [w for w in rest if self.mark.encode() not in w]
         groups = [plain[i:i + 50] for i in range(0, len(plain), 50)]
         mark = f" {self.mark} ".encode()
         lines = [mark.join([*group, b""]).decode() for group in groups]
@@ -112,20 +132,48 @@ class WordTokenizer:
             for word, end in zip(group, np.flatnonzero(ids == self.mark_id).tolist(), strict=True):
                 self.known[word] = data[4 * start:4 * end]
                 start = end + 1
-        for word in set(words).difference(plain):
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-            self.known[word] = np.array(ids, "<u4").tobytes()
-
-    def encode(self, text: str | None) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers (null: none)."""
-        words = (text or "").encode().split()
-        new = list(set(words).difference(self.known))
+        for word in set(rest).difference(plain):
+            self.known[word] = np.array(self._ids(word.decode()), "<u4").tobytes()
+
+    def _recall(self, words: set[bytes]) -> None:
+        """Make words known: from the older generation, from their parts, or by encoding them."""
+        parts = {}
+        for word in words:
+            if word in self.older:
+                self.known[word] = self.older[word]
+            else:
+                found = _INNER(word)
+                parts[word] = [part for part in found.groups() if part] if found else [word]
+        new = {part for held in parts.values() for part in held if part not in self.known}
+        self.known.update((part, self.older[part]) for part in new if part in self.older)
+        self._learn(new.difference(self.older))
+        for word, held in parts.items():
+            self.known[word] = b"".join(map(self.known.__getitem__, held))
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers (null: none).
+
+        New words are encoded together for about ``TOGETHER_BYTES`` of text.
+        """
+        held, size = [], 0
+        for text in texts:
+            data = (text or "").encode()
+            # Special tokens such as <|endoftext|> are known in one case only.
+            held.append((data.lower() if self.ignores_case and b"<|" not in data else data).split())
+            size += len(data)
+            if size >= TOGETHER_BYTES:
+                yield from self._encode(held)
+                held, size = [], 0
+        yield from self._encode(held)
+
+    def _encode(self, texts: list[list[bytes]]) -> Iterator[bytes]:
+        if len(self.known) >= CACHED_WORDS:
+            self.known, self.older = {}, self.known
+        new = set().union(*texts).difference(self.known)
         if new:
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            self._learn(new)
-        return b"".join(map(self.known.__getitem__, words))
+            self._recall(new)
+        for words in texts:
+            yield b"".join(map(self.known.__getitem__, words))
 
 
 @functools.cache
@@ -157,8 +205,9 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str | None = N
 
         size = 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None), batch["text"]):
-                held.append(tokenizer.encode(text) + end)
+            doc_ids = batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None)
+            for doc_id, ids in zip(doc_ids, tokenizer.encode(batch["text"]), strict=True):
+                held.append(ids + end)
                 docs.append(None if doc_id is None else int(doc_id))
                 size += len(held[-1]) // 4
                 if size >= SEGMENT_TOKENS:
