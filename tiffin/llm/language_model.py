@@ -111,16 +111,20 @@ def _chunks(documents: DataFrame) -> DataFrame:
                 starts, ends = word_spans(data, bounds)
                 first = np.searchsorted(starts, bounds)
                 words = np.insert(span_hashes(data, starts, ends), first[1:], _END)
-                ending = _LOWER[data[ends - 1]].astype(np.int64) * 31
-                ending += np.where(ends - starts > 1, _LOWER[data[np.maximum(ends, 2) - 2]], 0)
-                ending = np.insert(ending.astype(np.uint8), first[1:], 0)
+                # 32 bits hold any place in a chunk; the wide arrays go before the words are sorted.
+                starts, ends = starts.astype(np.uint32), ends.astype(np.uint32)
+                ending = _LOWER[data[ends - 1]] * np.uint8(31)
+                ending += np.where(ends - starts > 1, _LOWER[data[np.maximum(ends, 2) - 2]], np.uint8(0))
+                ending = np.insert(ending, first[1:], 0)
                 lengths = np.diff(first) + 1
                 learned = np.array(part.column(2).to_pylist(), bool)
                 hashes, at, numbered = np.unique(words, return_index=True, return_inverse=True)
+                numbered = numbered.astype(np.uint32)
+                del words
                 counts = np.bincount(numbered[np.repeat(learned, lengths)], minlength=len(hashes))
                 # Common words get small numbers, which keeps the stored bytes few.
                 by_count = np.argsort(-np.bincount(numbered), kind="stable")
-                new_number = np.empty_like(by_count)
+                new_number = np.empty(len(by_count), np.uint32)
                 new_number[by_count] = np.arange(len(by_count))
                 hashes, at, counts, numbered = hashes[by_count], at[by_count], counts[by_count], new_number[numbered]
                 place = at - np.searchsorted(np.cumsum(lengths), at, "right")
