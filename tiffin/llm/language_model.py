@@ -98,6 +98,44 @@ def _unpack(planes: pa.Scalar) -> np.ndarray:
     return np.frombuffer(planes.as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
+def _chunk(part: pa.RecordBatch, number: int) -> pa.RecordBatch:
+    """Some documents (doc_id, text, learned) as word numbers with the dictionary of their words."""
+    data, bounds = text_bytes(part.column(1))
+    starts, ends = word_spans(data, bounds)
+    first = np.searchsorted(starts, bounds)
+    words = np.insert(span_hashes(data, starts, ends), first[1:], _END)
+    # 32 bits hold any place in a chunk; the wide arrays go before the words are sorted.
+    starts, ends = starts.astype(np.uint32), ends.astype(np.uint32)
+    ending = _LOWER[data[ends - 1]] * np.uint8(31)
+    ending += np.where(ends - starts > 1, _LOWER[data[np.maximum(ends, 2) - 2]], np.uint8(0))
+    ending = np.insert(ending, first[1:], 0)
+    lengths = np.diff(first) + 1
+    learned = np.array(part.column(2).to_pylist(), bool)
+    hashes, at, numbered = np.unique(words, return_index=True, return_inverse=True)
+    numbered = numbered.astype(np.uint32)
+    del words
+    counts = np.bincount(numbered[np.repeat(learned, lengths)], minlength=len(hashes))
+    # Common words get small numbers, which keeps the stored bytes few.
+    by_count = np.argsort(-np.bincount(numbered), kind="stable")
+    new_number = np.empty(len(by_count), np.uint32)
+    new_number[by_count] = np.arange(len(by_count))
+    hashes, at, counts, numbered = hashes[by_count], at[by_count], counts[by_count], new_number[numbered]
+    place = at - np.searchsorted(np.cumsum(lengths), at, "right")
+    raw = data.tobytes()
+    real = hashes != _END
+    spans = [(starts[p].tolist(), ends[p].tolist()) for p in (place[real & (counts > 0)], place[real & (counts == 0)])]
+    seen, unseen = ([raw[a:b] for a, b in zip(*s)] for s in spans)
+    runs, run_counts = np.unique(_letter_runs(seen), return_counts=True)
+    return pa.RecordBatch.from_pydict({
+        "chunk": pa.array([number], pa.int64()), "doc_ids": pa.array([part.column(0)], pa.list_(pa.int64())),
+        "learned": pa.array([learned], pa.list_(pa.bool_())), "lengths": pa.array([lengths], pa.list_(pa.int32())),
+        "sizes": pa.array([np.diff(bounds)], pa.list_(pa.int64())),
+        "words": [_pack(numbered)], "hashes": pa.array([hashes.view(np.int64)]),
+        "endings": pa.array([ending[at]], pa.list_(pa.int32())), "counts": pa.array([counts], pa.list_(pa.int64())),
+        "spelled": pa.array([unseen], pa.list_(pa.binary())),
+        "runs": pa.array([runs.astype(np.int64)]), "run_counts": pa.array([run_counts], pa.list_(pa.int64()))})
+
+
 def _chunks(documents: DataFrame) -> DataFrame:
     """``documents`` (doc_id, text, learned) as chunks of word numbers with their dictionaries."""
 
@@ -107,40 +145,7 @@ def _chunks(documents: DataFrame) -> DataFrame:
         numbers = itertools.count(TaskContext.get().partitionId() << 32)
         for batch in batches:
             for part in text_slices(batch, 1, CHUNK_BYTES):
-                data, bounds = text_bytes(part.column(1))
-                starts, ends = word_spans(data, bounds)
-                first = np.searchsorted(starts, bounds)
-                words = np.insert(span_hashes(data, starts, ends), first[1:], _END)
-                # 32 bits hold any place in a chunk; the wide arrays go before the words are sorted.
-                starts, ends = starts.astype(np.uint32), ends.astype(np.uint32)
-                ending = _LOWER[data[ends - 1]] * np.uint8(31)
-                ending += np.where(ends - starts > 1, _LOWER[data[np.maximum(ends, 2) - 2]], np.uint8(0))
-                ending = np.insert(ending, first[1:], 0)
-                lengths = np.diff(first) + 1
-                learned = np.array(part.column(2).to_pylist(), bool)
-                hashes, at, numbered = np.unique(words, return_index=True, return_inverse=True)
-                numbered = numbered.astype(np.uint32)
-                del words
-                counts = np.bincount(numbered[np.repeat(learned, lengths)], minlength=len(hashes))
-                # Common words get small numbers, which keeps the stored bytes few.
-                by_count = np.argsort(-np.bincount(numbered), kind="stable")
-                new_number = np.empty(len(by_count), np.uint32)
-                new_number[by_count] = np.arange(len(by_count))
-                hashes, at, counts, numbered = hashes[by_count], at[by_count], counts[by_count], new_number[numbered]
-                place = at - np.searchsorted(np.cumsum(lengths), at, "right")
-                raw = data.tobytes()
-                real = hashes != _END
-                spans = [(starts[p].tolist(), ends[p].tolist()) for p in (place[real & (counts > 0)], place[real & (counts == 0)])]
-                seen, unseen = ([raw[a:b] for a, b in zip(*s)] for s in spans)
-                runs, run_counts = np.unique(_letter_runs(seen), return_counts=True)
-                yield pa.RecordBatch.from_pydict({
-                    "chunk": pa.array([next(numbers)], pa.int64()), "doc_ids": pa.array([part.column(0)], pa.list_(pa.int64())),
-                    "learned": pa.array([learned], pa.list_(pa.bool_())), "lengths": pa.array([lengths], pa.list_(pa.int32())),
-                    "sizes": pa.array([np.diff(bounds)], pa.list_(pa.int64())),
-                    "words": [_pack(numbered)], "hashes": pa.array([hashes.view(np.int64)]),
-                    "endings": pa.array([ending[at]], pa.list_(pa.int32())), "counts": pa.array([counts], pa.list_(pa.int64())),
-                    "spelled": pa.array([unseen], pa.list_(pa.binary())),
-                    "runs": pa.array([runs.astype(np.int64)]), "run_counts": pa.array([run_counts], pa.list_(pa.int64()))})
+                yield _chunk(part, next(numbers))
 
     return documents.mapInArrow(gather, _CHUNK)
 
