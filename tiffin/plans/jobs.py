@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tiffin.operators import accounts as acct
-from tiffin.operators import approx, audits, baskets, carts, chat, customers, feedback, forecast, intake, lines, sales
+from tiffin.operators import (approx, audits, baskets, carts, chat, comments, customers, feedback, forecast, intake,
+                              lines, sales)
 from tiffin.plans import reports
-from tiffin.schemas import ACCOUNTS, ORDER_DOCS, SUMMARY_REPORT, WEEKLY_REPORT
+from tiffin.schemas import ACCOUNTS, FEEDBACK_DOCS, ORDER_DOCS, SUMMARY_REPORT, WEEKLY_REPORT
 from tiffin.session import fresh_work_path, materialize, work_path
 from tiffin.sources import documents, ingest
+from tiffin.sources.exports import export_csv, read_export
 from tiffin.sources.line_table import read_line_table, write_line_table
 from tiffin.sources.reports import publish_report, read_report
 from tiffin.sources.store import append_rows, with_stored_rows, write_version
@@ -268,6 +270,17 @@ def attach_feedback_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _reread(spark, path, ORDER_DOCS)
 
 
+def feedback_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comments.feedback_words(_feedback(spark, tables_dir))
+
+
+def export_feedback_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Export all feedback to CSV, replacing the last export, and return what the export holds."""
+    folder = folder or _store(spark, "feedback_export")
+    export_csv(_feedback(spark, tables_dir), folder)
+    return read_export(spark, folder, FEEDBACK_DOCS)
+
+
 def rating_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly feedback volume and ratings."""
     return feedback.rating_trend(_feedback(spark, tables_dir))

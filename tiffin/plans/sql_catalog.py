@@ -76,6 +76,8 @@ def duckdb_statements() -> dict[str, str]:
         "stream_cart_state": sql.CART_STATE_SQL,
         "stream_feedback_stats": sql.FEEDBACK_DASHBOARD_SQL,
         "rating_trend": sql.RATING_TREND_SQL,
+        "feedback_words": sql.FEEDBACK_WORDS_SQL,
+        "export_feedback": sql.SCAN_FEEDBACK_DOCS_SQL,
         "dishes_bought_together": sql.DISHES_BOUGHT_TOGETHER_SQL,
         "cart_suggestions": sql.CART_SUGGESTIONS_SQL,
         "repeat_customers": sql.REPEAT_CUSTOMERS_SQL,
