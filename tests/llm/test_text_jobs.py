@@ -260,7 +260,15 @@ def test_page_texts(spark):
     assert "Follow our channel" not in got[3]["text"]  # the same on every page of the host
 
 
+def nested(depth, inner):
+    return "<div>" * depth + inner + "</div>" * depth
+
+
 @pytest.mark.parametrize("page, text", [
+    ("<article><p>Long story</p><div class='related-work'>Work</div><section id='search'>Search</section>"
+     "<p class='share-price'>Price</p><div class='share-buttons'>Share</div></article>", "Long story\nWork\nSearch\nPrice"),
+    ("<p title=it's>Hello</p><p data-a='>'>there</p>", "Hello\nthere"),
+    (nested(150, "<p>One</p>Two<nav><ul><li>Menu</li></ul></nav><div class='comments'><p>Reader</p></div><p>Three</p>"), "One\nTwo\nThree"),
     ("<div class='has-sidebar'><article><p>Long story</p></article></div><div class='sidebar'>Links</div>", "Long story"),
     ("<div class='content-sidebar-wrap'><main><p>Long story</p></main><div class='sidebar'>Links</div></div>", "Long story"),
     ("<form id='search'><article><p>Long story</p><div class='share'>Share</div></article></form>", "Long story"),

@@ -30,14 +30,32 @@ ASIDE_NAMES = frozenset(
     "complementary contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices "
     "popup promo promoted related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 #: The words of names; one such as has-sidebar or no-comments tells of an element's layout and counts as a whole.
-_NAME = re.compile(r"(?<![^\s])(?:has|no|with|without)-\S+|[a-z]+")
+_NAME = re.compile(r"(?<![^\s#])(?:has|no|with|without)-\S+|[a-z]+")
+#: Words that only say how a thing is laid out: share-buttons is about sharing, share-price is not.
+LAYOUT_NAMES = frozenset(
+    "area articles bar block body bottom box button buttons column container content entry footer form group header icons "
+    "inline inner item items left link links list main page panel post posts right row section site slot story thread top "
+    "unit wrap wrapper".split())
 
 
-def is_aside(node: Node, in_article: bool) -> bool:
-    """Whether a node is a menu, header, footer, sidebar, notice, advert, form or comment."""
-    if node.label in ASIDE_TAGS or node.label == "header" and not in_article:
+def is_aside(node: Node, inside: str) -> bool:
+    """Whether a node is a menu, header, footer, sidebar, notice, advert, form or comment.
+
+    ``inside`` is the kind of element that is being read: article, main or none. Within an
+    article, names count only if they say nothing else, and ids, which headings have for
+    links to them, do not count.
+    """
+    if node.label in ASIDE_TAGS or node.label == "header" and not inside:
+        return True
+    if not node.names or node.label == "body":
+        return False
+    names = node.names.split()
+    if any(name[0] == "<" and name[1:] in ASIDE_TAGS for name in names):
         return True
-    return bool(node.names) and node.label != "body" and not ASIDE_NAMES.isdisjoint(_NAME.findall(node.names))
+    if inside != "article":
+        return not ASIDE_NAMES.isdisjoint(_NAME.findall(node.names))
+    words = [set(_NAME.findall(name)) for name in names if name[0] not in "#<"]
+    return any(not ASIDE_NAMES.isdisjoint(w) and w <= ASIDE_NAMES | LAYOUT_NAMES for w in words)
 
 
 def _around_content(root: Node) -> set[int]:
@@ -54,7 +72,7 @@ def _around_content(root: Node) -> set[int]:
         if node.label == "#text":
             outside += 0 if in_aside else len(node.text)
             return len(node.text)
-        aside, path = is_aside(node, False), (*path, id(node))
+        aside, path = is_aside(node, ""), (*path, id(node))
         size = sum([measure(child, path, in_aside or aside) for child in node.children])
         if (node.label == "main" or node.label == "article" and not aside) and size > longest[node.label][0]:
             longest[node.label] = size, path
@@ -69,7 +87,7 @@ def _articles(node: Node, label: str, around: set[int]) -> list[Node]:
     """The outermost elements of a kind outside asides."""
     if node.label == label:
         return [node]
-    return [found for child in node.children if child.children and (id(child) in around or not is_aside(child, False))
+    return [found for child in node.children if child.children and (id(child) in around or not is_aside(child, ""))
             for found in _articles(child, label, around)]
 
 
@@ -92,19 +110,19 @@ def page_blocks(root: Node, wrapper: Slot | None = None) -> list[str]:
         compare([root], wrapper)
     blocks: list[str] = []
 
-    def read(node: Node, in_article: bool) -> None:
+    def read(node: Node, inside: str) -> None:
         if node.label == "#text":
             if id(node) not in template:
                 blocks.append(node.text)
-        elif id(node) in around or not is_aside(node, in_article):
+        elif id(node) in around or not is_aside(node, inside):
             for child in node.children:
-                read(child, in_article)
+                read(child, inside)
 
     around = _around_content(root)
     mains = _articles(root, "article", around) or _articles(root, "main", around)
     for main in mains or [root]:
         for child in main.children:
-            read(child, bool(mains))
+            read(child, main.label if mains else "")
     return blocks
 
 

@@ -8,7 +8,7 @@ import zlib
 from typing import NamedTuple
 
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*(?:>|\Z)|[^<]+|<""", re.S)
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>|<[!?][^>]*(?:>|\Z)|[^<]+|<""", re.S)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _RAW_TEXT = {"script", "style", "noscript", "template", "textarea", "iframe", "svg", "select", "title", "object"}
 _INLINE = frozenset(
@@ -19,7 +19,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
          "th": ("td", "th"), "option": ("option",)}
 _SCOPES = frozenset("ul ol dl table html".split())
-#: Deeper elements count as part of the element at this depth.
+#: The texts of deeper elements lie side by side in the element at this depth. Each keeps its own element's
+#: kind, and its names tell the elements around it (see ``parse_page``).
 DEEPEST = 100
 
 
@@ -33,7 +34,11 @@ class Node(NamedTuple):
 
 
 def parse_page(source: str | None) -> Node:
-    """The tree of a page's blocks; inline markup only adds to the text of its block."""
+    """The tree of a page's blocks; inline markup only adds to the text of its block.
+
+    An element's names are its classes and role, its id after a ``#``, and, below the deepest
+    level of the tree, the kinds and names of those around it, each kind after a ``<``.
+    """
     root = Node("html", "", [])
     stack, pieces = [root], []
     source, at = source or "", 0
@@ -43,7 +48,11 @@ def parse_page(source: str | None) -> Node:
             text = " ".join(html.unescape("".join(pieces)).split())
             pieces.clear()
             if text:
-                stack[-1].children.append(Node("#text", "", [], text))
+                found = Node("#text", "", [], text)
+                if len(stack) <= DEEPEST:
+                    stack[-1].children.append(found)
+                else:
+                    stack[DEEPEST - 1].children.append(Node(stack[-1].label, stack[-1].names, [found]))
 
     def close(kinds: tuple[str, ...], scope: frozenset = frozenset()) -> None:
         for depth in range(len(stack) - 1, 0, -1):
@@ -77,11 +86,13 @@ def parse_page(source: str | None) -> Node:
             elif stack[-1].label == "p":
                 stack.pop()
             if name not in _VOID:
-                names = " ".join(value.strip("\"'") for _, value in _ATTRIBUTE.findall(found[3])) if found[3] else ""
+                names = " ".join("#" * (key.lower() == "id") + value.strip("\"'") for key, value in _ATTRIBUTE.findall(found[3]))
+                if len(stack) > DEEPEST:
+                    names = f"{names} <{stack[-1].label} {stack[-1].names}"
                 node = Node(name, names.lower(), [])
-                stack[-1].children.append(node)
                 if len(stack) < DEEPEST:
-                    stack.append(node)
+                    stack[-1].children.append(node)
+                stack.append(node)
     end_text()
     return root
 
