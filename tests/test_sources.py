@@ -13,10 +13,12 @@ from tiffin.operators import lines
 from tiffin.plans import jobs, reports
 from tiffin.schemas import ORDER_DOCS
 from tiffin.sources import documents, ingest
+from tiffin.sources.documents import tolerant_scan
 from tiffin.sources.line_table import read_line_table, write_line_table
 from tiffin.sources.reports import publish_report, read_report
 from tiffin.sources.store import (OwnVersions, append_rows, latest_version, read_batches, write_batch_once,
                                   write_version)
+from tiffin.sources.tables import read_table
 
 UTC = dt.timezone.utc
 
@@ -175,3 +177,21 @@ def test_own_versions_keep_only_the_newest(spark, tmp_path):
         keeper.add(path)
     assert [os.path.isdir(p) for p in paths] == [False, False, True, True]
     assert latest_version(spark, root) == paths[-1]
+
+
+@pytest.mark.parametrize("at", [0.2, 0.5, 0.8])
+def test_tolerant_scan_of_a_damaged_page(spark, tiny_dir, tmp_path, at):
+    read_table(spark, tiny_dir, "order_docs").coalesce(1).write.parquet(str(tmp_path / "store"))
+    (part,) = (tmp_path / "store").glob("*.parquet")
+    # Deliberately corrupted in the middle of the data; the footer stays whole.
+    data = bytearray(part.read_bytes())
+    start = int(len(data) * at)
+    data[start:start + 64] = bytes(64)
+    part.write_bytes(data)
+    (tmp_path / "store" / f".{part.name}.crc").unlink()
+    assert tolerant_scan(spark, str(tmp_path / "store")).collect() == []
+
+
+def test_tolerant_scan_of_deeply_nested_json(spark, tmp_path):
+    (tmp_path / "deep.json").write_text("[" * 200_000)
+    assert tolerant_scan(spark, str(tmp_path / "deep.json")).count() == 0

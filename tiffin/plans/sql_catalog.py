@@ -78,6 +78,7 @@ def duckdb_statements() -> dict[str, str]:
         "rating_trend": sql.RATING_TREND_SQL,
         "feedback_words": sql.FEEDBACK_WORDS_SQL,
         "export_feedback": sql.SCAN_FEEDBACK_DOCS_SQL,
+        "stream_low_ratings": sql.LOW_RATING_ALERTS_SQL,
         "dishes_bought_together": sql.DISHES_BOUGHT_TOGETHER_SQL,
         "cart_suggestions": sql.CART_SUGGESTIONS_SQL,
         "repeat_customers": sql.REPEAT_CUSTOMERS_SQL,

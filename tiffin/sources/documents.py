@@ -67,7 +67,7 @@ def _json_text(spark: SparkSession, path: str, schema: T.StructType, by_line: bo
             for text in batch["value"]:
                 try:
                     yield pd.DataFrame({"document": json_documents(text)}, dtype=object)
-                except ValueError:
+                except (ValueError, RecursionError):
                     yield pd.DataFrame({"document": [None]}, dtype=object)
 
     corrupt = "_corrupt_record"
@@ -112,15 +112,18 @@ def tolerant_scan(spark: SparkSession, path: str, schema: T.StructType = ORDER_D
     """Scan a store so that a missing, empty or broken one gives an empty typed table.
 
     A store that is broken anywhere cannot be trusted in part: text after a JSON array,
-    a malformed document or an unreadable Parquet footer makes the whole result empty.
-    JSON is checked by a one-row aggregate joined back lazily; Parquet footers are read
-    once, by a distributed job, before the scan. Reading never creates or changes a file.
+    a malformed document or a damaged Parquet file makes the whole result empty.
+    JSON is checked by a one-row aggregate joined back lazily; Parquet files are decoded
+    once, by a distributed job, before the scan, as damage may lie in any page. Reading
+    never creates or changes a file.
     """
     fmt = _format(path, fmt)
     try:
         if fmt == "parquet":
             spark.read.option("mergeSchema", True).parquet(path)
-            return spark.read.schema(schema).parquet(path)
+            docs = spark.read.schema(schema).option("parquet.page.verify-checksum.enabled", True).parquet(path)
+            docs.agg(F.bit_xor(F.xxhash64(*schema.fieldNames()))).collect()
+            return docs
         rows = _json_text(spark, path, schema, by_line=fmt == "jsonl")
     except (PySparkException, Py4JJavaError):
         return empty_frame(spark, schema)

@@ -21,6 +21,7 @@ from tiffin.session import fresh_work_path
 from tiffin.sources.reports import read_report
 from tiffin.sources.store import latest_version, read_batches
 from tiffin.sources.tables import read_table
+from tiffin.streaming.alerts import ALERTS, start_low_ratings
 from tiffin.streaming.carts import current_carts, start_cart_state
 from tiffin.streaming.feedback import start_feedback_stats
 from tiffin.streaming.intake import STATUSES, start_chat_routing, start_signup_validation
@@ -99,6 +100,14 @@ def stream_chat_routing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{home}/routed")
 
 
+def stream_low_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts about low ratings with the order behind each, after both streams are consumed."""
+    home = fresh_work_path(spark, "stream_low_ratings")
+    run(start_low_ratings(stream_table(spark, tables_dir, "feedback_docs"), stream_table(spark, tables_dir, "order_docs"),
+                          f"{home}/alerts", f"{home}/checkpoint"))
+    return read_batches(spark, f"{home}/alerts", ALERTS)
+
+
 def stream_signup_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signup statuses decided batch by batch against the accounts."""
     home = fresh_work_path(spark, "stream_signup_validation")
