@@ -82,6 +82,15 @@ def test_large_group_of_copies_near_the_limit_equals_brute_force(spark, length):
     check_groups(spark, texts)
 
 
+def test_texts_from_one_template_equal_brute_force(spark):
+    rng = random.Random(8)
+    template, shared, texts = words(rng, 120), [words(rng, 12) for _ in range(6)], []
+    for i in range(150):
+        own = " ".join(f"own{i}x{j}" for j in range(rng.randrange(5, 60)))
+        texts.append(" ".join([template, *rng.sample(shared, rng.randrange(3)), own]))
+    check_groups(spark, texts)
+
+
 def check_groups(spark, texts):
     sets, group = [shingles(t) for t in texts], list(range(len(texts)))
     for a, b in itertools.combinations(range(len(texts)), 2):

@@ -72,6 +72,12 @@ def _whole_sets(texts: DataFrame, width: int) -> DataFrame:
     return texts.select("id", "text").mapInArrow(explode, "id bigint, n bigint, value bigint")
 
 
+def _sorted_join(lists: DataFrame, other: DataFrame, on: str | list[str]) -> DataFrame:
+    """Join inverted lists without a broadcast: written lists repeat few values and shrink to files
+    far smaller than their rows, which Spark would take for small tables."""
+    return lists.hint("merge").join(other, on)
+
+
 def _rare_values(values: DataFrame, similarity: float, size: int) -> DataFrame:
     """The inverted lists (value, id, n, left, centre): each class under its rarest retained values.
 
@@ -88,7 +94,7 @@ def _rare_values(values: DataFrame, similarity: float, size: int) -> DataFrame:
     whole = F.col("n") / similarity
     spread = F.sqrt(size * similarity * (1 - similarity) * F.greatest(whole - size, F.lit(0)) / whole)
     need = F.greatest(F.ceil(kept * similarity - MARGIN * spread - 1e-6), F.lit(1))
-    lists = (values.join(common, "value").groupBy("id", "n")
+    lists = (_sorted_join(values, common, "value").groupBy("id", "n")
              .agg(F.sort_array(F.collect_list(F.struct("held_by", "value"))).alias("held"),
                   F.sum(F.log("held_by")).alias("centre"))
              .withColumn("centre", F.col("centre") / kept)
@@ -142,17 +148,29 @@ def _mixed_lists(lists: DataFrame, groups: DataFrame) -> DataFrame:
         "value", "id", "n", "left", F.coalesce("component", "id").alias("group"))
     shares = members.groupBy("value", "group").agg(F.count("*").alias("members"))
     largest = shares.groupBy("value").agg(F.max(F.struct("members", "group")).alias("top"), F.count("*").alias("groups"))
-    return members.join(largest.where("groups > 1"), "value").select(
+    return _sorted_join(members, largest.where("groups > 1"), "value").select(
         "value", "id", "n", "left", "group", (F.col("top.group") == F.col("group")).alias("in_largest"))
 
 
 def _across(lists: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of classes from different groups that may be linked, from lists of whole sets."""
+    """Pairs of classes from different groups that may be linked, from lists of whole sets.
+
+    Whether two members may be linked depends on their sizes and on how much each has left.
+    So the sizes found in a list are compared first, and a pair of sizes then meets only the
+    members with enough left. Texts that share most of a template, but too little of it to be
+    linked, are told apart by their sizes and never paired.
+    """
+    sizes = lists.groupBy("value", "n").agg(F.max("left").alias("left"))
+    others = sizes.select("value", F.col("n").alias("other_n"), F.col("left").alias("other_left"))
+    need = _least_shared(F.col("n"), F.col("other_n"), similarity, WHOLE)
+    fitting = _sorted_join(sizes, others, "value").where(_may_link(similarity, WHOLE)).select("value", "n", "other_n", need.alias("need"))
     rest = lists.where("not in_largest").select(
-        F.col("value").alias("other_value"), F.col("id").alias("other"), F.col("n").alias("other_n"),
-        F.col("left").alias("other_left"), F.col("group").alias("other_group"))
-    return (lists.join(rest, (F.col("value") == F.col("other_value")) & (F.col("group") != F.col("other_group"))
-                       & _may_link(similarity, WHOLE) & (F.col("in_largest") | (F.col("id") < F.col("other"))))
+        "value", F.col("n").alias("other_n"), F.col("id").alias("other"), F.col("left").alias("other_left"),
+        F.col("group").alias("other_group"))
+    enough = _sorted_join(lists, fitting, ["value", "n"]).where("left >= need")
+    return (_sorted_join(enough, rest, ["value", "other_n"])
+            .where((F.col("other_left") >= F.col("need")) & (F.col("group") != F.col("other_group"))
+                   & (F.col("in_largest") | (F.col("id") < F.col("other"))))
             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
 
 
@@ -182,7 +200,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.75, width: int =
     leaders = lists.groupBy("value").agg(
         F.max(F.struct("centre", "id", "n", "left")).alias("leader"), F.count("*").alias("members"))
     lists = materialize(
-        lists.join(leaders.where("members > 1"), "value")
+        _sorted_join(lists, leaders.where("members > 1"), "value")
         .select("value", "id", "n", "left", "leader.centre", F.col("leader.id").alias("other"),
                 F.col("leader.n").alias("other_n"), F.col("leader.left").alias("other_left")), "lists")
     texts = materialize(
