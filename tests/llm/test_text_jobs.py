@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tiffin.llm import chat_format as chats
+from tiffin.llm import chat_format as chats, top_k
 from tiffin.llm.contamination import find_leaks
 from tiffin.llm.language_model import score_texts
 from tiffin.llm.near_duplicates import near_duplicates
@@ -174,6 +174,16 @@ def test_top_k_equals_brute_force(spark):
     assert sorted(map(tuple, found)) == want
 
 
+def test_top_k_of_many_small_tiles_and_a_row_without_id(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "TILE_BYTES", 1 << 10)
+    rows = [(i, [float(i * 7919 % 101), float(i % 3)]) for i in range(3000)] + [(None, [1.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = exact_top_k(table, table.where("vec_id < 200 OR vec_id IS NULL"), 3)
+    assert found.count() == 9000
+    want = sorted((-(2999 * 7919 % 101 * (i * 7919 % 101) + 2999 % 3 * (i % 3)), i) for i in range(200))[:3]
+    assert [(-r["score"], r["vec_id"]) for r in found.where("query_id = 2999").orderBy("rank").collect()] == want
+
+
 def test_text_probabilities(spark):
     rng = random.Random(11)
     texts = [words(rng, 300) for _ in range(200)] + [None, "", "Never seen"]

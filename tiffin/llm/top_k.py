@@ -1,8 +1,9 @@
-"""Exact top-k search over integer vectors by distributed histogram selection.
+"""Exact top-k search over integer vectors by blocked matrix products.
 
-Every query meets every candidate, block by block. Histograms of the scores, refined from
-coarse to single values, locate each query's k-th best score over all blocks; a last pass
-then returns only what lies above it, and the ties on it with the smallest ids.
+Every query meets every candidate. Both travel as small matrices: candidates are dealt into
+groups, queries into blocks, and each group is multiplied with each block in a task of its own,
+which passes on only every query's k best of the group. A block holds many queries, so that
+candidates are seldom sent out more than once.
 """
 
 from __future__ import annotations
@@ -11,21 +12,21 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tiffin.session import materialize
-
-QUERY_BLOCK = 1024
-CANDIDATE_BLOCK = 2048
-DIGIT_BITS = 12
+#: Bytes of the vectors in one row, in one block of queries and in one group of candidates.
+TILE_BYTES, BLOCK_BYTES, GROUP_BYTES = 1 << 18, 1 << 23, 1 << 25
+#: Scores looked at together.
+SCORES = 1 << 21
 _LONG = 1 << 63
 
 
-def _matrix(vectors: list) -> np.ndarray:
+def _matrix(vectors: pa.Array) -> np.ndarray:
     """Vectors as rows; shorter ones count as ending in zeros."""
-    out = np.zeros((len(vectors), max(map(len, vectors), default=0)))
-    for row, vector in zip(out, vectors):
-        row[:len(vector)] = vector
+    lengths = pc.list_value_length(vectors).to_numpy(zero_copy_only=False)
+    out = np.zeros((len(lengths), lengths.max(initial=0)))
+    out[np.arange(out.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
     return out
 
 
@@ -52,99 +53,103 @@ def integer_vectors(vectors: DataFrame, scale: int = 1024) -> DataFrame:
     return vectors.where(F.coalesce(usable, F.lit(False))).select(F.col("vec_id").cast("bigint"), whole.alias("vector"))
 
 
-def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` candidates with the highest inner product for every query.
-
-    Both tables have vec_id and vector (whole numbers as doubles). A query's own id is no
-    candidate of it. Ties go to the smaller vec_id. Returns query_id, rank (from 1), vec_id
-    and score; a query without candidates has no rows. Scores beyond 64 bits are held at
-    the limit.
-    """
-    spark = queries.sparkSession
-    salts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    n_queries = queries.count()
-    widest = candidates.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).first()[0] or 0.0
-    blocks = max(1, math.ceil(n_queries / QUERY_BLOCK))
-    asked = (queries.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"))
-             .agg(F.collect_list(F.struct("vec_id", "vector")).alias("asked")))
+class _Best:
+    """The k best candidates so far of every query in a block: highest scores first, then smallest ids."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
+        self.ids, self.vectors, self.k = ids, vectors, k
+        self.held, self.waiting, self.n_waiting = [np.zeros(0, np.int64)] * 3, [], 0
+        # The k-th best, which others must beat.
+        self.low = np.full(len(ids), -_LONG, np.int64)
+        self.last = np.full(len(ids), _LONG - 1, np.int64)
+
+    def meet(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        # The first candidates are all among the best so far, so only few are looked at together.
+        start, size = 0, len(ids) if len(self.held[0]) else 4 * self.k
+        while start < len(ids):
+            part = slice(start, start + max(1, min(size, SCORES // len(self.ids))))
+            scores = inner_products(self.vectors, vectors[part])
+            query, at = np.nonzero(scores >= self.low[:, None])
+            score, found = scores[query, at], ids[part][at]
+            new = (found != self.ids[query]) & ((score > self.low[query]) | (found < self.last[query]))
+            self.waiting.append([query[new], score[new], found[new]])
+            self.n_waiting += int(new.sum())
+            if self.n_waiting > len(self.held[0]):
+                self.sort_in()
+            start, size = part.stop, 2 * size
+
+    def sort_in(self) -> None:
+        query, score, found = map(np.concatenate, zip(self.held, *self.waiting))
+        order = np.lexsort((found, -score, query))
+        query, score, found = query[order], score[order], found[order]
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        self.held, self.waiting, self.n_waiting = [x[place < self.k] for x in (query, score, found)], [], 0
+        full = place == self.k - 1
+        self.low[query[full]], self.last[query[full]] = score[full], found[full]
+
+
+def _tiles(vectors: DataFrame) -> DataFrame:
+    """Vectors (vec_id, vector) as matrices, in single precision where that holds them exactly."""
 
     def pack(batches):
         for batch in batches:
-            for start in range(0, batch.num_rows, CANDIDATE_BLOCK):
-                ids, vectors = (batch.slice(start, CANDIDATE_BLOCK).column(i).to_pylist() for i in (0, 1))
+            step = max(1, TILE_BYTES // (8 * max(1, pc.max(pc.list_value_length(batch.column(1))).as_py() or 0)))
+            for start in range(0, batch.num_rows, step):
+                ids, vectors = (column.slice(start, step) for column in batch.columns)
                 matrix = _matrix(vectors)
+                single = matrix.astype(np.float32)
+                exact = bool((single == matrix).all())
                 yield pa.RecordBatch.from_pydict({
-                    "salt": pa.array([ids[0] % salts], pa.int32()), "ids": pa.array([ids], pa.list_(pa.int64())),
-                    "width": pa.array([matrix.shape[1]], pa.int32()), "matrix": [matrix.tobytes()]})
-
-    packed = (candidates.select("vec_id", "vector")
-              .mapInArrow(pack, "salt int, ids array<bigint>, width int, matrix binary")
-              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-
-    def scored(limits: DataFrame | None, scan, schema: str) -> DataFrame:
-        """Apply scan(query id, its limits, scores, candidate ids) to every query in every pair of blocks."""
-        side = asked if limits is None else asked.join(
-            limits.groupBy("block").agg(F.collect_list(F.struct("query_id", "low", "above")).alias("limits")), "block")
-        side = side.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        if limits is None:
-            side = side.withColumn("limits", F.lit(None).cast("array<struct<query_id:bigint,low:bigint,above:bigint>>"))
-        pairs = packed.join(side, ["block", "salt"]).select("block", "asked", "limits", "ids", "width", "matrix")
-
-        def run(batches):
-            for batch in batches:
-                for i in range(batch.num_rows):
-                    row = {n: batch.column(n)[i].as_py() for n in batch.schema.names}
-                    ids = np.array(row["ids"], np.int64)
-                    other = np.frombuffer(row["matrix"]).reshape(len(ids), row["width"])
-                    scores = inner_products(_matrix([a["vector"] for a in row["asked"]]), other)
-                    known = {x["query_id"]: x for x in row["limits"] or []}
-                    found = []
-                    for a, line in zip(row["asked"], scores):
-                        if row["limits"] is None or a["vec_id"] in known:
-                            mine = ids != a["vec_id"]
-                            found += [(row["block"], a["vec_id"], *x)
-                                      for x in scan(known.get(a["vec_id"]), line[mine], ids[mine])]
-                    columns = list(zip(*found)) or [[]] * 4
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
-                        names=["block", "query_id", *schema.split()])
-
-        return pairs.mapInArrow(run, "block int, query_id bigint, {} bigint, {} bigint".format(*schema.split()))
-
-    def histogram(shift: int, last: int | None):
-        """Counts of the highest scores by their digits above ``shift``, down to the k-th of the block."""
-        def scan(limit, scores, _):
-            if limit is not None:
-                scores = scores[(scores >> last) == limit["low"]]
-            bins, counts = np.unique(scores >> shift, return_counts=True)
-            bins, counts = bins[::-1], counts[::-1]
-            enough = int(np.searchsorted(np.cumsum(counts), k)) + 1
-            return zip(bins[:enough].tolist(), counts[:enough].tolist())
-        return scan
-
-    limits, last = None, None
-    first = DIGIT_BITS * (max(0, math.ceil(math.log2(widest + 1)) - 1) // DIGIT_BITS)
-    for shift in range(min(first, 60), -1, -DIGIT_BITS):
-        counts = scored(limits, histogram(shift, last), "bin n").groupBy("block", "query_id", "bin").agg(F.sum("n").alias("n"))
-        if limits is not None:
-            counts = counts.join(limits.select("query_id", "above"), "query_id")
-        else:
-            counts = counts.withColumn("above", F.lit(0).cast("bigint"))
-        down = Window.partitionBy("query_id").orderBy(F.desc("bin"))
-        running = counts.withColumn("upto", F.col("above") + F.sum("n").over(down))
-        reached = F.when(F.col("upto") >= k, F.struct(F.col("bin"), (F.col("upto") - F.col("n")).alias("above")))
-        lowest = F.min(F.struct(F.col("bin"), (F.col("upto") - F.col("n")).alias("above")))
-        at = F.coalesce(F.max(reached), lowest)
-        limits = materialize(
-            running.groupBy("block", "query_id").agg(at.alias("at"))
-            .select("block", "query_id", F.col("at.bin").alias("low"), F.col("at.above").alias("above")), "limits")
-        last = shift
-
-    def best(limit, scores, ids):
-        above = scores > limit["low"]
-        ties = np.sort(ids[scores == limit["low"]])[:k]
-        return [*zip(ids[above].tolist(), scores[above].tolist()), *((i, limit["low"]) for i in ties.tolist())]
+                    "ids": pa.array([ids], pa.list_(pa.int64())), "width": pa.array([matrix.shape[1]], pa.int32()),
+                    "single": [exact], "matrix": [(single if exact else matrix).tobytes()]})
+
+    return (vectors.where("vec_id IS NOT NULL").select("vec_id", "vector")
+            .mapInArrow(pack, "ids array<bigint>, width int, single boolean, matrix binary"))
+
 
+def _unpacked(tiles: pa.Table):
+    for ids, width, single, matrix in zip(*(tiles.column(n) for n in ("ids", "width", "single", "matrix"))):
+        ids = ids.values.to_numpy()
+        numbers = np.frombuffer(matrix.as_buffer(), np.float32 if single.as_py() else np.float64)
+        yield ids, numbers.reshape(len(ids), width.as_py()).astype(np.float64)
+
+
+def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` candidates with the highest inner product for every query.
+
+    Both tables have vec_id and vector (whole numbers as doubles); rows without vec_id take no
+    part. A query's own id is no candidate of it. Ties go to the smaller vec_id. Returns
+    query_id, rank (from 1), vec_id and score; a query without candidates has no rows. Scores
+    beyond 64 bits are held at the limit.
+    """
+    size = F.coalesce(F.sum(F.size("vector").cast("bigint") * 8), F.lit(0))
+    asked_bytes, bytes_ = (table.agg(size).first()[0] for table in (queries, candidates))
+    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(1, math.ceil(asked_bytes / BLOCK_BYTES))
+    groups = max(1, math.ceil(bytes_ / GROUP_BYTES), min(math.ceil(tasks / blocks), math.ceil(bytes_ / TILE_BYTES)))
+
+    def dealt(tiles: DataFrame, into: str, parts: int, every: str, others: int) -> DataFrame:
+        """Tiles in turn to one of the parts ``into``, for each of the others in ``every``."""
+        return (tiles.withColumn(into, F.pmod(F.monotonically_increasing_id(), F.lit(parts)).cast("int"))
+                .withColumn(every, F.explode(F.sequence(F.lit(0), F.lit(others - 1)))))
+
+    asked = dealt(_tiles(queries), "block", blocks, "group", groups).withColumn("asked", F.lit(True))
+    met = dealt(_tiles(candidates), "group", groups, "block", blocks).withColumn("asked", F.lit(False))
+
+    def search(tiles: pa.Table) -> pa.Table:
+        is_asked = tiles.column("asked")
+        block, group = list(_unpacked(tiles.filter(is_asked))), tiles.filter(pc.invert(is_asked))
+        width = max((vectors.shape[1] for _, vectors in block), default=0)
+        found = _Best(np.concatenate([np.zeros(0, np.int64), *(ids for ids, _ in block)]),
+                      np.concatenate([np.zeros((0, width)), *(np.pad(v, ((0, 0), (0, width - v.shape[1]))) for _, v in block)]), k)
+        if block:
+            for ids, vectors in _unpacked(group):
+                found.meet(ids, vectors)
+            found.sort_in()
+        query, score, ids = found.held
+        return pa.table({"query_id": found.ids[query], "vec_id": ids, "score": score})
+
+    best = asked.unionByName(met).groupBy("block", "group").applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (scored(limits, best, "vec_id score").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
