@@ -1,136 +1,42 @@
 """Open carts kept current as button presses stream in.
 
-Every line of a cart has a state of its own: its presses since it was last removed or the cart
-checked out, in seq order, so that a late press is applied where it belongs. A press reads and
-writes only its own line's state, however much the cart holds; only a checkout goes through all
-lines of its cart. The state lives in the checkpoint, so restarts resume where they stopped.
-
-Each micro-batch stores the lines that all carts hold after it: those of the batch before,
-with the changed ones replaced.
+The state is a table of the events that a later replay still needs: each cart's last checkout,
+each line's last remove, and the presses since. A press that arrives late is thus applied where
+it belongs. Each micro-batch joins its events to the state of the batch before and stores the new
+state once, under its own number, so restarts resume where they stopped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from tiffin.schemas import MONEY
+from tiffin.operators.carts import cart_state, live_events
+from tiffin.schemas import CART_EVENTS
 from tiffin.sources.store import OwnVersions, committed_batches, read_folders, write_batch_once
 from tiffin.streaming.sources import start
 
-#: The state store that keeps many small states per key.
-STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
-               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-
-CONTENT = T.StructType([
-    T.StructField("cart_id", T.StringType()),
-    T.StructField("line", T.StringType()),
-    T.StructField("quantity", T.LongType()),
-    T.StructField("price", T.StringType()),
-    T.StructField("version", T.LongType()),
-])
-
-
-def replay(presses: list[tuple[int, int, str | None]]) -> tuple[int, str | None]:
-    """Quantity and price of a line after its (seq, step, price) presses in order.
-
-    A dec of an absent line does nothing; the price is that of the add which created the line.
-    """
-    quantity, price = 0, None
-    for _, step, paid in presses:
-        if step > 0 and quantity == 0:
-            price = paid
-        quantity = max(0, quantity + step)
-    return quantity, price
-
-
-class CartLines(StatefulProcessor):
-    """Per cart: the seq of its last checkout, and each line's last removal and presses since."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.checkout = handle.getValueState("checkout", "seq bigint, version bigint")
-        self.lines = handle.getMapState(
-            "lines", "line string", "removed bigint, seqs array<bigint>, steps array<int>, prices array<string>")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        (cart_id,) = key
-        events = pd.concat(list(rows), ignore_index=True)
-        cut, version = self.checkout.get() if self.checkout.exists() else (-1, 0)
-        checkouts = events.loc[events["action"] == "checkout", "seq"]
-        emptied = len(checkouts) > 0 and int(checkouts.max()) > cut
-        cut = int(checkouts.max()) if emptied else cut
-        self.checkout.update((cut, version + 1))
-        changed = dict(list(events[events["action"] != "checkout"].groupby("line")))
-        others = [line for (line,) in self.lines.keys() if line not in changed] if emptied else []
-        found = []
-        for line in [*changed, *others]:
-            quantity, price = self._update(line, changed.get(line), cut)
-            found.append((cart_id, line, quantity, price, version + 1))
-        yield pd.DataFrame(found, columns=[f.name for f in CONTENT.fields])
-
-    def _update(self, line: str, events: pd.DataFrame | None, cut: int) -> tuple[int, str | None]:
-        removed, presses = -1, {}
-        if self.lines.containsKey((line,)):
-            removed, seqs, steps, prices = self.lines.getValue((line,))
-            presses = {s: (s, step, price) for s, step, price in zip(seqs, steps, prices)}
-        if events is not None:
-            for seq, action, price in zip(events["seq"], events["action"], events["price"]):
-                if action == "remove":
-                    removed = max(removed, int(seq))
-                else:
-                    presses[int(seq)] = (int(seq), 1 if action == "add" else -1, None if pd.isna(price) else str(price))
-        held = sorted(p for s, p in presses.items() if s > max(cut, removed))
-        if held or removed > cut:
-            seqs, steps, prices = (list(c) for c in zip(*held)) if held else ([], [], [])
-            self.lines.updateValue((line,), (removed, seqs, steps, prices))
-        elif self.lines.containsKey((line,)):
-            self.lines.removeKey((line,))
-        return replay(held)
-
-    def close(self) -> None:
-        pass
+LIVE_EVENTS = T.StructType([CART_EVENTS[name] for name in ("cart_id", "seq", "action", "name", "price")])
 
 
 def start_cart_state(events: DataFrame, snapshots: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
-    """Keep what every cart holds current; the result is stored once per batch."""
+    """Keep what every cart holds current; the state is stored once per batch."""
     spark = events.sparkSession
-    # A line is known by its name, marked so that a missing name has a text of its own.
-    line = F.coalesce(F.concat(F.lit("="), "name"), F.lit(""))
-    updates = (events.select("cart_id", "seq", "action", line.alias("line"), F.col("price").cast("string").alias("price"))
-               .groupBy("cart_id").transformWithStateInPandas(CartLines(), CONTENT, "Update", "None"))
     kept = OwnVersions(spark)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         done = committed_batches(spark, snapshots)
         before = [path for name, path in done.items() if int(name) < batch_id][-1:]
-        newest = batch.groupBy("cart_id", "line").agg(F.max_by(F.struct("quantity", "price", "version"), "version").alias("now"))
-        newest = newest.select("cart_id", "line", "now.*").persist()
-        try:
-            same = read_folders(spark, snapshots, before, CONTENT).join(newest, ["cart_id", "line"], "left_anti")
-            if write_batch_once(same.unionByName(newest.filter("quantity > 0")), snapshots, batch_id):
-                kept.add(committed_batches(spark, snapshots)[f"{batch_id:012d}"])
-        finally:
-            newest.unpersist()
+        known = read_folders(spark, snapshots, before, LIVE_EVENTS).unionByName(batch.select(*LIVE_EVENTS.names))
+        if write_batch_once(live_events(known), snapshots, batch_id):
+            kept.add(committed_batches(spark, snapshots)[f"{batch_id:012d}"])
 
-    name, store_class = STATE_STORE
-    earlier = spark.conf.get(name, None)
-    spark.conf.set(name, store_class)
-    try:
-        return start(updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-                     .foreachBatch(store), trigger)
-    finally:
-        spark.conf.unset(name) if earlier is None else spark.conf.set(name, earlier)
+    return start(events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store), trigger)
 
 
 def current_carts(spark: SparkSession, snapshots: str) -> DataFrame:
     """What every open cart holds after the last stored batch, one row per line."""
     newest = list(committed_batches(spark, snapshots).values())[-1:]
-    name = F.when(F.col("line") != "", F.substring("line", 2, 1 << 30))
-    return read_folders(spark, snapshots, newest, CONTENT).select(
-        "cart_id", name.alias("name"), "quantity", F.col("price").cast(MONEY).alias("price"))
+    return cart_state(read_folders(spark, snapshots, newest, LIVE_EVENTS))
