@@ -12,7 +12,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tiffin.llm import chat_format as chats, top_k
+from tiffin import session
+from tiffin.llm import chat_format as chats, language_model, top_k
 from tiffin.llm.contamination import find_leaks
 from tiffin.llm.language_model import score_texts
 from tiffin.llm.near_duplicates import near_duplicates
@@ -184,6 +185,21 @@ def test_top_k_of_many_small_tiles_and_a_row_without_id(spark, monkeypatch):
     assert [(-r["score"], r["vec_id"]) for r in found.where("query_id = 2999").orderBy("rank").collect()] == want
 
 
+def test_chunks_of_texts_are_not_read_together(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 100)
+    kept = {}
+
+    def materialize(df, name, **options):
+        kept[name] = session.materialize(df, name, **options)
+        return kept[name]
+
+    monkeypatch.setattr(language_model, "materialize", materialize)
+    texts = docs_of(spark, ["one two three four five"] * 40).coalesce(1)
+    assert score_texts(texts, F.lit(True)).where("n_known = 6").count() == 40
+    chunks = kept["chunks"]
+    assert len(chunks.inputFiles()) == chunks.count() > 1
+
+
 def test_text_probabilities(spark):
     rng = random.Random(11)
     texts = [words(rng, 300) for _ in range(200)] + [None, "", "Never seen"]

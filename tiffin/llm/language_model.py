@@ -111,9 +111,12 @@ def _chunk(part: pa.RecordBatch, number: int) -> pa.RecordBatch:
     ending = np.insert(ending, first[1:], 0)
     lengths = np.diff(first) + 1
     learned = np.array(part.column(2).to_pylist(), bool)
-    hashes, at, numbered = np.unique(words, return_index=True, return_inverse=True)
-    numbered = numbered.astype(np.uint32)
+    coded = pa.array(words.view(np.int64)).dictionary_encode()
     del words
+    hashes, numbered = coded.dictionary.to_numpy().view(np.uint64), coded.indices.to_numpy()
+    # Of all places of a word the first is written last, and stays.
+    at = np.empty(len(hashes), np.uint32)
+    at[numbered[::-1]] = np.arange(len(numbered), dtype=np.uint32)[::-1]
     counts = np.bincount(numbered[np.repeat(learned, lengths)], minlength=len(hashes))
     # Common words get small numbers, which keeps the stored bytes few.
     by_count = np.argsort(-np.bincount(numbered), kind="stable")
@@ -121,10 +124,9 @@ def _chunk(part: pa.RecordBatch, number: int) -> pa.RecordBatch:
     new_number[by_count] = np.arange(len(by_count))
     hashes, at, counts, numbered = hashes[by_count], at[by_count], counts[by_count], new_number[numbered]
     place = at - np.searchsorted(np.cumsum(lengths), at, "right")
-    raw = data.tobytes()
-    real = hashes != _END
-    spans = [(starts[p].tolist(), ends[p].tolist()) for p in (place[real & (counts > 0)], place[real & (counts == 0)])]
-    seen, unseen = ([raw[a:b] for a, b in zip(*s)] for s in spans)
+    raw, real = memoryview(data), hashes != _END
+    seen, unseen = ([bytes(raw[a:b]) for a, b in zip(starts[p], ends[p])]
+                    for p in (place[real & (counts > 0)], place[real & (counts == 0)]))
     runs, run_counts = np.unique(_letter_runs(seen), return_counts=True)
     return pa.RecordBatch.from_pydict({
         "chunk": pa.array([number], pa.int64()), "doc_ids": pa.array([part.column(0)], pa.list_(pa.int64())),
@@ -337,7 +339,8 @@ def score_texts(documents: DataFrame, learned: Column) -> DataFrame:
     documents every word is spelled.
     """
     rows = documents.select(F.col("doc_id").cast("bigint"), "text", F.coalesce(learned, F.lit(False)))
-    chunks = materialize(_chunks(rows), "chunks")
+    # Rows of one file are held in memory together, and a chunk is large.
+    chunks = materialize(_chunks(rows), "chunks", maxRecordsPerFile=1)
     counts = chunks.select(F.inline(F.arrays_zip("hashes", "endings", "counts"))).where("counts > 0")
     counts = materialize(counts.groupBy(F.col("hashes").alias("hash")).agg(
         F.sum("counts").alias("n"), F.first("endings").alias("ending")), "counts")

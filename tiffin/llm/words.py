@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 18
 
 _random = np.random.default_rng(20240607)
 _POSITION = _random.integers(0, 1 << 63, 1 << 12, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -46,11 +46,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end (exclusive) of every word in the texts' bytes."""
     inner = ~_SPACE[data]
-    before, after = np.zeros(len(data), bool), np.zeros(len(data), bool)
-    before[1:], after[:-1] = inner[:-1], inner[1:]
-    before[bounds[:-1][bounds[:-1] < len(data)]] = False
-    after[bounds[1:][bounds[1:] > 0] - 1] = False
-    return np.flatnonzero(inner & ~before), np.flatnonzero(inner & ~after) + 1
+    beside = np.zeros(len(data), bool)
+    beside[1:] = inner[:-1]
+    beside[bounds[:-1][bounds[:-1] < len(data)]] = False
+    starts = np.flatnonzero(inner > beside)
+    beside[:-1], beside[-1:] = inner[1:], False
+    beside[bounds[1:][bounds[1:] > 0] - 1] = False
+    ends = np.flatnonzero(inner > beside)
+    ends += 1
+    return starts, ends
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
