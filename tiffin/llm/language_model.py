@@ -118,8 +118,8 @@ def _chunk(part: pa.RecordBatch, number: int) -> pa.RecordBatch:
     at = np.empty(len(hashes), np.uint32)
     at[numbered[::-1]] = np.arange(len(numbered), dtype=np.uint32)[::-1]
     counts = np.bincount(numbered[np.repeat(learned, lengths)], minlength=len(hashes))
-    # Common words get small numbers, which keeps the stored bytes few.
-    by_count = np.argsort(-np.bincount(numbered), kind="stable")
+    # Common words get small numbers, and equally common ones stand in order: both keep the stored bytes few.
+    by_count = np.lexsort((hashes, -np.bincount(numbered)))
     new_number = np.empty(len(by_count), np.uint32)
     new_number[by_count] = np.arange(len(by_count))
     hashes, at, counts, numbered = hashes[by_count], at[by_count], counts[by_count], new_number[numbered]
