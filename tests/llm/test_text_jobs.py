@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tiffin import session
-from tiffin.llm import chat_format as chats, language_model, top_k
+from tiffin.llm import chat_format as chats, language_model, token_codes, top_k
 from tiffin.llm.contamination import find_leaks
 from tiffin.llm.language_model import score_texts
 from tiffin.llm.near_duplicates import near_duplicates
@@ -283,6 +283,15 @@ def test_stored_tokens_equal_plain_encoding(spark, tmp_path):
         start += len(ids)
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
+def test_words_are_encoded_apart_from_punctuation():
+    tokenizer = token_codes.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["stone stone% (stone)*** stone/stone", "it's don't. <|endoftext|>Stone"]
+    for text, ids in zip(texts, tokenizer.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+    assert [word for word in tokenizer.known if b"stone" in word] == [b"stone"]
+
+
 def test_page_texts(spark):
     page = ("<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><a>Home</a></nav><div class='cookie-notice'>"
             "We use cookies</div>{}<footer>x</footer></body></html>")

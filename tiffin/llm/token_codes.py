@@ -13,24 +13,26 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 END_ID = 1
 SEGMENT_TOKENS = 1 << 20
 CACHED_WORDS = 600_000
-TOGETHER_BYTES = 1 << 20
+TOGETHER_CHARS = 1 << 22
 _RANK_BITS = 512
 _MAGIC = b"DAC1"
-_LETTERS = re.compile(rb"[a-z]+").fullmatch
-#: A word between brackets, quotation marks and sentence marks.
-_INNER = re.compile(rb"""([("\[]*)([A-Za-z0-9](?:.*[A-Za-z0-9])?)([)"\].,;:!?]*)""", re.DOTALL).fullmatch
+#: Where a letter or digit meets a punctuation mark. An apostrophe may belong to the letters after it.
+_MARKS = r"[!-&(-/:;=?@\[-`{}~]"
+_BORDERS = (f"([A-Za-z0-9])({_MARKS})", f"({_MARKS})([A-Za-z0-9])")
 
 SEGMENTS = ("part int, segment int, first_token bigint, tokens bigint, "
             "doc_ids array<bigint>, lengths array<bigint>, codes binary")
@@ -117,11 +119,14 @@ class WordTokenizer:
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _learn(self, words: set[bytes]) -> None:
+    def _learn(self, words: list[bytes]) -> None:
         # A run of a-z is one piece that no normalization changes, so the model alone encodes it.
-        for word in filter(_LETTERS, words):
-            self.known[word] = np.array([t.id for t in self.model.tokenize(word.decode())], "<u4").tobytes()
-        rest = [w for w in words if w not in self.known]
+        rest = []
+        for word in words:
+            if word.isalpha() and word.islower():
+                self.known[word] = array("I", [t.id for t in self.model.tokenize(word.decode())]).tobytes()
+            else:
+                rest.append(word)
         plain = [w for w in rest if self.mark.encode() not in w]
         groups = [plain[i:i + 50] for i in range(0, len(plain), 50)]
         mark = f" {self.mark} ".encode()
@@ -135,45 +140,48 @@ class WordTokenizer:
         for word in set(rest).difference(plain):
             self.known[word] = np.array(self._ids(word.decode()), "<u4").tobytes()
 
-    def _recall(self, words: set[bytes]) -> None:
-        """Make words known: from the older generation, from their parts, or by encoding them."""
-        parts = {}
-        for word in words:
-            if word in self.older:
-                self.known[word] = self.older[word]
-            else:
-                found = _INNER(word)
-                parts[word] = [part for part in found.groups() if part] if found else [word]
-        new = {part for held in parts.values() for part in held if part not in self.known}
-        self.known.update((part, self.older[part]) for part in new if part in self.older)
-        self._learn(new.difference(self.older))
-        for word, held in parts.items():
-            self.known[word] = b"".join(map(self.known.__getitem__, held))
+    def _split(self, texts: list[str | None]) -> pa.ListArray:
+        """Each text's words, cut where a letter or digit meets a punctuation mark."""
+        texts = pc.fill_null(pa.array(texts, pa.string()), "")
+        cut = pc.ascii_lower(texts) if self.ignores_case else texts
+        for border in _BORDERS:
+            cut = pc.replace_substring_regex(cut, border, r"\1 \2")
+        # Special tokens such as <|endoftext|> are known whole and in one case only.
+        return pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, cut))
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers (null: none).
 
-        New words are encoded together for about ``TOGETHER_BYTES`` of text.
+        About ``TOGETHER_CHARS`` of text are encoded together, each different word once.
         """
         held, size = [], 0
         for text in texts:
-            data = (text or "").encode()
-            # Special tokens such as <|endoftext|> are known in one case only.
-            held.append((data.lower() if self.ignores_case and b"<|" not in data else data).split())
-            size += len(data)
-            if size >= TOGETHER_BYTES:
+            held.append(text)
+            size += len(text or "")
+            if size >= TOGETHER_CHARS:
                 yield from self._encode(held)
                 held, size = [], 0
         yield from self._encode(held)
 
-    def _encode(self, texts: list[list[bytes]]) -> Iterator[bytes]:
+    def _encode(self, texts: list[str | None]) -> Iterator[bytes]:
         if len(self.known) >= CACHED_WORDS:
             self.known, self.older = {}, self.known
-        new = set().union(*texts).difference(self.known)
-        if new:
-            self._recall(new)
-        for words in texts:
-            yield b"".join(map(self.known.__getitem__, words))
+        words = self._split(texts)
+        coded = words.flatten().cast(pa.binary()).dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        new = [word for word in distinct if word not in self.known]
+        self.known.update([(word, self.older[word]) for word in new if word in self.older])
+        self._learn([word for word in new if word not in self.known])
+        ids = [self.known[word] for word in distinct]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        begins, at = np.cumsum(sizes) - sizes, coded.indices.to_numpy()
+        counts = sizes[at]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        places = np.repeat(begins[at] - ends[:-1], counts) + np.arange(ends[-1])
+        data = np.frombuffer(b"".join(ids), "<u4")[places].tobytes()
+        bounds = (4 * ends[words.offsets.to_numpy()]).tolist()
+        for start, end in zip(bounds[:-1], bounds[1:]):
+            yield data[start:end]
 
 
 @functools.cache
