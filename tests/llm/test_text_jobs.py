@@ -292,6 +292,14 @@ def test_words_are_encoded_apart_from_punctuation():
     assert [word for word in tokenizer.known if b"stone" in word] == [b"stone"]
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
+def test_old_words_are_forgotten():
+    tokenizer = token_codes.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for text in (" ".join(f"{i:x}" for i in range(200_000)), "new"):
+        list(tokenizer.encode([text]))
+    assert list(tokenizer.known) == [b"new"]
+
+
 def test_page_texts(spark):
     page = ("<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><a>Home</a></nav><div class='cookie-notice'>"
             "We use cookies</div>{}<footer>x</footer></body></html>")

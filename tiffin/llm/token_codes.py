@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 END_ID = 1
 SEGMENT_TOKENS = 1 << 20
-CACHED_WORDS = 600_000
+CACHED_WORDS = 200_000
 TOGETHER_CHARS = 1 << 22
 _RANK_BITS = 512
 _MAGIC = b"DAC1"
