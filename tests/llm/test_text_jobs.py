@@ -185,6 +185,16 @@ def test_top_k_of_many_small_tiles_and_a_row_without_id(spark, monkeypatch):
     assert [(-r["score"], r["vec_id"]) for r in found.where("query_id = 2999").orderBy("rank").collect()] == want
 
 
+def test_context_counts_are_added_up_in_blocks(spark, monkeypatch):
+    count, found = language_model._count_bits, []
+    monkeypatch.setattr(language_model, "_count_bits", lambda *args: found.append(count(*args)) or found[0])
+    score_texts(docs_of(spark, ["one two three two", "two one", "held out"]), F.col("doc_id") < 2)
+    blocks = found[0].orderBy("block").toPandas()
+    tables = np.stack(blocks["counts"]).reshape(len(language_model.FIRST_WEIGHTS), -1)
+    # Every bit of a training word's code is counted once in each table.
+    assert len(blocks) == 4096 and len(set(tables.sum(axis=1))) == 1 and tables.sum() > 0
+
+
 def test_chunks_of_texts_are_not_read_together(spark, monkeypatch):
     monkeypatch.setattr(language_model, "CHUNK_BYTES", 100)
     kept = {}

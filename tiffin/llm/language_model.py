@@ -22,9 +22,11 @@ from tiffin.llm.words import span_hashes, text_bytes, text_slices, word_spans
 from tiffin.session import materialize
 
 #: Texts are gathered into chunks of about this size, each with a dictionary of its own.
-CHUNK_BYTES = 1 << 24
+CHUNK_BYTES = 12 << 20
 FREQUENT_WORDS = 4096
 SLOT_BITS = 18
+#: Neighbouring slots whose counts are added up together.
+BLOCK_SLOTS = 1 << 8
 ENDINGS = 256
 #: The most common runs of four letters that spelling knows.
 LETTER_RUNS = 1 << 18
@@ -232,7 +234,10 @@ def _parts(lengths: np.ndarray):
 
 
 def _count_bits(chunks: DataFrame, codes) -> DataFrame:
-    """How often each slot of each context table was followed by a 0 and by a 1, in training documents."""
+    """How often each slot of each context table was followed by a 0 and by a 1, in training documents.
+
+    Every row (block, counts) has the two counts of each of BLOCK_SLOTS neighbouring slots.
+    """
 
     def count(batches):
         tables = np.zeros((len(FIRST_WEIGHTS), 2 << SLOT_BITS), np.int64)
@@ -255,15 +260,20 @@ def _count_bits(chunks: DataFrame, codes) -> DataFrame:
                 for texts, part in _parts(lengths):
                     leaves, own = leaf[words[part]], np.repeat(learned[texts], lengths[texts])
                     add(leaves[own], _contexts(leaves, lengths[texts])[:, own])
-        counts = tables.reshape(-1, 2)
-        used = np.flatnonzero(counts.any(axis=1))
-        for start in range(0, len(used), 1 << 16):
-            part = used[start:start + (1 << 16)]
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), *map(pa.array, counts[part].T)],
-                                             names=["slot", "zeros", "ones"])
+        blocks = tables.reshape(-1, 2 * BLOCK_SLOTS)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(blocks)), pa.int32()), pa.array(map(_pack, blocks), pa.binary())],
+                                         names=["block", "counts"])
+
+    def add_up(batches):
+        sums = {}
+        for batch in batches:
+            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[block] = sums.get(block, 0) + _unpack(counts).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(list(sums.values()), pa.list_(pa.int64()))],
+                                         names=["block", "counts"])
 
-    return chunks.select("lengths", "learned", "words", "hashes", "endings").mapInArrow(
-        count, "slot int, zeros bigint, ones bigint").groupBy("slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
+    counted = chunks.select("lengths", "learned", "words", "hashes", "endings").mapInArrow(count, "block int, counts binary")
+    return counted.repartition("block").mapInArrow(add_up, "block int, counts array<bigint>")
 
 
 def _mixed(votes: np.ndarray, bits: np.ndarray, gates: np.ndarray, text: np.ndarray, weights: np.ndarray,
@@ -356,7 +366,9 @@ def score_texts(documents: DataFrame, learned: Column) -> DataFrame:
     met = met.groupBy("chunk").agg(F.collect_list(F.struct("at", "n")).alias("met"))
     needed = chunks.select("chunk", "doc_ids", "learned", "lengths", "sizes", "words", "hashes", "endings", "counts",
                            "spelled")
-    return needed.join(met, "chunk", "left").mapInArrow(score, SCORES)
+    # With a fixed number of parts Spark does not merge them, so few chunks are sent to Python at once.
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return needed.repartition(parts, "chunk").join(met, "chunk", "left").mapInArrow(score, SCORES)
 
 
 def _fit(chunks: DataFrame, counts: DataFrame) -> LanguageModel:
@@ -377,9 +389,10 @@ def _fit(chunks: DataFrame, counts: DataFrame) -> LanguageModel:
             .orderBy(F.desc("n"), "runs").limit(LETTER_RUNS).toArrow())
     spelling = Spelling(runs.column("runs").to_numpy().astype(np.uint32), runs.column("n").to_numpy())
     found = _count_bits(chunks, spark.sparkContext.broadcast(codes)).toArrow()
-    tables = np.zeros(len(FIRST_WEIGHTS) << SLOT_BITS, np.float32)
-    zeros, ones = (found.column(name).to_numpy() + 0.4 for name in ("zeros", "ones"))
-    tables[found.column("slot").to_numpy()] = np.log(ones / zeros)
+    tables = np.zeros(len(FIRST_WEIGHTS) << SLOT_BITS, np.float32).reshape(-1, BLOCK_SLOTS)
+    for block, counts in zip(found.column("block").to_pylist(), found.column("counts")):
+        zeros, ones = counts.values.to_numpy().reshape(-1, 2).T + 0.4
+        tables[block] = np.log(ones / zeros)
     return LanguageModel(codes, tables.reshape(len(FIRST_WEIGHTS), -1), *rest, total, distinct, spelling)
 
 
