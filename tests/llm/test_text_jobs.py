@@ -9,11 +9,12 @@ import string
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tiffin import session
-from tiffin.llm import chat_format as chats, language_model, token_codes, top_k
+from tiffin.llm import chat_format as chats, language_model, packing, token_codes, top_k
 from tiffin.llm.contamination import find_leaks
 from tiffin.llm.language_model import score_texts
 from tiffin.llm.near_duplicates import near_duplicates
@@ -272,6 +273,39 @@ def test_near_copies_never_share_a_sequence(spark, letters):
     assert len(packed) == 6 and len({r["sequence_id"] for r in packed if r["length"] > 100}) == 3
 
 
+def test_grouping_before_packing_stores_only_texts_that_may_have_near_copies(spark, letters, monkeypatch):
+    stored = []
+
+    def materialize(df, name, **options):
+        stored.append(session.materialize(df, name, **options))
+        return stored[-1]
+
+    monkeypatch.setattr(packing, "materialize", materialize)
+    monkeypatch.setattr("tiffin.llm.near_duplicates.materialize", materialize)
+    alone = [" ".join(f"w{i}x{j}" for j in range(30)) for i in range(20)]
+    docs = in_groups(docs_of(spark, [*alone, "a b c d e f g h", "a b c d e f g h i"]), letters)
+    assert docs.select("cluster").distinct().count() == 21
+    assert sum(table.count() for table in stored if "text" in table.columns) == 2
+
+
+def test_token_counts_equal_encoding(tmp_path, monkeypatch):
+    from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
+
+    vocabulary = [*"\x01abcdeno<|>,.'", "on", "one"]
+    tokenizer = Tokenizer(models.BPE({c: i for i, c in enumerate(vocabulary)}, [("o", "n"), ("on", "e")]))
+    tokenizer.normalizer = normalizers.Lowercase()
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.Punctuation()])
+    tokenizer.add_special_tokens(["<|end|>"])
+    tokenizer.save(str(tmp_path / "words.json"))
+    texts = ["One one, ONE.", "<|end|> one", "<|END|> one,one", "one" * 2000, "", None, " don  ", "one <", "|end|>", "bacon 'n"]
+    monkeypatch.setattr(token_codes, "COUNTED_WORDS", 3)
+    counts = token_codes.TokenCounts(str(tmp_path / "words.json"))
+    expected = [len(tokenizer.encode(t or "", add_special_tokens=False).ids) + 1 for t in texts]
+    for _ in range(3):
+        assert packing._measure(pa.array(texts), counts)[0].tolist() == expected
+        assert [int(packing._measure(pa.array([t], pa.string()), counts)[0][0]) for t in texts] == expected
+
+
 def test_codes_give_every_id_at_random():
     ids = np.array([0, 255, 256, 65535, 65536, 2 ** 32 - 1] * 300 + [7], np.uint32)
     codes = Codes(encode_ids(ids))

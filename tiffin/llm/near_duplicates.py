@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tiffin.llm.components import connected_components
-from tiffin.llm.words import SHINGLE_WORDS, mix, shingle_sets
+from tiffin.llm.words import SHINGLE_WORDS, mix, shingle_sets, text_slices
 from tiffin.session import materialize
 
 SKETCH_SIZE = 128
@@ -24,7 +24,25 @@ MARGIN = 5.3
 #: A sketch size that every set fits.
 WHOLE = 1 << 40
 
-_SKETCHES = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch array<bigint>"
+#: Bytes of text whose words are held in memory together.
+TOGETHER_BYTES = 1 << 22
+
+SKETCH = "n_shingles bigint, set_a bigint, set_b bigint, sketch array<bigint>"
+
+
+def sketch_columns(sets: list[np.ndarray], size: int = SKETCH_SIZE) -> dict[str, pa.Array]:
+    """Each shingle set's size, its 128-bit fingerprint and its sketch, as columns."""
+    counts = np.array([len(s) for s in sets], np.int64)
+    values, filled = np.concatenate([*sets, np.zeros(0, np.int64)]).view(np.uint64), counts > 0
+    starts = (np.cumsum(counts) - counts)[filled]
+    prints = np.zeros((2, len(sets)), np.uint64)
+    if len(values):
+        for i, other in enumerate((0, 0x9E3779B97F4A7C15)):
+            prints[i, filled] = np.add.reduceat(mix(values ^ np.uint64(other)), starts)
+    ends = np.concatenate([[0], np.cumsum(np.minimum(counts, size))])
+    kept = np.concatenate([*(s[:size] for s in sets), np.zeros(0, np.int64)])
+    return {"n_shingles": pa.array(counts), "set_a": pa.array(prints[0].view(np.int64)), "set_b": pa.array(prints[1].view(np.int64)),
+            "sketch": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(kept, pa.int64()))}
 
 
 def sketch_documents(documents: DataFrame, width: int = SHINGLE_WORDS, size: int = SKETCH_SIZE) -> DataFrame:
@@ -32,18 +50,11 @@ def sketch_documents(documents: DataFrame, width: int = SHINGLE_WORDS, size: int
 
     def sketch(batches):
         for batch in batches:
-            sets = shingle_sets(batch.column(1), width)
-            ends = np.cumsum([0] + [min(len(s), size) for s in sets])
-            kept = np.concatenate([s[:size] for s in sets] or [np.zeros(0, np.int64)])
-            prints = [[np.sum(f(s.view(np.uint64)), dtype=np.uint64).astype(np.int64) for s in sets]
-                      for f in (mix, lambda s: mix(s ^ np.uint64(0x9E3779B97F4A7C15)))]
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                *(pa.array(p, pa.int64()) for p in prints),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(kept, pa.int64())),
-            ], names=["doc_id", "n_shingles", "set_a", "set_b", "sketch"])
+            for part in text_slices(batch, 1, TOGETHER_BYTES):
+                yield pa.RecordBatch.from_pydict(
+                    {"doc_id": part.column(0)} | sketch_columns(shingle_sets(part.column(1), width), size))
 
-    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sketch, _SKETCHES)
+    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sketch, f"doc_id bigint, {SKETCH}")
 
 
 def _least_shared(n: Column, other_n: Column, similarity: float, size: int) -> Column:
@@ -165,6 +176,17 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.75, width: int =
     ``similarity``. Returns doc_id, n_shingles, component_id (the smallest doc_id
     reachable over links) and kept (doc_id = component_id). Documents without words
     (null, empty or blank text) are linked with nothing; an empty table gives no rows.
+    """
+    sketches = materialize(sketch_documents(documents, width, size), "sketches")
+    return (join_groups(sketches, documents, similarity, width, size)
+            .select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept")))
+
+
+def join_groups(sketches: DataFrame, documents: DataFrame, similarity: float = 0.75, width: int = SHINGLE_WORDS,
+                size: int = SKETCH_SIZE) -> DataFrame:
+    """The stored ``sketches`` of ``documents``, with component_id in place of the sketch; other columns stay.
+
+    Rows that share a doc_id must share their text.
 
     Documents with equal shingle sets count as one class throughout. Each class is first
     compared with the most central leader of its inverted lists, and with their other
@@ -172,7 +194,6 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.75, width: int =
     is then compared member by member. No group of
     documents is ever expanded into all its pairs for the sake of copies.
     """
-    sketches = materialize(sketch_documents(documents, width, size), "sketches")
     classes = materialize(
         sketches.where("n_shingles > 0").groupBy("set_a", "set_b")
         .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")),
@@ -187,7 +208,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.75, width: int =
                 F.col("leader.n").alias("other_n"), F.col("leader.left").alias("other_left")), "lists")
     texts = materialize(
         documents.select(F.col("doc_id").cast("bigint").alias("id"), "text")
-        .join(lists.select("id").distinct(), "id", "left_semi"), "texts")
+        .join(lists.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "texts")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         return _confirmed(_likely(pairs, classes, similarity, size), texts, similarity, width)
@@ -211,7 +232,6 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.75, width: int =
 
     of_class = classes.select("set_a", "set_b", "id").join(groups, F.col("id") == F.col("node"), "left").select(
         "set_a", "set_b", F.coalesce("component", "id").alias("of_class"))
+    component = F.when(F.col("n_shingles") > 0, F.col("of_class")).otherwise(F.col("doc_id"))
     return (sketches.drop("sketch").join(of_class, ["set_a", "set_b"], "left")
-            .select("doc_id", "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.col("of_class")).otherwise(F.col("doc_id")).alias("component_id"))
-            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+            .withColumn("component_id", component).drop("set_a", "set_b", "of_class"))

@@ -15,9 +15,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from tiffin.llm.near_duplicates import near_duplicates
-from tiffin.llm.token_codes import word_tokenizer
-from tiffin.llm.words import mix, word_hashes
+from tiffin.llm.near_duplicates import SKETCH, TOGETHER_BYTES, join_groups, sketch_columns
+from tiffin.llm.token_codes import TokenCounts, token_counts
+from tiffin.llm.words import mix, shingles_of_words, span_hashes, text_bytes, text_slices, word_spans
 from tiffin.session import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -70,6 +70,19 @@ class Sequences:
             self.rooms |= 1 << room
 
 
+def _token_counts(tokenizer_file: str | None) -> TokenCounts:
+    return token_counts(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def _measure(texts: pa.Array, counts: TokenCounts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's number of ids with one end id, the hashes of all words, and each text's bounds among them."""
+    data, bounds = text_bytes(texts)
+    starts, ends = word_spans(data, bounds)
+    words, bounds = span_hashes(data, starts, ends), np.searchsorted(starts, bounds)
+    tokens = np.concatenate([[0], np.cumsum(counts.of_words(data, starts, ends, words))])[bounds]
+    return np.diff(tokens) + 1, words, bounds
+
+
 def measured(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """doc_id, source, tokens (ids of the text and one end id) and cluster (equal for equal word sequences).
 
@@ -78,16 +91,16 @@ def measured(documents: DataFrame, tokenizer_file: str | None = None) -> DataFra
     """
 
     def measure(batches):
-        tokenizer = word_tokenizer(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        counts = _token_counts(tokenizer_file)
         for batch in batches:
-            tokens = [len(ids) // 4 + 1 for ids in tokenizer.encode(text.as_py() for text in batch.column(2))]
-            words, bounds = word_hashes(batch.column(2))
-            place = np.arange(len(words), dtype=np.uint64) - np.repeat(bounds[:-1], np.diff(bounds)).astype(np.uint64)
-            sums = np.concatenate([[0], np.cumsum(mix(words + place), dtype=np.uint64)]).astype(np.uint64)
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), batch.column(1), pa.array(tokens, pa.int64()),
-                pa.array((sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64), pa.int64())],
-                names=["doc_id", "source", "tokens", "cluster"])
+            for part in text_slices(batch, 2, TOGETHER_BYTES):
+                tokens, words, bounds = _measure(part.column(2), counts)
+                place = np.arange(len(words), dtype=np.uint64) - np.repeat(bounds[:-1], np.diff(bounds)).astype(np.uint64)
+                sums = np.concatenate([[0], np.cumsum(mix(words + place), dtype=np.uint64)]).astype(np.uint64)
+                yield pa.RecordBatch.from_arrays([
+                    part.column(0), part.column(1), pa.array(tokens, pa.int64()),
+                    pa.array((sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64), pa.int64())],
+                    names=["doc_id", "source", "tokens", "cluster"])
 
     return documents.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), "text").mapInArrow(
         measure, "doc_id bigint, source string, tokens bigint, cluster bigint")
@@ -96,15 +109,24 @@ def measured(documents: DataFrame, tokenizer_file: str | None = None) -> DataFra
 def in_groups(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Like ``measured``, with the groups of near duplicates as clusters.
 
-    Rows are told apart by a key of their own, so those without a doc_id or with a repeated
-    one are grouped too.
+    Rows are told apart by a hash of what they hold, so those without a doc_id or with a
+    repeated one are grouped too. One pass over the texts counts their ids and sketches them.
     """
-    rows = materialize(documents.select("doc_id", "source", "text", F.monotonically_increasing_id().alias("row")), "rows")
-    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
-    lengths = measured(rows.select(F.col("row").alias("doc_id"), "source", "text"), tokenizer_file)
-    return (lengths.select(F.col("doc_id").alias("row"), "source", "tokens")
-            .join(groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("cluster")), "row")
-            .join(rows.select("row", "doc_id"), "row").select("doc_id", "source", "tokens", "cluster"))
+
+    def measure(batches):
+        counts = _token_counts(tokenizer_file)
+        for batch in batches:
+            for part in text_slices(batch, 3, TOGETHER_BYTES):
+                tokens, words, bounds = _measure(part.column(3), counts)
+                yield pa.RecordBatch.from_pydict(
+                    {"id": part.column(0), "source": part.column(1), "doc_id": part.column(2), "tokens": pa.array(tokens, pa.int64())}
+                    | sketch_columns(shingles_of_words(words, bounds)))
+
+    rows = documents.select(F.col("doc_id").cast("bigint").alias("id"), F.col("source").cast("string"),
+                            F.xxhash64("doc_id", "source", "text").alias("doc_id"), "text")
+    sketches = materialize(
+        rows.mapInArrow(measure, f"id bigint, source string, doc_id bigint, tokens bigint, {SKETCH}"), "sketches")
+    return join_groups(sketches, rows).select(F.col("id").alias("doc_id"), "source", "tokens", F.col("component_id").alias("cluster"))
 
 
 def pack_sequences(documents: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -16,7 +16,7 @@ import os
 import struct
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -24,10 +24,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from tiffin.llm.words import span_hashes, text_bytes
+
 END_ID = 1
 SEGMENT_TOKENS = 1 << 20
 CACHED_WORDS = 200_000
 TOGETHER_CHARS = 1 << 22
+#: Words whose numbers of ids are remembered; beyond that, only those that have just occurred are.
+COUNTED_WORDS = 1 << 21
+#: The longest word that is told apart by its hash.
+HASHED_BYTES = 1 << 10
 _RANK_BITS = 512
 _MAGIC = b"DAC1"
 #: Where a letter or digit meets a punctuation mark. An apostrophe may belong to the letters after it.
@@ -183,6 +189,87 @@ class WordTokenizer:
         for start, end in zip(bounds[:-1], bounds[1:]):
             yield data[start:end]
 
+    def split(self, words: list[str]) -> tuple[pa.Array, np.ndarray]:
+        """The pieces of all words that can be encoded on their own, and each word's bounds among them."""
+        pieces = self._split(words)
+        return pieces.flatten(), pieces.offsets.to_numpy()
+
+    def count(self, pieces: list[bytes]) -> list[int]:
+        """The number of ids of each piece; nothing is remembered."""
+        tokenize = self.model.tokenize
+        sizes = {p: len(tokenize(p.decode())) for p in pieces if p.isalpha() and p.islower()}
+        rest, held = [p for p in pieces if p not in sizes], self.known
+        self.known = {}
+        self._learn(rest)
+        sizes.update((p, len(ids) // 4) for p, ids in self.known.items())
+        self.known = held
+        return [sizes[p] for p in pieces]
+
+
+class TokenCounts:
+    """How many ids a tokenizer gives to words, remembered by the words' hashes.
+
+    A new word is cut into pieces that are encoded on their own; these are looked up, too.
+    """
+
+    def __init__(self, path: str):
+        self.tokenizer = WordTokenizer(path)
+        self.hashes, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _own(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Whether a word has to be encoded itself: hashes ignore letter case, and are weak for very long words."""
+        own = ends - starts > HASHED_BYTES
+        marks = np.flatnonzero((data[:-1] == ord("<")) & (data[1:] == ord("|")))
+        if not self.tokenizer.ignores_case:
+            marks = np.concatenate([marks, np.flatnonzero((data >= ord("A")) & (data <= ord("Z")))])
+        own[np.searchsorted(starts, marks, "right") - 1] = True
+        return own
+
+    def of_words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """The number of ids of every word that lies at the given spans of the texts' bytes."""
+        own = self._own(data, starts, ends)
+        if not own.any():
+            return self._remembered(hashes, lambda new: self._of_new(data, starts[new], ends[new]))
+        counts, hashed = np.zeros(len(starts), np.int64), np.flatnonzero(~own)
+        words = (data[start:end].tobytes().decode() for start, end in zip(starts[own].tolist(), ends[own].tolist()))
+        counts[own] = [len(ids) // 4 for ids in self.tokenizer.encode(words)]
+        counts[hashed] = self._remembered(
+            hashes[hashed], lambda new: self._of_new(data, starts[hashed[new]], ends[hashed[new]]))
+        return counts
+
+    def _of_new(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        data = data.tobytes()
+        pieces, bounds = self.tokenizer.split([data[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())])
+        letters, at = text_bytes(pieces)
+        counts = self._remembered(span_hashes(letters, at[:-1], at[1:]), lambda new: self.tokenizer.count(
+            pieces.take(pa.array(new)).cast(pa.binary()).to_pylist()))
+        return np.diff(np.concatenate([[0], np.cumsum(counts)])[bounds])
+
+    def _remembered(self, hashes: np.ndarray, count: Callable[[np.ndarray], Sequence[int]]) -> np.ndarray:
+        """The number for each hash; ``count`` gives those of new ones, by places where they occur."""
+        coded = pa.array(hashes.view(np.int64)).dictionary_encode()
+        distinct, at = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        place = np.searchsorted(self.hashes, distinct)
+        known = (np.append(self.hashes, 0)[place] == distinct) & (place < len(self.hashes))
+        counts = np.append(self.counts, 0)[place]
+        if not known.all():
+            example = np.zeros(len(distinct), np.int64)
+            example[at] = np.arange(len(at))
+            counts[~known] = count(example[~known])
+            self._remember(distinct, counts)
+        return counts[at]
+
+    def _remember(self, hashes: np.ndarray, counts: np.ndarray) -> None:
+        order = np.argsort(hashes)
+        hashes, counts = hashes[order], counts[order]
+        if len(self.hashes) >= COUNTED_WORDS:
+            self.hashes, self.counts = hashes, counts
+            return
+        place = np.searchsorted(self.hashes, hashes)
+        new = (np.append(self.hashes, 0)[place] != hashes) | (place == len(self.hashes))
+        self.hashes = np.insert(self.hashes, place[new], hashes[new])
+        self.counts = np.insert(self.counts, place[new], counts[new])
+
 
 @functools.cache
 def word_tokenizer(path: str) -> WordTokenizer:
@@ -190,6 +277,12 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+@functools.cache
+def token_counts(path: str) -> TokenCounts:
+    """One memory of token counts for all tasks that a worker process runs."""
+    return TokenCounts(path)
+
+
 def write_tokens(documents: DataFrame, path: str, tokenizer_file: str | None = None, end_id: int = END_ID) -> None:
     """Encode every document (doc_id, text) and write the segments to a new folder.
 

@@ -98,7 +98,11 @@ def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> list[np.ndarray
     A text with fewer words than ``width`` has its whole word sequence as its only
     shingle; a text without words has none.
     """
-    words, bounds = word_hashes(texts)
+    return shingles_of_words(*word_hashes(texts), width)
+
+
+def shingles_of_words(words: np.ndarray, bounds: np.ndarray, width: int = SHINGLE_WORDS) -> list[np.ndarray]:
+    """Like ``shingle_sets``, from the hashes of all words and each text's bounds among them."""
     runs = np.full(max(0, len(words) - width + 1), width, np.uint64)
     for j in range(width):
         runs += words[j:j + len(runs)] * _PLACE[j]
