@@ -99,7 +99,8 @@ def _rare_values(values: DataFrame, similarity: float, size: int) -> DataFrame:
     whole = F.col("n") / similarity
     spread = F.sqrt(size * similarity * (1 - similarity) * F.greatest(whole - size, F.lit(0)) / whole)
     need = F.greatest(F.ceil(kept * similarity - MARGIN * spread - 1e-6), F.lit(1))
-    lists = (values.join(common, "value").groupBy("id", "n")
+    # Few values are common, so they fit a hash table, and the many others need no sorting.
+    lists = (values.join(common.hint("shuffle_hash"), "value").groupBy("id", "n")
              .agg(F.sort_array(F.collect_list(F.struct("held_by", "value"))).alias("held"),
                   F.sum(F.log("held_by")).alias("centre"))
              .withColumn("centre", F.col("centre") / kept)

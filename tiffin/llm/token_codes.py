@@ -112,6 +112,8 @@ class WordTokenizer:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        # Spark's tasks keep all cores busy, so threads of the tokenizer's own only cost time.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         #: A control character that stands alone between words and keeps an id of its own.
